@@ -277,4 +277,4 @@ def bet_type_breakdown(
 def betslips_of_users(betslips: DataFrame, users: DataFrame) -> DataFrame:
     """Current slips whose player is in ``users`` (a semi join on userid)."""
     cur = current_betslips(betslips)
-    return cur.join(users.select("userid"), "userid", "left_semi")
+    return cur.join(users.select("userid"), "userid", "left_semi").select(*cur.columns)
