@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.jobs import DEFAULT_AS_OF
 from stakeline.plans import rfm as R
-from stakeline.plans.marts import daily_kpis
+from stakeline.plans import marts as M
 from stakeline.sources.tables import Tables
 
 
@@ -53,4 +53,4 @@ def top_rfm_users(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, li
 def latest_segment_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Segment mix on the newest KPI-mart day that carries segment counts."""
     t = Tables(spark, base)
-    return R.latest_segment_distribution(daily_kpis(t.players, t.betslips, t.logins))
+    return R.latest_segment_distribution(M.daily_kpis(t.players, t.betslips, t.logins))

@@ -16,7 +16,7 @@ def job_named(name: str):
     for domain in DOMAINS:
         module = importlib.import_module(f"stakeline.jobs.{domain}")
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise LookupError(name)
 
