@@ -93,42 +93,70 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(log_path).where(F.col("batch_id").isNotNull())
 
 
+RUN_SCHEMA = (
+    "feed string, batch_id string, started_at timestamp_ntz, duration_s double, status string, rows bigint"
+)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def record_run(spark: SparkSession, run_log: str, feed: str, batch_id: str, started: dt.datetime,
+               status: str, rows: int) -> None:
+    """Append one landing run (status success, empty or failed) to a run log table."""
+    duration = (_now() - started).total_seconds()
+    row = spark.createDataFrame([(feed, batch_id, started, duration, status, rows)], RUN_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(run_log)
+
+
 def _land(source: DataFrame, log_path: str, cursor: str, batch_id: str, after: dt.datetime | None,
-          inclusive: bool, required: Iterable[str], feed: str) -> DataFrame:
+          inclusive: bool, required: Iterable[str], feed: str, run_log: str | None = None) -> DataFrame:
     spark = source.sparkSession
-    require_columns(source, [cursor, *required], feed)
-    batch = scan_changes(source, cursor, after, inclusive)
-    if batch.isEmpty():
-        return spark.createDataFrame([], batch.withColumn("batch_id", F.lit(batch_id)).schema)
-    landed = append_increment(batch, log_path, batch_id)
-    newest = landed.agg(F.max(CURSOR).alias("c")).first()["c"]
-    old = stored_cursor(spark, log_path)
-    if newest is not None and (old is None or newest > old):
-        _record_cursor(spark, log_path, newest, batch_id)
+    started = _now()
+    try:
+        require_columns(source, [cursor, *required], feed)
+        batch = scan_changes(source, cursor, after, inclusive)
+        if batch.isEmpty():
+            if run_log:
+                record_run(spark, run_log, feed, batch_id, started, "empty", 0)
+            return spark.createDataFrame([], batch.withColumn("batch_id", F.lit(batch_id)).schema)
+        landed = append_increment(batch, log_path, batch_id)
+        stats = landed.agg(F.max(CURSOR).alias("c"), F.count(F.lit(1)).alias("n")).first()
+        old = stored_cursor(spark, log_path)
+        if stats["c"] is not None and (old is None or stats["c"] > old):
+            _record_cursor(spark, log_path, stats["c"], batch_id)
+    except Exception:
+        if run_log:
+            record_run(spark, run_log, feed, batch_id, started, "failed", 0)
+        raise
+    if run_log:
+        record_run(spark, run_log, feed, batch_id, started, "success", stats["n"])
     return landed
 
 
 def ingest_incremental(source: DataFrame, log_path: str, cursor: str, batch_id: str,
                        now: str | dt.datetime, initial_days: int = 90, required: Iterable[str] = (),
-                       feed: str = "source") -> DataFrame:
+                       feed: str = "source", run_log: str | None = None) -> DataFrame:
     """Pull the changes after the stored cursor and land them as one batch.
 
     A first run, or a stored sentinel cursor (years 1900 and 1970), starts
     ``initial_days`` before ``now``.  An empty pull writes nothing and keeps
     the cursor.  Missing required columns fail before anything is read,
-    listing the columns found.  Returns the landed rows read back.
+    listing the columns found.  With ``run_log``, the run's status, duration
+    and row count are appended there.  Returns the landed rows read back.
     """
     spark = source.sparkSession
     after = pull_lower_bound(stored_cursor(spark, log_path), now, initial_days)
-    return _land(source, log_path, cursor, batch_id, after, False, required, feed)
+    return _land(source, log_path, cursor, batch_id, after, False, required, feed, run_log)
 
 
 def backfill(source: DataFrame, log_path: str, cursor: str, batch_id: str, since: str | dt.datetime,
-             required: Iterable[str] = (), feed: str = "source") -> DataFrame:
+             required: Iterable[str] = (), feed: str = "source", run_log: str | None = None) -> DataFrame:
     """Land again every row changed at or after ``since`` as its own batch.
 
     Overlap with earlier batches is expected: current-state reads keep the
     newest version per key, so repeated versions change nothing.  The stored
     cursor becomes the greater of the old one and the batch maximum.
     """
-    return _land(source, log_path, cursor, batch_id, _ts(since), True, required, feed)
+    return _land(source, log_path, cursor, batch_id, _ts(since), True, required, feed, run_log)

@@ -42,3 +42,29 @@ def profile_freshness(df: DataFrame, cursor: str, as_of: str, days: int = 7, new
         "ts",
     )
     return window.unionByName(ranked)
+
+
+def import_status(runs: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Per feed: the last run's status, start and duration, and runs and successes in the last ``hours``.
+
+    ``runs`` is a landing run log (``feed, batch_id, started_at, duration_s,
+    status, rows``); one aggregation per feed, so the result has one row per feed.
+    """
+    hi = F.lit(as_of).cast("timestamp_ntz")
+    lo = hi - F.expr(f"INTERVAL {hours} HOURS")
+    recent = F.col("started_at").between(lo, hi)
+    last = F.max_by(F.struct("status", "started_at", "duration_s", "rows"), "started_at")
+    agg = runs.groupBy("feed").agg(
+        last.alias("_last"),
+        F.count_if(recent).alias("runs_24h"),
+        F.count_if(recent & F.col("status").isin("success", "empty")).alias("successes_24h"),
+    )
+    return agg.select(
+        "feed",
+        F.col("_last.status").alias("last_status"),
+        F.col("_last.started_at").alias("last_run_at"),
+        F.col("_last.duration_s").alias("last_duration_s"),
+        F.col("_last.rows").alias("last_rows"),
+        "runs_24h",
+        "successes_24h",
+    ).orderBy("feed")
