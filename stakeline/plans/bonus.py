@@ -79,14 +79,15 @@ def _daily(spend: DataFrame, prefix: str) -> DataFrame:
 def first_deposit_bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -> DataFrame:
     """Per insert day: count, users and amount of spend bonuses from first-deposit campaigns.
 
-    The campaign catalogue is small and fixed-size compared with the bonus log,
-    and the ids are deduplicated, so the semi join broadcasts them.
+    The campaign ids are deduplicated before the semi join; whether they are
+    broadcast is left to the planner's size check, since a catalogue's size
+    is not bounded by contract.
     """
     spend = spend_bonuses(bonuses, ["userid", "insertdate", "amount", "campaignid"])
     if campaigns is None:
         spend = spend.limit(0)
     else:
-        spend = spend.join(F.broadcast(first_deposit_campaigns(campaigns)), "campaignid", "left_semi")
+        spend = spend.join(first_deposit_campaigns(campaigns), "campaignid", "left_semi")
     return _daily(spend, "first_deposit_bonus")
 
 
@@ -99,7 +100,7 @@ def bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -> DataFrame:
         else None
     )
     tagged = (
-        spend.join(F.broadcast(fd_ids), "campaignid", "left")
+        spend.join(fd_ids, "campaignid", "left")
         if fd_ids is not None
         else spend.withColumn("_fd", F.lit(None).cast("boolean"))
     )
