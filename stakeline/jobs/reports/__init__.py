@@ -18,9 +18,20 @@ def _overview(m: DailyMarts, start: str, end: str) -> DataFrame:
     return Q.overview_kpis(m.registrations, m.betslips, m.casino, m.transactions, m.bonus, m.ftd, start, end)
 
 
-def overview_kpis(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """The flagship one-row range report."""
-    return _overview(_marts(spark, base), start, end)
+def overview_kpis(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                  territory: str | None = None, country: str | None = None, status: str | None = None) -> DataFrame:
+    """The flagship one-row range report.
+
+    Territory, country and status filters apply to registrations only (they
+    count current players who pass them); the other measures are site-wide.
+    """
+    m = _marts(spark, base)
+    if territory or country or status:
+        from stakeline.plans import players as P
+
+        regs = P.filtered_registrations(m.t.players, territory=territory, status=status, country=country)
+        return Q.overview_kpis(regs, m.betslips, m.casino, m.transactions, m.bonus, m.ftd, start, end)
+    return _overview(m, start, end)
 
 
 def headline_ratios(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

@@ -244,16 +244,21 @@ def betslips_by_type(betslips: DataFrame, start: str | None = None, end: str | N
     return out.orderBy(F.desc("count"), F.asc("type"))
 
 
-def bet_type_breakdown(
-    betslips: DataFrame, start: str | None = None, end: str | None = None, k: int | None = 10
-) -> DataFrame:
-    """Slips, share, stake, settled revenue and margin per bet type; optionally the top k by count."""
-    cur = placed_in_range(betslips, start, end, ["betsliptype", "stake", "winnings", "betslipstatus"])
+def dimension_breakdown(rows: DataFrame, dim: str, label: str | None = None, k: int | None = None) -> DataFrame:
+    """Slips, share, stake, settled revenue and margin per value of ``dim``; optionally the top k by slips.
+
+    ``rows`` are current slips.  Revenue is stake - winnings of slips with
+    status exactly 'Paid - Closed' and margin is 100 * revenue / their stake
+    (0 when nothing settled).  Null dimension values are dropped.  The result
+    has one row per category, so the share's total is a window over that
+    small result; the top k is a bounded sort.
+    """
     settled = F.col("betslipstatus") == SETTLED_STATUS
     zero = F.lit(0).cast("decimal(19,4)")
+    name = label or dim
     grouped = (
-        cur.where(F.col("betsliptype").isNotNull())
-        .groupBy(F.col("betsliptype").alias("type"))
+        rows.where(F.col(dim).isNotNull())
+        .groupBy(F.col(dim).alias(name))
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.sum(money("stake")).alias("_stake"),
@@ -261,19 +266,26 @@ def bet_type_breakdown(
             F.sum(F.when(settled, money("stake")).otherwise(zero)).alias("_settled"),
         )
     )
-    # One row per bet type, so the total over all types is a window over a small result.
     total = F.sum("count").over(Window.partitionBy())
     out = grouped.select(
-        "type",
+        name,
         "count",
         pct("count", total).alias("pct"),
         as_double("_stake").alias("stake"),
         as_double("_revenue").alias("revenue"),
         pct("_revenue", "_settled").alias("margin_pct"),
-    ).orderBy(F.desc("count"), F.asc("type"))
+    ).orderBy(F.desc("count"), F.asc(name))
     return out.limit(k) if k is not None else out
 
 
+def bet_type_breakdown(
+    betslips: DataFrame, start: str | None = None, end: str | None = None, k: int | None = 10
+) -> DataFrame:
+    """Slips, share, stake, settled revenue and margin per bet type in a placement range; top k by count."""
+    cur = placed_in_range(betslips, start, end, ["betsliptype", "stake", "winnings", "betslipstatus"])
+    return dimension_breakdown(cur, "betsliptype", "type", k)
+
+
 def betslips_of_users(betslips: DataFrame, users: DataFrame) -> DataFrame:
     """Current slips whose player is in ``users`` (a semi join on userid)."""
     cur = current_betslips(betslips)

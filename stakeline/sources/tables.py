@@ -70,3 +70,64 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def conform_table(df: DataFrame, schema: dict[str, str], required: Iterable[str] = (),
+                  aliases: dict[str, list[str]] | None = None, table: str = "table",
+                  money: Iterable[str] = ()) -> DataFrame:
+    """Clean a raw table into ``schema`` (column name -> Spark type) in one projection.
+
+    Names are trimmed and matched without case; each target column takes the
+    first of its aliases that is present.  Values that do not parse become
+    null (timestamps, ids) or 0 (``money`` columns).  Missing required
+    columns fail with the columns found; other missing columns are dropped.
+    """
+    conformed = conform_columns(df)
+    aliases = aliases or {}
+    money = set(money)
+    cols = []
+    found = set(conformed.columns)
+    for name, dtype in schema.items():
+        source = next((c for c in [name, *aliases.get(name, [])] if c.lower() in found), None)
+        if source is None:
+            continue
+        value = F.col(source.lower()).try_cast(dtype)
+        if name in money:
+            value = F.coalesce(value, F.lit(0).cast(dtype))
+        cols.append(value.alias(name))
+    out = conformed.select(*cols)
+    require_columns(out, required, table)
+    return out
+
+
+def read_preferred(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Read the first layout of a table that exists under ``folder``.
+
+    In order: the landed increments ``<prefix>/``; the newest (by name)
+    ``<prefix>_latest*.parquet``; ``<prefix>_full*.parquet``; any Parquet file
+    in the folder.  Columns are aligned by name across files.
+    """
+    from pyspark.sql.utils import AnalysisException
+
+    base = folder.rstrip("/")
+    reader = spark.read.option("mergeSchema", True)
+    try:
+        return reader.parquet(f"{base}/{prefix}")
+    except AnalysisException:
+        pass
+    try:
+        latest = reader.parquet(f"{base}/{prefix}_latest*.parquet")
+        newest = latest.select(F.max("_metadata.file_name").alias("_newest"))
+        return (
+            latest.withColumn("_file", F.col("_metadata.file_name"))
+            .join(F.broadcast(newest), F.col("_file") == F.col("_newest"), "left_semi")
+            .drop("_file")
+        )
+    except AnalysisException:
+        pass
+    for pattern in (f"{base}/{prefix}_full*.parquet", f"{base}/*.parquet"):
+        try:
+            return reader.parquet(pattern)
+        except AnalysisException:
+            continue
+    return spark.createDataFrame([], "value string").limit(0)
