@@ -95,6 +95,52 @@ class DailyMarts:
         return self.kpis.agg(F.max("date").cast("timestamp_ntz").alias("as_of"))
 
 
+class StoredMarts:
+    """The daily marts as written by a mart rebuild, with the same attributes as ``DailyMarts``.
+
+    Range reports then read tables with one row per day instead of the raw
+    logs, so serving a report costs O(days), whatever the data volume.  The
+    registrations and sportsbook marts are both columns of ``daily_kpis``;
+    each is recovered with the rows that carry it.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return self._read("daily_kpis")
+
+    @cached_property
+    def registrations(self) -> DataFrame:
+        return self.kpis.where(F.col("registrations") > 0).select("date", "registrations")
+
+    @cached_property
+    def betslips(self) -> DataFrame:
+        live = (F.col("betslips_count") > 0) | (F.col("betslips_settled_count") > 0)
+        return self.kpis.where(live).select(*sportsbook.DAILY_COLUMNS)
+
+    @cached_property
+    def casino(self) -> DataFrame:
+        return self._read("casino_daily")
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._read("transactions_daily")
+
+    @cached_property
+    def bonus(self) -> DataFrame:
+        return self._read("bonus_daily")
+
+    @cached_property
+    def ftd(self) -> DataFrame:
+        return self._read("ftd_daily")
+
+
 def _rolling_daily(betslips: DataFrame) -> DataFrame:
     from stakeline.plans.activity import rolling_daily
 
