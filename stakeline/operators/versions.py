@@ -23,17 +23,26 @@ from pyspark.sql import functions as F
 _RANK = "__version_rank"
 
 
-def _ordering(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> list[Column]:
+def _ordering(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool,
+              nulls_win: bool = False) -> list[Column]:
     rest = [c for c in df.columns if c not in keys and c not in order]
-    primary = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in order]
+    if descending:
+        primary = [F.col(c).desc_nulls_first() if nulls_win else F.col(c).desc_nulls_last() for c in order]
+    else:
+        primary = [F.col(c).asc_nulls_last() for c in order]
     return primary + [F.col(c).desc_nulls_last() for c in rest]
 
 
-def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Newest version per key: greatest ``order`` (first column first), null loses."""
+def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str], nulls_win: bool = False) -> DataFrame:
+    """Newest version per key: greatest ``order`` (first column first), null loses.
+
+    ``nulls_win=True`` reproduces a keep-last sort in which a null order value
+    sorts last and therefore wins; it exists for comparison with that
+    behaviour only.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     present = [c for c in order if c in df.columns]
-    w = Window.partitionBy(*keys).orderBy(*_ordering(df, keys, present, descending=True))
+    w = Window.partitionBy(*keys).orderBy(*_ordering(df, keys, present, descending=True, nulls_win=nulls_win))
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
@@ -54,7 +63,7 @@ def earliest_time(df: DataFrame, key: str, ts: str, alias: str | None = None) ->
 
 
 def current_state(
-    df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str] | None = None
+    df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str] | None = None, nulls_win: bool = False
 ) -> DataFrame:
     """Newest version per key over ``order``, keeping all columns or only ``columns``.
 
@@ -69,4 +78,4 @@ def current_state(
         out_cols = [c for c in dict.fromkeys([key, *columns]) if c in df.columns]
     rest = [c for c in out_cols if c not in ordered and c != key]
     projected = df.select(key, *ordered, *rest)
-    return latest_by_key(projected, key, ordered).select(*out_cols)
+    return latest_by_key(projected, key, ordered, nulls_win).select(*out_cols)

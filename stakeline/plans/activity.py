@@ -11,8 +11,9 @@ from stakeline.operators.rolling import rolling_distinct
 from stakeline.plans.sportsbook import current_betslips
 
 
-def _placements(betslips: DataFrame) -> DataFrame:
-    cur = current_betslips(betslips, ["userid", "placementdate", "paymentdate", "stake", "winnings", "betslipstatus"])
+def _placements(betslips: DataFrame, dedup: bool = True) -> DataFrame:
+    wanted = ["userid", "placementdate", "paymentdate", "stake", "winnings", "betslipstatus"]
+    cur = current_betslips(betslips, wanted) if dedup else betslips.select(*[c for c in wanted if c in betslips.columns])
     return cur.withColumn("pday", day("placementdate"))
 
 
@@ -21,15 +22,16 @@ def rolling_active_bettors(betslips: DataFrame, days: int = 30) -> DataFrame:
     return rolling_distinct(_placements(betslips), "userid", "pday", days)
 
 
-def rolling_daily(betslips: DataFrame, days: int = 30) -> DataFrame:
+def rolling_daily(betslips: DataFrame, days: int = 30, dedup: bool = True) -> DataFrame:
     """Dense daily calendar of bettors, slips, rolling actives, settled stake and GGR.
 
     Activity is dated by placement; settled money by payment (placement when
     the feed has no payment column).  The calendar runs from the first to the
     last placement day, so later payments fall outside it; trailing sums cover
-    calendar days d-(days-1)..d.
+    calendar days d-(days-1)..d.  ``dedup=False`` counts every landed
+    version, as the original rolling mart did.
     """
-    cur = _placements(betslips)
+    cur = _placements(betslips, dedup)
     placed = cur.where(F.col("pday").isNotNull())
     cal = activity_calendar(placed.select(F.col("pday").alias("date")))
     daily = placed.groupBy(F.col("pday").alias("date")).agg(

@@ -75,14 +75,17 @@ def _in_range(cur: DataFrame, start: str | None, end: str | None) -> DataFrame:
     return cur
 
 
-def casino_by_provider(casino: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+def casino_by_provider(casino: DataFrame, start: str | None = None, end: str | None = None,
+                       dedup: bool = True) -> DataFrame:
     """Stake, winnings, GGR and rounds per provider in a placement range, GGR descending.
 
     The provider is ``providername``; only when that column is absent does the
-    upper-case alternative name, and then the id, stand in.
+    upper-case alternative name, and then the id, stand in.  ``dedup=False``
+    sums every landed version, as the original range report did.
     """
     name = next((c for c in ("providername", "bookmakerprovidername", "providerid") if c in casino.columns), None)
-    cur = _in_range(current_casino(casino, ["placementdate", "stake", "winnings", "betsnumber", name]), start, end)
+    rows = current_casino(casino, ["placementdate", "stake", "winnings", "betsnumber", name]) if dedup else casino
+    cur = _in_range(rows, start, end)
     agg = (
         cur.where(F.col(name).isNotNull())
         .groupBy(F.col(name).cast("string").alias("provider_name"))
@@ -101,10 +104,12 @@ def casino_by_provider(casino: DataFrame, start: str | None = None, end: str | N
     ).orderBy(F.desc("ggr"), "provider_name")
 
 
-def casino_by_type(casino: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Stake, winnings and GGR per casino type in a placement range, GGR descending."""
+def casino_by_type(casino: DataFrame, start: str | None = None, end: str | None = None,
+                   dedup: bool = True) -> DataFrame:
+    """Stake, winnings and GGR per casino type in a placement range, GGR descending (``dedup`` as above)."""
     name = "casinotype" if "casinotype" in casino.columns else "casinotypeid"
-    cur = _in_range(current_casino(casino, ["placementdate", "stake", "winnings", name]), start, end)
+    rows = current_casino(casino, ["placementdate", "stake", "winnings", name]) if dedup else casino
+    cur = _in_range(rows, start, end)
     agg = (
         cur.where(F.col(name).isNotNull())
         .groupBy(F.col(name).cast("string").alias("casino_type"))

@@ -172,9 +172,14 @@ def filter_users(
 
 
 def filtered_registrations(players: DataFrame, territory: str | None = None, status: str | None = None,
-                           country: str | None = None) -> DataFrame:
-    """Current non-test players passing the filters, per calendar day of creation."""
-    passing = filter_users(current_players(players), territory=territory, country=country, status=status)
+                           country: str | None = None, include_test_users: bool = False) -> DataFrame:
+    """Current non-test players passing the filters, per calendar day of creation.
+
+    ``include_test_users=True`` keeps test users, as the original filtered
+    total did.
+    """
+    current = current_players(players, drop_test_users=not include_test_users)
+    passing = filter_users(current, territory=territory, country=country, status=status)
     return (
         passing.where(F.col("creationdate").isNotNull())
         .groupBy(day("creationdate").alias("date"))

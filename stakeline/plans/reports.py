@@ -275,10 +275,15 @@ def bonus_coverage(bonus_daily: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def registrations_with_ftds(registrations: DataFrame, ftd_daily: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per calendar day of the range with registrations and first depositors (0 when none)."""
+def registrations_with_ftds(registrations: DataFrame, ftd_daily: DataFrame, start: str, end: str,
+                            reg_start: str | None = None) -> DataFrame:
+    """One row per calendar day of the range with registrations and first depositors (0 when none).
+
+    With ``reg_start`` the calendar starts there instead, so registrations
+    reach further back than the first-deposit window.
+    """
     spark = registrations.sparkSession
-    cal = day_range(spark, start, end)
+    cal = day_range(spark, reg_start or start, end)
     d = densify(align_daily(registrations, ftd_daily), cal)
     return d.select("date", "registrations", "ftds")
 

@@ -55,7 +55,7 @@ def as_of_frame(spark, as_of: str | DataFrame) -> DataFrame:
 
 
 def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | None,
-                 as_of: str | DataFrame, days: int = 30) -> DataFrame:
+                 as_of: str | DataFrame, days: int = 30, dedup: bool = True) -> DataFrame:
     """Per non-test player: last login, recency, sessions, bets, settled money and frequency basis.
 
     The activity window is ``as_of - days <= t <= as_of + 1 day``.  Bets are
@@ -63,7 +63,8 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     only slips with status 'Paid - Closed' carry money.  Last login is the
     newest session, or the player row's last login when there are no sessions
     at all.  Frequency is sessions when any scored player has a session in the
-    window, bets otherwise.
+    window, bets otherwise.  ``dedup=False`` counts every landed betslip
+    version, as the original feature build did.
     """
     spark = players.sparkSession
     asof = F.broadcast(as_of_frame(spark, as_of))
@@ -75,7 +76,8 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     )
 
     t_col = "paymentdate" if "paymentdate" in betslips.columns else "placementdate"
-    slips = current_betslips(betslips, ["userid", t_col, "stake", "winnings", "betslipstatus"])
+    wanted = ["userid", t_col, "stake", "winnings", "betslipstatus"]
+    slips = current_betslips(betslips, wanted) if dedup else betslips.select(*[c for c in wanted if c in betslips.columns])
     settled = (
         F.col("betslipstatus") == SETTLED_STATUS if "betslipstatus" in slips.columns else F.lit(True)
     )
@@ -162,19 +164,22 @@ def segment_of(r: F.Column, f: F.Column, m: F.Column) -> F.Column:
     )
 
 
-def rfm_rescore(features: DataFrame) -> DataFrame:
+def rfm_rescore(features: DataFrame, compat: bool = False) -> DataFrame:
     """Scores, combined score and segment from a feature table; any old scores are replaced.
 
     Recency: fewer days is better.  Frequency and monetary: larger is better.
+    ``compat=True`` ranks in the opposite direction, so the best players
+    score 1, as the original scoring did (its segments then describe the
+    least active players as champions).
     """
     base = features.drop(*[c for c in SCORE_COLUMNS if c in features.columns])
     scored = quintile_scores(
         base,
         "userid",
         {
-            "r_score": ("recency_days", False),
-            "f_score": ("frequency_30d", True),
-            "m_score": ("monetary_30d", True),
+            "r_score": ("recency_days", compat),
+            "f_score": ("frequency_30d", not compat),
+            "m_score": ("monetary_30d", not compat),
         },
     )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
@@ -214,13 +219,18 @@ def rfm_segment_counts(rfm: DataFrame) -> DataFrame:
     return share_of_total(counts, "users").orderBy(F.desc("users"), "segment")
 
 
+# Largest list each ranking may return.
+TOP_USERS_CAP = {"rfm_score": 5000, "monetary_30d": 2000}
+
+
 def top_rfm_users(rfm: DataFrame, limit: int = 200, segment: str | None = None,
                   by: str = "rfm_score") -> DataFrame:
     """The highest-scoring players (by combined score, or by monetary value), ties by userid.
 
     Sorting happens before projection, so the ranking column need not be
-    among the returned columns.
+    among the returned columns.  The limit is capped per ranking.
     """
+    limit = max(1, min(limit, TOP_USERS_CAP.get(by, 5000)))
     df = rfm if segment is None else rfm.where(F.col("segment") == segment)
     ranked = df.orderBy(F.desc(by), F.asc("userid")).limit(limit)
     return ranked.select("userid", "segment", "rfm_score", "monetary_30d")

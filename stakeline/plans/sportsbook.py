@@ -226,18 +226,27 @@ def placed_in_range(betslips: DataFrame, start: str | None, end: str | None, col
     return cur
 
 
-def betslips_by_status(betslips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Current slips placed in a range, counted per stored status, largest first."""
-    cur = placed_in_range(betslips, start, end, ["betslipstatus", "betslipstatusid"])
+def betslips_by_status(betslips: DataFrame, start: str | None = None, end: str | None = None,
+                       compat: bool = False) -> DataFrame:
+    """Current slips placed in a range, counted per stored status, largest first.
+
+    ``compat=True`` counts every landed version and ignores the range, as the
+    original breakdown did.
+    """
+    cur = betslips if compat else placed_in_range(betslips, start, end, ["betslipstatus", "betslipstatusid"])
     status_id = F.col("betslipstatusid").cast("int") if "betslipstatusid" in cur.columns else F.lit(None).cast("int")
     grouped = cur.where(F.col("betslipstatus").isNotNull()).groupBy(F.col("betslipstatus").alias("status"))
     out = grouped.agg(F.min(status_id).alias("status_id"), F.count(F.lit(1)).alias("count"))
     return out.orderBy(F.desc("count"), F.asc("status"))
 
 
-def betslips_by_type(betslips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Current slips placed in a range, counted per stored bet type, largest first."""
-    cur = placed_in_range(betslips, start, end, ["betsliptype", "betsliptypeid"])
+def betslips_by_type(betslips: DataFrame, start: str | None = None, end: str | None = None,
+                     compat: bool = False) -> DataFrame:
+    """Current slips placed in a range, counted per stored bet type, largest first.
+
+    ``compat=True`` counts every landed version and ignores the range.
+    """
+    cur = betslips if compat else placed_in_range(betslips, start, end, ["betsliptype", "betsliptypeid"])
     type_id = F.col("betsliptypeid").cast("int") if "betsliptypeid" in cur.columns else F.lit(None).cast("int")
     grouped = cur.where(F.col("betsliptype").isNotNull()).groupBy(F.col("betsliptype").alias("type"))
     out = grouped.agg(F.min(type_id).alias("type_id"), F.count(F.lit(1)).alias("count"))

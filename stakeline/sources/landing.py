@@ -70,6 +70,13 @@ def scan_changes(source: DataFrame, cursor: str, after: dt.datetime | None, incl
     return rows.withColumn(CURSOR, c.cast("timestamp_ntz"))
 
 
+def scan_snapshot(source: DataFrame, columns: Iterable[str], feed: str = "source") -> DataFrame:
+    """A full projected read of a snapshot source; fails listing the columns found when one is missing."""
+    cols = list(columns)
+    require_columns(source, cols, feed)
+    return source.select(*cols)
+
+
 def append_increment(batch: DataFrame, log_path: str, batch_id: str) -> DataFrame:
     """Land a batch as partition ``batch_id`` of the log (replacing an earlier try); returns it read back."""
     spark = batch.sparkSession
