@@ -29,7 +29,7 @@ def rolling_daily(betslips: DataFrame, days: int = 30, dedup: bool = True) -> Da
     the feed has no payment column).  The calendar runs from the first to the
     last placement day, so later payments fall outside it; trailing sums cover
     calendar days d-(days-1)..d.  ``dedup=False`` counts every landed
-    version, as the original rolling mart did.
+    version of a slip, for reconciliation with figures built that way.
     """
     cur = _placements(betslips, dedup)
     placed = cur.where(F.col("pday").isNotNull())

@@ -80,8 +80,8 @@ def first_deposit_bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -
     """Per insert day: count, users and amount of spend bonuses from first-deposit campaigns.
 
     The campaign ids are deduplicated before the semi join; whether they are
-    broadcast is left to the planner's size check, since a catalogue's size
-    is not bounded by contract.
+    broadcast is left to the planner's size check, since nothing bounds a
+    catalogue's size.
     """
     spend = spend_bonuses(bonuses, ["userid", "insertdate", "amount", "campaignid"])
     if campaigns is None:

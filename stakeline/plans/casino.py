@@ -81,7 +81,7 @@ def casino_by_provider(casino: DataFrame, start: str | None = None, end: str | N
 
     The provider is ``providername``; only when that column is absent does the
     upper-case alternative name, and then the id, stand in.  ``dedup=False``
-    sums every landed version, as the original range report did.
+    sums every landed version, for reconciliation with figures built that way.
     """
     name = next((c for c in ("providername", "bookmakerprovidername", "providerid") if c in casino.columns), None)
     rows = current_casino(casino, ["placementdate", "stake", "winnings", "betsnumber", name]) if dedup else casino

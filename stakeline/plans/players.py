@@ -175,8 +175,8 @@ def filtered_registrations(players: DataFrame, territory: str | None = None, sta
                            country: str | None = None, include_test_users: bool = False) -> DataFrame:
     """Current non-test players passing the filters, per calendar day of creation.
 
-    ``include_test_users=True`` keeps test users, as the original filtered
-    total did.
+    ``include_test_users=True`` keeps test users, for reconciliation with
+    totals built that way.
     """
     current = current_players(players, drop_test_users=not include_test_users)
     passing = filter_users(current, territory=territory, country=country, status=status)

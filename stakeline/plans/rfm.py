@@ -64,7 +64,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     newest session, or the player row's last login when there are no sessions
     at all.  Frequency is sessions when any scored player has a session in the
     window, bets otherwise.  ``dedup=False`` counts every landed betslip
-    version, as the original feature build did.
+    version, for reconciliation with features built that way.
     """
     spark = players.sparkSession
     asof = F.broadcast(as_of_frame(spark, as_of))
@@ -169,8 +169,8 @@ def rfm_rescore(features: DataFrame, compat: bool = False) -> DataFrame:
 
     Recency: fewer days is better.  Frequency and monetary: larger is better.
     ``compat=True`` ranks in the opposite direction, so the best players
-    score 1, as the original scoring did (its segments then describe the
-    least active players as champions).
+    score 1 (and the segment names then describe the least active players
+    as champions); it exists for reconciliation with scores built that way.
     """
     base = features.drop(*[c for c in SCORE_COLUMNS if c in features.columns])
     scored = quintile_scores(

@@ -230,8 +230,8 @@ def betslips_by_status(betslips: DataFrame, start: str | None = None, end: str |
                        compat: bool = False) -> DataFrame:
     """Current slips placed in a range, counted per stored status, largest first.
 
-    ``compat=True`` counts every landed version and ignores the range, as the
-    original breakdown did.
+    ``compat=True`` counts every landed version and ignores the range, for
+    reconciliation with counts built that way.
     """
     cur = betslips if compat else placed_in_range(betslips, start, end, ["betslipstatus", "betslipstatusid"])
     status_id = F.col("betslipstatusid").cast("int") if "betslipstatusid" in cur.columns else F.lit(None).cast("int")
