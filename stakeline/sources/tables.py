@@ -117,12 +117,11 @@ def read_preferred(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
         pass
     try:
         latest = reader.parquet(f"{base}/{prefix}_latest*.parquet")
-        newest = latest.select(F.max("_metadata.file_name").alias("_newest"))
-        return (
-            latest.withColumn("_file", F.col("_metadata.file_name"))
-            .join(F.broadcast(newest), F.col("_file") == F.col("_newest"), "left_semi")
-            .drop("_file")
-        )
+        # The newest layout by name: the matched file or folder name, whatever part files it holds.
+        name = F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}_latest[^/]*", 0)
+        tagged = latest.withColumn("_layout", name)
+        newest = tagged.select(F.max("_layout").alias("_newest"))
+        return tagged.join(F.broadcast(newest), F.col("_layout") == F.col("_newest"), "left_semi").drop("_layout")
     except AnalysisException:
         pass
     for pattern in (f"{base}/{prefix}_full*.parquet", f"{base}/*.parquet"):

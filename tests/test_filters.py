@@ -60,8 +60,8 @@ def test_conform_table_aliases_casts_and_required(spark):
 def test_read_preferred_picks_the_newest_latest_file(spark):
     folder = tempfile.mkdtemp(prefix="stakeline-layout-")
     spark.createDataFrame([(1,)], "v long").coalesce(1).write.parquet(f"{folder}/bonus_latest_20240101.parquet")
-    spark.createDataFrame([(2,)], "v long").coalesce(1).write.parquet(f"{folder}/bonus_latest_20240201.parquet")
-    assert [r.v for r in read_preferred(spark, folder, "bonus").collect()] == [2]
+    spark.createDataFrame([(2,), (3,)], "v long").repartition(2).write.parquet(f"{folder}/bonus_latest_20240201.parquet")
+    assert sorted(r.v for r in read_preferred(spark, folder, "bonus").collect()) == [2, 3]
 
 
 def test_dimension_breakdown_shares_margin_and_top_k(spark):
