@@ -107,7 +107,11 @@ def _settled_finish(df: DataFrame, has_outcome: bool) -> DataFrame:
 
 def betslips_placed_daily(betslips: DataFrame) -> DataFrame:
     """Per placement day: distinct bettors, slips, stake and open exposure."""
-    cur = _mart_slips(betslips)
+    return placed_from_current(_mart_slips(betslips))
+
+
+def placed_from_current(cur: DataFrame) -> DataFrame:
+    """The placement-day half of the mart from rows that are already current versions."""
     stake = money("stake")
     is_open = _status(cur) == OPEN_STATUS
     return (
@@ -127,9 +131,14 @@ def betslips_placed_daily(betslips: DataFrame) -> DataFrame:
 def betslips_settled_daily(betslips: DataFrame) -> DataFrame:
     """Per payment day, over slips whose status is exactly 'Paid - Closed'."""
     cur = _mart_slips(betslips)
-    has_outcome = "outcometype" in cur.columns
     if "paymentdate" not in cur.columns:
         return betslips.sparkSession.createDataFrame([], _settled_schema())
+    return settled_from_current(cur)
+
+
+def settled_from_current(cur: DataFrame) -> DataFrame:
+    """The payment-day half of the mart from rows that are already current versions."""
+    has_outcome = "outcometype" in cur.columns
     settled = cur.where((_status(cur) == SETTLED_STATUS) & F.col("paymentdate").isNotNull())
     agg = settled.groupBy(day("paymentdate").alias("date")).agg(*_settled_aggs(has_outcome, F.lit(True)))
     return _settled_finish(agg, has_outcome).select("date", *SETTLED_COLUMNS)
