@@ -91,9 +91,12 @@ def first_deposit_bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -
     return _daily(spend, "first_deposit_bonus")
 
 
-def bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -> DataFrame:
-    """Per insert day: credited amount, bonus count, bonused users and the first-deposit share."""
-    spend = spend_bonuses(bonuses, ["userid", "insertdate", "amount", "campaignid"])
+def bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None, dedup: bool = True) -> DataFrame:
+    """Per insert day: credited amount, bonus count, bonused users and the first-deposit share.
+
+    Pass ``dedup=False`` when ``bonuses`` already holds current versions only.
+    """
+    spend = spend_bonuses(bonuses, ["userid", "insertdate", "amount", "campaignid"]) if dedup else spend_filter(bonuses)
     fd_ids = (
         first_deposit_campaigns(campaigns).withColumn("_fd", F.lit(True))
         if campaigns is not None

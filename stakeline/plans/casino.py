@@ -43,9 +43,10 @@ def _bets(df: DataFrame) -> F.Column:
     return F.coalesce(F.col("betsnumber").cast("long"), F.lit(0)) if "betsnumber" in df.columns else F.lit(0).cast("long")
 
 
-def casino_daily(casino: DataFrame) -> DataFrame:
-    """Per placement day: stake, winnings, GGR, rounds and distinct players."""
-    cur = current_casino(casino, ["userid", "placementdate", "stake", "winnings", "betsnumber"])
+def casino_daily(casino: DataFrame, dedup: bool = True) -> DataFrame:
+    """Per placement day: stake, winnings, GGR, rounds and distinct players (``dedup=False``: rows are current)."""
+    cols = ["userid", "placementdate", "stake", "winnings", "betsnumber"]
+    cur = current_casino(casino, cols) if dedup else casino.select(*[c for c in cols if c in casino.columns])
     agg = (
         cur.where(F.col("placementdate").isNotNull())
         .groupBy(day("placementdate").alias("date"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stakeline.operators.calendar import align_daily, fill_zero
 from stakeline.plans import bonus, casino, payments, players, rfm, sportsbook
+from stakeline.plans.activity import rolling_daily
 from stakeline.sources.tables import Tables
 
 RFM_COLUMNS = list(rfm.SNAPSHOT_COLUMNS.values()) + ["rfm_active_7d", "rfm_active_30d", "rfm_dormant_30d"]
@@ -26,10 +27,25 @@ def daily_kpis(players_log: DataFrame, betslips: DataFrame, logins: DataFrame |
     filled in on that date only (0 on every other date).  Test users' bets are
     kept in the sportsbook columns.
     """
-    daily = align_daily(players.registrations_daily(players_log), sportsbook.betslips_daily(betslips))
-    daily = daily.select("date", "registrations", *sportsbook.DAILY_COLUMNS[1:])
-    as_of = daily.agg(F.max("date").cast("timestamp_ntz").alias("as_of"))
+    daily = kpi_calendar(players.registrations_daily(players_log), sportsbook.betslips_daily(betslips))
+    as_of = newest_day(daily)
     scored = rfm.rfm_rescore(rfm.rfm_features(players_log, betslips, logins, as_of))
+    return kpis_with_segments(daily, scored, as_of)
+
+
+def kpi_calendar(registrations: DataFrame, betslips_daily: DataFrame) -> DataFrame:
+    """Registrations and the sportsbook mart on the union of their calendars."""
+    daily = align_daily(registrations, betslips_daily)
+    return daily.select("date", "registrations", *sportsbook.DAILY_COLUMNS[1:])
+
+
+def newest_day(daily: DataFrame) -> DataFrame:
+    """One row: midnight of the newest mart date, as ``as_of``."""
+    return daily.agg(F.max("date").cast("timestamp_ntz").alias("as_of"))
+
+
+def kpis_with_segments(daily: DataFrame, scored: DataFrame, as_of: DataFrame) -> DataFrame:
+    """The KPI calendar with the RFM snapshot of ``scored`` on the as-of day and zeros elsewhere."""
     snap = rfm.rfm_snapshot(scored, as_of)
     out = daily.join(F.broadcast(snap), "date", "left")
     return fill_zero(out, RFM_COLUMNS)
@@ -77,23 +93,34 @@ class DailyMarts:
         return daily_kpis(self.t.players, self.t.betslips, self.t.logins if self._use_logins else None)
 
     def all(self) -> dict[str, DataFrame]:
-        """The nine serving marts by name."""
-        scored = rfm.rfm_users(self.t.players, self.t.betslips, self.t.logins, self._as_of())
+        """The nine serving marts by name, for a scheduled rebuild.
+
+        Every change log whose marts read only current versions is reduced to
+        its current state once and checkpointed, so the rebuild scans and
+        shuffles each log once however many marts read it; the RFM scoring is
+        shared by the KPI mart and the player table.
+        """
+        t = self.t
+        bets = sportsbook.current_betslips(t.betslips).checkpoint(eager=True)
+        tx = payments.current_transfers(t.transfers).checkpoint(eager=True)
+        cas = casino.current_casino(t.casino_play).checkpoint(eager=True)
+        bon = bonus.current_bonuses(t.bonus_grants).checkpoint(eager=True)
+        logins = t.logins if self._use_logins else None
+        daily = kpi_calendar(players.registrations_daily(t.players), sportsbook.betslips_daily(bets, dedup=False))
+        as_of = newest_day(daily)
+        scored = rfm.rfm_rescore(rfm.rfm_features(t.players, bets, logins, as_of, dedup=False))
         return {
-            "daily_kpis": self.kpis,
-            "rfm_users": scored,
-            "users_segments_daily": players.registrations_by_profile(self.t.players),
-            "users_segments_latest": players.users_by_profile(self.t.players),
-            "transactions_daily": self.transactions,
-            "bonus_daily": self.bonus,
+            "daily_kpis": kpis_with_segments(daily, scored, as_of),
+            "rfm_users": scored.orderBy("segment", F.desc("rfm_score"), "userid"),
+            "users_segments_daily": players.registrations_by_profile(t.players),
+            "users_segments_latest": players.users_by_profile(t.players),
+            "transactions_daily": payments.transactions_daily(tx, dedup=False),
+            "bonus_daily": bonus.bonus_daily(bon, t.campaigns, dedup=False),
             "ftd_daily": self.ftd,
-            "casino_daily": self.casino,
-            "rfm_rolling_daily": _rolling_daily(self.t.betslips),
+            "casino_daily": casino.casino_daily(cas, dedup=False),
+            "rfm_rolling_daily": rolling_daily(bets, dedup=False),
         }
 
-    def _as_of(self) -> DataFrame:
-        return self.kpis.agg(F.max("date").cast("timestamp_ntz").alias("as_of"))
-
 
 class StoredMarts:
     """The daily marts as written by a mart rebuild, with the same attributes as ``DailyMarts``.
@@ -139,9 +166,3 @@ class StoredMarts:
     @cached_property
     def ftd(self) -> DataFrame:
         return self._read("ftd_daily")
-
-
-def _rolling_daily(betslips: DataFrame) -> DataFrame:
-    from stakeline.plans.activity import rolling_daily
-
-    return rolling_daily(betslips)

@@ -97,10 +97,14 @@ def _bucket_counts() -> list[F.Column]:
     return [F.count_if(F.col("status_bucket") == b).alias(f"tx_count_{b}") for b in STATUS_BUCKETS]
 
 
-def transactions_daily(transfers: DataFrame, rule: str = "auto") -> DataFrame:
-    """Per business day: deposits, withdrawals, net deposits, counts, depositors and status counts."""
+def transactions_daily(transfers: DataFrame, rule: str = "auto", dedup: bool = True) -> DataFrame:
+    """Per business day: deposits, withdrawals, net deposits, counts, depositors and status counts.
+
+    Pass ``dedup=False`` when ``transfers`` already holds current versions only.
+    """
     cols = ["date", "userid", "amount", "transactionamounttypeid", "transactionamounttype", "transactionmanagementstatus"]
-    cur = classify_transfers(current_transfers(transfers, cols), rule)
+    rows = current_transfers(transfers, cols) if dedup else transfers.select(*[c for c in cols if c in transfers.columns])
+    cur = classify_transfers(rows, rule)
     zero = F.lit(0).cast("decimal(19,4)")
     agg = (
         cur.where(F.col("date").isNotNull())

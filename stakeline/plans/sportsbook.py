@@ -152,14 +152,15 @@ def _settled_schema() -> str:
     )
 
 
-def betslips_daily(betslips: DataFrame) -> DataFrame:
+def betslips_daily(betslips: DataFrame, dedup: bool = True) -> DataFrame:
     """Placement-day activity and payment-day results on the union of both calendars.
 
     Each current slip emits a *placed* event on its placement day and, when
     settled, a *settled* event on its payment day; one aggregation over the
-    events gives both halves, so there is one shuffle and no join.
+    events gives both halves, so there is one shuffle and no join.  Pass
+    ``dedup=False`` when ``betslips`` already holds current versions only.
     """
-    return daily_from_current(_mart_slips(betslips))
+    return daily_from_current(_mart_slips(betslips) if dedup else betslips)
 
 
 def daily_from_current(cur: DataFrame) -> DataFrame:

@@ -30,3 +30,20 @@ def test_report_from_stored_marts_equals_report_from_raw_logs(spark, sf001, stor
     from_raw = job(spark, sf001)
     from_marts = job(spark, sf001, marts_dir=stored)
     assert_same_rows(from_marts, from_raw.collect(), columns=from_raw.columns)
+
+
+def test_rebuilt_kpi_mart_equals_the_kpi_job(spark, sf001, stored):
+    direct = mart_jobs.daily_kpis(spark, sf001)
+    assert_same_rows(spark.read.parquet(f"{stored}/daily_kpis"), direct.collect(), columns=direct.columns)
+
+
+def test_rebuilt_player_scores_equal_a_direct_scoring_as_of_the_newest_day(spark, sf001, stored):
+    from pyspark.sql import functions as F
+
+    from stakeline.plans import rfm
+    from stakeline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    newest = spark.read.parquet(f"{stored}/daily_kpis").agg(F.max("date").cast("timestamp_ntz").alias("as_of"))
+    direct = rfm.rfm_rescore(rfm.rfm_features(t.players, t.betslips, t.logins, newest))
+    assert_same_rows(spark.read.parquet(f"{stored}/rfm_users"), direct.collect(), columns=direct.columns)
