@@ -115,3 +115,18 @@ def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructT
 def current_table(spark: SparkSession, state_path: str, spec: StateSpec) -> DataFrame:
     """The maintained state without its bucket column."""
     return spark.read.parquet(state_path).select(*spec.columns)
+
+
+def feed_spec(feed: str, columns: Sequence[str], buckets: int = 64) -> StateSpec:
+    """The current-state spec of a change feed: its key and canonical version order from its mart module."""
+    from stakeline.plans import bonus, casino, payments, players, sportsbook
+
+    keys_and_orders = {
+        "betslips": (sportsbook.KEY, sportsbook.VERSION_ORDER),
+        "transfers": (payments.KEY, payments.VERSION_ORDER),
+        "casino_play": (casino.KEY, casino.VERSION_ORDER),
+        "bonus_grants": (bonus.KEY, bonus.VERSION_ORDER),
+        "players": ("userid", players.VERSION_ORDER),
+    }
+    key, order = keys_and_orders[feed]
+    return StateSpec(key=key, order=order, columns=list(columns), buckets=buckets)

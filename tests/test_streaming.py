@@ -58,3 +58,21 @@ def test_stream_current_state_and_daily_mart_equal_batch_after_restart(spark):
     expected = sorted(tuple(r) for r in betslips_daily(everything).collect())
     got = sorted(tuple(r) for r in stream_marts.read_daily_mart(spark, mart).collect())
     assert got == expected
+
+
+def test_any_feed_state_streams_to_its_batch_current_state(spark, sf001):
+    from stakeline.plans.payments import current_transfers
+    from stakeline.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="stakeline-stream-tx-")
+    transfers = read_table(spark, sf001, "transfers")
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in transfers.columns]), F.lit(3))
+    for b in (2, 0, 1):
+        landing.append_increment(transfers.where(part == b), f"{root}/log", f"b{b}")
+    spec = stream_state.feed_spec("transfers", transfers.columns)
+    schema = transfers.withColumn("batch_id", F.lit("")).schema
+    stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/state", f"{root}/ckpt", 1
+                                      ).awaitTermination()
+    got = stream_state.current_table(spark, f"{root}/state", spec)
+    expected = current_transfers(transfers)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
