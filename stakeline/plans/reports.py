@@ -350,7 +350,10 @@ def month_over_month(registrations: DataFrame, ftd_daily: DataFrame, start: str,
     )
 
 
-def latest_kpis(kpis: DataFrame, metrics: Sequence[str] = ("registrations", "actives_sports", "settled_stake", "ggr")) -> DataFrame:
+KPI_HEADLINE = ("registrations", "actives_sports", "settled_stake", "ggr")
+
+
+def latest_kpis(kpis: DataFrame, metrics: Sequence[str] = KPI_HEADLINE) -> DataFrame:
     """The newest mart row with selected metrics."""
     return kpis.orderBy(F.desc("date")).limit(1).select("date", *metrics)
 
@@ -358,7 +361,7 @@ def latest_kpis(kpis: DataFrame, metrics: Sequence[str] = ("registrations", "act
 def kpi_series_last_n(
     kpis: DataFrame,
     n: int = 30,
-    metrics: Sequence[str] = ("registrations", "actives_sports", "settled_stake", "ggr"),
+    metrics: Sequence[str] = KPI_HEADLINE,
     max_n: int = 400,
 ) -> DataFrame:
     """The last ``n`` mart rows (at most ``max_n``), oldest first."""
@@ -437,7 +440,9 @@ def period_comparison(
         F.explode(
             F.array(
                 F.struct(F.lit("current").alias("period"), s.alias("lo"), e.alias("hi")),
-                F.struct(F.lit("previous").alias("period"), F.date_sub(s, length).alias("lo"), F.date_sub(s, 1).alias("hi")),
+                F.struct(
+                    F.lit("previous").alias("period"), F.date_sub(s, length).alias("lo"), F.date_sub(s, 1).alias("hi")
+                ),
                 F.struct(F.lit("ytd").alias("period"), F.trunc(e, "year").alias("lo"), e.alias("hi")),
             )
         ).alias("p")
@@ -496,7 +501,12 @@ def period_comparison(
     long = p.select(
         "period",
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("ord"), F.lit(k).alias("metric"), v.alias("value")) for i, (k, v) in enumerate(metrics.items())])
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("ord"), F.lit(k).alias("metric"), v.alias("value"))
+                    for i, (k, v) in enumerate(metrics.items())
+                ]
+            )
         ).alias("m"),
     ).select("period", "m.ord", "m.metric", "m.value")
     wide = long.groupBy("ord", "metric").pivot("period", ["current", "previous", "ytd"]).agg(F.first("value"))

@@ -9,7 +9,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from stakeline.plans.sportsbook import current_betslips
 from stakeline.sources import exports, landing, snapshots
