@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.plans import commissions as K
+from stakeline.plans import players as P
 from stakeline.sources.tables import Tables
 
 
@@ -26,3 +27,10 @@ def commissions_daily(spark: SparkSession, base: str) -> DataFrame:
 def top_agents(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The agents with the highest total commission."""
     return K.top_agents(K.tagged_commissions(Tables(spark, base).commissions), k)
+
+
+def agent_hierarchy(spark: SparkSession, base: str) -> DataFrame:
+    """Agents by role level with their direct and network stake and commission, and players per agent."""
+    t = Tables(spark, base)
+    accounts = P.current_players(t.players.select("userid", "usertype", "testuser", *P.VERSION_ORDER))
+    return K.agent_hierarchy(K.tagged_commissions(t.commissions), accounts)

@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.columns import as_double, day, money
+from stakeline.functions.columns import as_double, day, money, norm_text
 
 VIEWS = ["sport_direct", "sport_network", "casino_direct", "casino_network"]
 
+# Role levels of the agent network: agents earning on a sub-agent network,
+# agents earning on their own players only, betting shops, and end players.
+MASTER_AGENT = "Master Agent"
+SUB_AGENT = "Sub-Agent"
+SHOP = "Shop"
+PLAYER = "Player"
+
 
 def union_commissions(views: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the views by column name; a column a view lacks is null; ``_source`` names the view."""
@@ -83,3 +90,86 @@ def top_agents(union: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("commissions"), F.asc("user_id"))
         .limit(k)
     )
+
+
+def _view_stake() -> Column:
+    # Casino network reports its stake in ``played``; every other view in ``stake``.
+    return F.when(F.col("_source") == "casino_network", money("played")).otherwise(money("stake"))
+
+
+def agent_hierarchy(union: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per agent: its role level, the agents in that level, its stake and commission, players per agent.
+
+    ``accounts`` holds the current accounts (``userid, usertype``).  Agents are
+    the accounts typed agent or shop plus every account that earns a
+    commission.  An agent earning any network commission heads a sub-agent
+    network (Master Agent); other agents are Sub-Agents; shop accounts are
+    Shops.  Direct stake and commission come from the direct views, network
+    ones from the network views.  ``players_per_agent`` is the number of
+    current player accounts over the number of agents.
+
+    The per-agent commission totals are a grouped aggregate (combined
+    map-side), and the level counts are an aggregate of at most four rows, so
+    the only broadcast has a fixed size.
+    """
+    src = F.col("_source")
+    zero = F.lit(0).cast("decimal(19,4)")
+    direct = src.endswith("direct")
+    network = src.endswith("network")
+    earned = (
+        union.where(F.col("userid").isNotNull())
+        .groupBy(F.col("userid").alias("agent_id"))
+        .agg(
+            F.sum(F.when(direct, _view_stake()).otherwise(zero)).alias("_ds"),
+            F.sum(F.when(network, _view_stake()).otherwise(zero)).alias("_ns"),
+            F.sum(F.when(direct, money("commissions")).otherwise(zero)).alias("_dc"),
+            F.sum(F.when(network, money("commissions")).otherwise(zero)).alias("_nc"),
+            F.max(network).alias("_has_network"),
+        )
+    )
+    typed = accounts.where(F.col("userid").isNotNull()).select(
+        F.col("userid").alias("agent_id"), norm_text("usertype").alias("_type")
+    )
+    # Both sides are keyed by the account id, so the join reuses their partitioning.
+    agents = (
+        typed.join(earned, "agent_id", "full")
+        .where(F.col("_type").isin("agent", "shop") | F.col("_has_network").isNotNull())
+        .select(
+            "agent_id",
+            "_type",
+            *[F.coalesce(c, zero).alias(c) for c in ["_ds", "_ns", "_dc", "_nc"]],
+            F.coalesce("_has_network", F.lit(False)).alias("_has_network"),
+        )
+        .withColumn(
+            "role_level",
+            F.when(F.col("_type") == "shop", F.lit(SHOP))
+            .when(F.col("_has_network"), F.lit(MASTER_AGENT))
+            .otherwise(F.lit(SUB_AGENT)),
+        )
+    )
+    players = typed.where(F.col("_type") == "player").select(F.lit(PLAYER).alias("role_level"))
+    levels = agents.select("role_level").unionByName(players).groupBy("role_level").agg(
+        F.count(F.lit(1)).alias("level_agents")
+    )
+    everyone = Window.partitionBy()
+    n_players = F.sum(F.when(F.col("role_level") == PLAYER, F.col("level_agents"))).over(everyone)
+    n_agents = F.sum(F.when(F.col("role_level") != PLAYER, F.col("level_agents"))).over(everyone)
+    levels = levels.withColumn(
+        "players_per_agent",
+        F.when(n_agents > 0, F.coalesce(n_players, F.lit(0)).cast("double") / n_agents.cast("double")),
+    )
+    return (
+        agents.join(F.broadcast(levels), "role_level")
+        .select(
+            "agent_id",
+            "role_level",
+            F.coalesce(F.initcap("_type"), F.lit("Unknown")).alias("account_type"),
+            "level_agents",
+            as_double("_ds").alias("direct_stake"),
+            as_double("_ns").alias("network_stake"),
+            as_double("_dc").alias("direct_commissions"),
+            as_double("_nc").alias("network_commissions"),
+            "players_per_agent",
+        )
+        .orderBy(F.desc("direct_stake"), F.asc("agent_id"))
+    )
