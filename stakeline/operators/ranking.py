@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.columns import quintile_score
+from stakeline.operators.scalars import with_values
 from stakeline.session import checkpoint_root
 
 _PART = "__range_part"
@@ -74,7 +75,7 @@ def quintile_scores(df: DataFrame, key: str, measures: dict[str, tuple[str, bool
     for name, (col, larger_is_better) in measures.items():
         value = F.col(col).asc_nulls_first() if larger_is_better else F.col(col).desc_nulls_last()
         out = global_positions(out, [value, F.col(key).asc()], name=f"_pos_{name}")
-    out = out.crossJoin(F.broadcast(stats))
+    out = with_values(out, stats)
     for name in measures:
         single = (F.col("_n") <= 1) | F.coalesce(F.col(f"_const_{name}"), F.lit(True))
         out = out.withColumn(name, F.when(single, F.lit(3)).otherwise(quintile_score(f"_pos_{name}", "_n")))

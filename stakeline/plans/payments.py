@@ -23,6 +23,7 @@ from stakeline.functions.columns import (
     norm_text,
     status_bucket,
 )
+from stakeline.operators.scalars import with_values
 from stakeline.operators.versions import current_state
 
 KEY = "transactionid"
@@ -70,7 +71,7 @@ def classify_transfers(current: DataFrame, rule: str = "auto") -> DataFrame:
             F.coalesce(F.bool_or(type_id.isin(DEPOSIT_TYPE_ID, WITHDRAWAL_TYPE_ID)), F.lit(False)).alias("_use_id"),
             F.coalesce(F.bool_or(dep_text | wd_text), F.lit(False)).alias("_use_text"),
         )
-        with_rule = current.crossJoin(F.broadcast(choice))
+        with_rule = with_values(current, choice)
         use_id, use_text = F.col("_use_id"), F.col("_use_text")
 
         def pick(i: int) -> F.Column:

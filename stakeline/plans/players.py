@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.columns import clean_label, day, norm_text, not_test_user, pct
+from stakeline.operators.scalars import with_values
 from stakeline.operators.versions import current_state, earliest_by_key, earliest_time
 
 # Version order of a player row: the change time, then the detail change
@@ -224,7 +225,7 @@ def conversion_cohorts(players: DataFrame, first_deposits: DataFrame, start: str
     A rate is null while its window reaches past the newest first deposit seen
     anywhere in the input, because the cohort cannot be complete yet; the
     count is still reported.  The newest deposit date is a one-row aggregate
-    cross-joined to the (one row per day) cohort table.
+    attached to every row of the (one row per day) cohort table.
     """
     lag = registration_deposit_lag(players, first_deposits)
     cohorts = lag.groupBy("date").agg(
@@ -233,7 +234,7 @@ def conversion_cohorts(players: DataFrame, first_deposits: DataFrame, start: str
         F.count_if(F.col("lag_days").between(0, 30)).alias("ftds_d30"),
     )
     newest = first_deposit_times(first_deposits).agg(day(F.max("first_deposit")).alias("max_observed_date"))
-    out = cohorts.crossJoin(F.broadcast(newest))
+    out = with_values(cohorts, newest)
     observed = F.col("max_observed_date")
 
     def rate(n: int, col: str) -> F.Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.columns import as_double, pct, round_half_up
 from stakeline.operators.calendar import align_daily, calendar_window, day_range, densify, in_range, regrain
+from stakeline.operators.scalars import with_values
 
 SUM_TYPE = "decimal(38,4)"
 
@@ -75,7 +76,9 @@ def overview_kpis(
     )
     bon = in_range(bonus_daily, start, end).agg(dsum("bonus_credited").alias("bonus_spent"))
     ftd = in_range(ftd_daily, start, end).agg(isum("ftds").alias("ftds"))
-    row = reg.crossJoin(sb).crossJoin(cas).crossJoin(tx).crossJoin(bon).crossJoin(ftd)
+    row = reg
+    for part in (sb, cas, tx, bon, ftd):
+        row = with_values(row, part)
     sb_turnover = F.when(F.col("_settled") == 0, F.col("_placed")).otherwise(F.col("_settled"))
     turnover = exact("sportsbook_turnover") + exact("casino_turnover")
     winnings = exact("sportsbook_winnings") + exact("casino_winnings")
@@ -297,8 +300,7 @@ def acquisition_monthly(kpis: DataFrame, ftd_daily: DataFrame, months: int = 12)
     series = kpis.select("date", "registrations").join(ftd_daily, "date", "left").fillna(0, ["ftds"])
     newest = kpis.agg(F.trunc(F.max("date"), "month").alias("_newest"))
     monthly = (
-        series.withColumn("month", F.trunc("date", "month"))
-        .crossJoin(F.broadcast(newest))
+        with_values(series.withColumn("month", F.trunc("date", "month")), newest)
         .where(F.col("month") >= F.add_months("_newest", -(months - 1)))
         .groupBy("month")
         .agg(isum("registrations").alias("registrations"), isum("ftds").alias("ftds"))

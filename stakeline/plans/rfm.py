@@ -6,7 +6,7 @@ the players' positions (best = 5), and the three scores map to a segment.
 
 The as-of time may be a literal or a one-row DataFrame with an ``as_of``
 column (for example the newest day of a mart), so the whole computation stays
-one lazy plan; the one-row side is broadcast.
+one lazy plan; the one-row side is attached as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.columns import SETTLED_STATUS, as_double, day, money
 from stakeline.operators.ranking import quintile_scores
+from stakeline.operators.scalars import with_values
 from stakeline.operators.shares import share_of_total
 from stakeline.plans.players import current_players
 from stakeline.plans.sportsbook import current_betslips
@@ -67,7 +68,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     version, for reconciliation with features built that way.
     """
     spark = players.sparkSession
-    asof = F.broadcast(as_of_frame(spark, as_of))
+    asof = as_of_frame(spark, as_of)
     lo = F.col("as_of") - F.expr(f"INTERVAL {days} DAYS")
     hi = F.col("as_of") + F.expr("INTERVAL 1 DAYS")
 
@@ -83,7 +84,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     )
     zero = F.lit(0).cast("decimal(19,4)")
     bets = (
-        slips.crossJoin(asof)
+        with_values(slips, asof)
         .where(F.col(t_col).between(lo, hi))
         .groupBy("userid")
         .agg(
@@ -95,7 +96,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
 
     if logins is not None:
         sessions = (
-            logins.crossJoin(asof)
+            with_values(logins, asof)
             .where(F.col("userid").isNotNull())
             .groupBy("userid")
             .agg(
@@ -115,7 +116,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
         feats = feats.withColumn("_last_session", F.lit(None).cast("timestamp_ntz")).withColumn(
             "sessions_30d", F.lit(0).cast("long")
         )
-    feats = feats.crossJoin(asof).crossJoin(F.broadcast(has_sessions))
+    feats = with_values(with_values(feats, asof), has_sessions)
     last_login = F.when(F.col("_any_logins"), F.col("_last_session")).otherwise(
         F.col("lastlogin").cast("timestamp_ntz")
     )
@@ -135,7 +136,7 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
         F.coalesce(F.col("_winnings"), zero).alias("_winnings"),
     )
     basis = feats.agg(F.coalesce(F.bool_or(F.col("sessions_30d") > 0), F.lit(False)).alias("_by_sessions"))
-    feats = feats.crossJoin(F.broadcast(basis))
+    feats = with_values(feats, basis)
     return feats.select(
         "userid",
         "userstatus",
@@ -210,7 +211,7 @@ def rfm_snapshot(rfm: DataFrame, date: str | DataFrame) -> DataFrame:
         F.count_if(F.col("recency_days") > 30).alias("rfm_dormant_30d"),
     )
     dated = as_of_frame(rfm.sparkSession, date).select(day("as_of").alias("date"))
-    return F.broadcast(dated).crossJoin(counts)
+    return with_values(dated, counts)
 
 
 def rfm_segment_counts(rfm: DataFrame) -> DataFrame:
