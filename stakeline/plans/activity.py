@@ -50,7 +50,7 @@ def rolling_daily(betslips: DataFrame, days: int = 30, dedup: bool = True) -> Da
     # the money series runs on a calendar that starts at the earlier of the two.
     money_cal = activity_calendar(
         placed.select(F.col("pday").alias("date")).unionByName(settled.select("date"))
-    ).join(cal.agg(F.max("date").alias("_last")), F.col("date") <= F.col("_last")).drop("_last")
+    ).where(F.col("date") <= cal.select(F.max("date")).scalar())
     trailing = Window.orderBy("date").rowsBetween(-(days - 1), 0)
     money_roll = densify(settled, money_cal).select(
         "date",
