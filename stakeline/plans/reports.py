@@ -438,21 +438,18 @@ def period_comparison(
     spark = registrations.sparkSession
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     length = F.datediff(e, s) + 1
-    periods = spark.range(1).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("current").alias("period"), s.alias("lo"), e.alias("hi")),
-                F.struct(
-                    F.lit("previous").alias("period"), F.date_sub(s, length).alias("lo"), F.date_sub(s, 1).alias("hi")
-                ),
-                F.struct(F.lit("ytd").alias("period"), F.trunc(e, "year").alias("lo"), e.alias("hi")),
-            )
-        ).alias("p")
-    ).select("p.*")
+    bounds = [
+        ("current", s, e),
+        ("previous", F.date_sub(s, length), F.date_sub(s, 1)),
+        ("ytd", F.trunc(e, "year"), e),
+    ]
+    periods = spark.createDataFrame([(name,) for name, _, _ in bounds], "period string")
 
     def tagged(df: DataFrame) -> DataFrame:
-        # Three periods: each daily row joins the (at most three) periods that contain it.
-        return df.join(F.broadcast(periods), (F.col("date") >= F.col("lo")) & (F.col("date") <= F.col("hi")))
+        # Each daily row is repeated once per period that contains it (at most three), without a join.
+        d = F.col("date")
+        names = F.array(*[F.when((d >= lo) & (d <= hi), F.lit(name)) for name, lo, hi in bounds])
+        return df.withColumn("period", F.explode(F.filter(names, lambda x: x.isNotNull())))
 
     def per_period(df: DataFrame, *aggs: Column) -> DataFrame:
         return periods.select("period").join(tagged(df).groupBy("period").agg(*aggs), "period", "left")
