@@ -22,3 +22,8 @@ def casino_by_provider(spark: SparkSession, base: str, start: str = DEFAULT_STAR
 def casino_by_type(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Casino totals per casino type in the range, GGR descending."""
     return C.casino_by_type(Tables(spark, base).casino_play, start, end)
+
+
+def casino_rolling_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Dense daily casino calendar with 30-day distinct players, stake and GGR."""
+    return C.casino_rolling_daily(Tables(spark, base).casino_play)

@@ -7,10 +7,12 @@ version of each id.  Rounds are ``sum(betsnumber)``, not a row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.columns import as_double, day, money
+from stakeline.functions.columns import as_double, day, money, safe_ratio
+from stakeline.operators.calendar import activity_calendar, densify
+from stakeline.operators.rolling import rolling_distinct
 from stakeline.operators.versions import current_state
 
 KEY = "casinoid"
@@ -122,3 +124,45 @@ def casino_by_type(casino: DataFrame, start: str | None = None, end: str | None
         as_double("_winnings").alias("winnings"),
         as_double(F.col("_stake") - F.col("_winnings")).alias("ggr"),
     ).orderBy(F.desc("ggr"), "casino_type")
+
+
+def casino_rolling_daily(casino: DataFrame, days: int = 30) -> DataFrame:
+    """Dense daily casino calendar with trailing activity, the casino twin of the rolling bettor mart.
+
+    Per calendar day from the first to the last placement day: players and
+    rounds of the day, the exact number of distinct players over the trailing
+    ``days`` days, trailing stake and GGR, and trailing GGR per active player.
+    Rows are the current provider-player-day totals.  The distinct count uses
+    the +1/-1 event form of ``rolling_distinct`` (two rows per player-day), and
+    the trailing sums run over one row per day.
+    """
+    cols = ["userid", "placementdate", "stake", "winnings", "betsnumber"]
+    cur = current_casino(casino, cols).where(F.col("placementdate").isNotNull()).withColumn(
+        "pday", day("placementdate")
+    )
+    daily = cur.groupBy(F.col("pday").alias("date")).agg(
+        F.count_distinct("userid").alias("players_daily"),
+        F.sum(_bets(cur)).alias("rounds_daily"),
+        F.sum(money("stake")).alias("_stake"),
+        F.sum(money("stake") - money("winnings")).alias("_ggr"),
+    )
+    cal = activity_calendar(daily)
+    active = rolling_distinct(cur, "userid", "pday", days, calendar=cal)
+    trailing = Window.orderBy("date").rowsBetween(-(days - 1), 0)
+    dense = densify(daily, cal).select(
+        "date",
+        "players_daily",
+        "rounds_daily",
+        F.sum("_stake").over(trailing).alias("_stake30"),
+        F.sum("_ggr").over(trailing).alias("_ggr30"),
+    )
+    act = F.coalesce(F.col("active"), F.lit(0).cast("long"))
+    return dense.join(active, "date", "left").select(
+        "date",
+        "players_daily",
+        "rounds_daily",
+        act.alias("active_players_30d"),
+        as_double("_stake30").alias("casino_stake_30d"),
+        as_double("_ggr30").alias("casino_ggr_30d"),
+        safe_ratio("_ggr30", act).alias("ggr_per_active_30d"),
+    )
