@@ -19,6 +19,12 @@ def first_deposit_bonus_daily(spark: SparkSession, base: str) -> DataFrame:
     return B.first_deposit_bonus_daily(t.bonus_grants, t.campaigns)
 
 
+def bonus_by_campaign_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily spend bonuses per campaign with the first-deposit flag."""
+    t = Tables(spark, base)
+    return B.bonus_by_campaign_daily(t.bonus_grants, t.campaigns)
+
+
 def bonus_daily(spark: SparkSession, base: str) -> DataFrame:
     """The daily bonus mart."""
     t = Tables(spark, base)

@@ -92,6 +92,38 @@ def first_deposit_bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None) -
     return _daily(spend, "first_deposit_bonus")
 
 
+def bonus_by_campaign_daily(bonuses: DataFrame, campaigns: DataFrame | None) -> DataFrame:
+    """Per insert day and campaign: count, users and amount of spend bonuses, flagged first-deposit or not.
+
+    Bonuses without a campaign form their own (null) campaign group; a
+    campaign unknown to the catalogue is not a first-deposit one.  The
+    bonuses are aggregated first, so the catalogue flag joins one row per
+    day and campaign instead of one per bonus.
+    """
+    spend = spend_bonuses(bonuses, ["userid", "insertdate", "amount", "campaignid"])
+    agg = (
+        spend.where(F.col("insertdate").isNotNull())
+        .groupBy(day("insertdate").alias("date"), "campaignid")
+        .agg(
+            F.count(F.lit(1)).alias("bonus_count"),
+            F.count_distinct("userid").alias("bonus_users"),
+            as_double(F.sum(money("amount"))).alias("bonus_amount"),
+        )
+    )
+    if campaigns is None:
+        flagged = agg.withColumn("_fd", F.lit(None).cast("boolean"))
+    else:
+        flagged = agg.join(first_deposit_campaigns(campaigns).withColumn("_fd", F.lit(True)), "campaignid", "left")
+    return flagged.select(
+        "date",
+        "campaignid",
+        F.coalesce(F.col("_fd"), F.lit(False)).alias("is_first_deposit"),
+        "bonus_count",
+        "bonus_users",
+        "bonus_amount",
+    )
+
+
 def bonus_daily(bonuses: DataFrame, campaigns: DataFrame | None, dedup: bool = True) -> DataFrame:
     """Per insert day: credited amount, bonus count, bonused users and the first-deposit share.
 
