@@ -30,6 +30,7 @@ from stakeline.session import checkpoint_root
 _PART = "__range_part"
 _ROW = "__range_row"
 _RECORD_BITS = 33
+_MEASURE = "__measure"
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
@@ -60,23 +61,63 @@ def quintile_scores(df: DataFrame, key: str, measures: dict[str, tuple[str, bool
     """Adds one 1..5 score column per measure.
 
     ``measures`` maps an output name to ``(column, larger_is_better)``.  Rows
-    are sorted from worst to best, ties by ``key`` ascending; position r of n
-    scores ``greatest(1, (5(r-1) + n - 2) div (n-1))``, i.e. equal-frequency
-    quintiles of the positions with the best scoring 5.  A measure with a
-    single distinct value, or a table of one row, scores 3 everywhere.
+    are sorted from worst to best, ties by ``key`` ascending (``key`` must be
+    unique); position r of n scores ``greatest(1, (5(r-1) + n - 2) div (n-1))``,
+    i.e. equal-frequency quintiles of the positions with the best scoring 5.
+    A measure with a single distinct value, or a table of one row, scores 3
+    everywhere.
+
+    All measures are ranked in one pass: each row becomes one narrow row per
+    measure (measure index, its value, the key), and a single ordering on
+    (measure, values, key) puts measure i's rows in the i-th block of n
+    positions.  Only the row's own measure column is set, so each block sorts
+    by its own column in its own direction.  A position inside measure i is
+    then the global position minus i*n.  That is one range shuffle and one
+    checkpoint of narrow rows for all measures, then one grouping on the key
+    to turn the scores back into columns.
     """
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
+    items = list(measures.items())
     stats = base.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[(F.min(col) == F.max(col)).alias(f"_const_{out}") for out, (col, _) in measures.items()],
+        *[(F.min(col) == F.max(col)).alias(f"_const_{out}") for out, (col, _) in items],
+    )
+    types = dict(base.dtypes)
+    value_cols = [f"_v{i}" for i in range(len(items))]
+
+    def narrow(i: int) -> Column:
+        values = [
+            (F.col(col) if j == i else F.lit(None)).cast(types[col]).alias(value_cols[j])
+            for j, (_, (col, _)) in enumerate(items)
+        ]
+        return F.struct(F.lit(i).alias(_MEASURE), *values)
+
+    rows = base.select(F.col(key), F.explode(F.array(*[narrow(i) for i in range(len(items))])).alias("_r")).select(
+        key, f"_r.{_MEASURE}", *[f"_r.{c}" for c in value_cols]
+    )
+    order = [F.col(_MEASURE).asc()]
+    for j, (_, (_, larger_is_better)) in enumerate(items):
+        v = F.col(value_cols[j])
+        order.append(v.asc_nulls_first() if larger_is_better else v.desc_nulls_last())
+    order.append(F.col(key).asc())
+    ranked = with_values(global_positions(rows, order, name="_pos"), stats)
+    n = F.col("_n")
+    scored = ranked.select(
+        key,
+        _MEASURE,
+        *[
+            F.when(F.col(_MEASURE) == i, F.col(f"_const_{name}")).alias(f"_c{i}")
+            for i, (name, _) in enumerate(items)
+        ],
+        quintile_score(F.col("_pos") - F.col(_MEASURE).cast("long") * n, n).alias("_score"),
+        n,
+    )
+    single = (n <= 1) | F.coalesce(
+        F.coalesce(*[F.col(f"_c{i}") for i in range(len(items))]), F.lit(True)
+    )
+    scored = scored.withColumn("_score", F.when(single, F.lit(3)).otherwise(F.col("_score")))
+    wide = scored.groupBy(key).agg(
+        *[F.max(F.when(F.col(_MEASURE) == i, F.col("_score"))).alias(name) for i, (name, _) in enumerate(items)]
     )
-    out = base
-    for name, (col, larger_is_better) in measures.items():
-        value = F.col(col).asc_nulls_first() if larger_is_better else F.col(col).desc_nulls_last()
-        out = global_positions(out, [value, F.col(key).asc()], name=f"_pos_{name}")
-    out = with_values(out, stats)
-    for name in measures:
-        single = (F.col("_n") <= 1) | F.coalesce(F.col(f"_const_{name}"), F.lit(True))
-        out = out.withColumn(name, F.when(single, F.lit(3)).otherwise(quintile_score(f"_pos_{name}", "_n")))
-    return out.drop("_n", *[f"_pos_{m}" for m in measures], *[f"_const_{m}" for m in measures])
+    return base.join(wide, key, "left")
