@@ -12,6 +12,7 @@ from stakeline.functions.columns import quintile_score
 from stakeline.operators.calendar import day_range, regrain
 from stakeline.operators.ranking import global_positions, quintile_scores
 from stakeline.operators.rolling import rolling_distinct
+from stakeline.operators.scalars import with_values
 from stakeline.operators.versions import current_state, earliest_by_key, latest_by_key
 
 T = dt.datetime
@@ -123,3 +124,19 @@ def test_regrain_keeps_sums_and_starts_weeks_on_monday(spark):
     assert sum(r.days for r in weeks) == 31
     months = regrain(df, "month").collect()
     assert [(r.period_start, r.days) for r in months] == [(dt.date(2024, 3, 1), 31)]
+
+
+def test_with_values_attaches_one_row_to_every_row(spark):
+    rows = spark.createDataFrame([(1, 2.0), (2, None), (3, 7.0)], "userid long, v double")
+    totals = rows.agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
+    got = with_values(rows, totals).orderBy("userid").collect()
+    assert [(r.userid, r.total, r.n) for r in got] == [(1, 9.0, 3), (2, 9.0, 3), (3, 9.0, 3)]
+    # An empty frame gives nulls and keeps every row.
+    empty = rows.where(F.lit(False)).select(F.col("v").alias("w"))
+    assert [r.w for r in with_values(rows, empty).collect()] == [None, None, None]
+
+
+def test_with_values_rejects_more_than_one_row(spark):
+    rows = spark.createDataFrame([(1,), (2,)], "userid long")
+    with pytest.raises(Exception):
+        with_values(rows, rows.select(F.col("userid").alias("other"))).collect()
