@@ -80,6 +80,37 @@ def test_quintile_scores_match_the_formula_and_constant_columns_score_three(spar
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_quintile_scores_rank_mixed_types_directions_and_nulls_in_one_pass(spark):
+    from decimal import Decimal
+
+    rng = random.Random(5)
+    rows = []
+    for uid in range(1, 158):
+        r = None if rng.random() < 0.15 else rng.randint(0, 40)
+        f = rng.randint(0, 6)
+        m = None if rng.random() < 0.2 else Decimal(rng.randint(-500, 5000)) / 100
+        rows.append((uid, r, f, m))
+    df = spark.createDataFrame(rows, "userid long, r int, f long, m decimal(19,4)")
+    scored = quintile_scores(df, "userid", {"rs": ("r", False), "fs": ("f", True), "ms": ("m", True)})
+    n = len(rows)
+
+    def expected(idx, larger_is_better):
+        if larger_is_better:   # worst first: nulls, then ascending values
+            key = lambda t: (t[idx] is not None, t[idx] if t[idx] is not None else 0, t[0])
+        else:                  # worst first: descending values, nulls last (best)
+            key = lambda t: (t[idx] is None, -t[idx] if t[idx] is not None else 0, t[0])
+        order = sorted(rows, key=key)
+        return {t[0]: max(1, (5 * i + n - 2) // (n - 1)) for i, t in enumerate(order)}
+
+    want = {"rs": expected(1, False), "fs": expected(2, True), "ms": expected(3, True)}
+    got = scored.collect()
+    assert len(got) == n
+    for name in want:
+        assert {row.userid: row[name] for row in got} == want[name], name
+    # The input columns come back unchanged.
+    assert sorted((row.userid, row.r, row.f, row.m) for row in got) == sorted(rows)
+
+
 def test_quintile_score_formula_for_two_rows(spark):
     row = spark.range(1).select(
         quintile_score(F.lit(1), F.lit(2)).alias("lo"), quintile_score(F.lit(2), F.lit(2)).alias("hi")
