@@ -19,7 +19,7 @@ from stakeline.functions.columns import (
     norm_text,
     pct,
 )
-from stakeline.operators.scalars import with_values
+from stakeline.operators.scalars import side_by_side
 from stakeline.operators.versions import current_state
 
 KEY = "bonusid"
@@ -186,7 +186,7 @@ def bonus_summary(campaigns: DataFrame, freebets: DataFrame) -> DataFrame:
         F.count_if(F.col("freebetstatusid") == 1).alias("active_freebets"),
         as_double(F.sum(money("amount"))).alias("_amt"),
     ).select("total_freebets", "active_freebets", F.coalesce("_amt", F.lit(0.0)).alias("total_freebet_amount"))
-    return with_values(camp, fb)
+    return side_by_side(camp, fb)
 
 
 def campaigns_by_status(campaigns: DataFrame, status: str | None) -> DataFrame:

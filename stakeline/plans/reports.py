@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.columns import as_double, pct, round_half_up
 from stakeline.operators.calendar import align_daily, calendar_window, day_range, densify, in_range, regrain
-from stakeline.operators.scalars import with_values
+from stakeline.operators.scalars import side_by_side, with_values
 
 SUM_TYPE = "decimal(38,4)"
 
@@ -76,9 +76,7 @@ def overview_kpis(
     )
     bon = in_range(bonus_daily, start, end).agg(dsum("bonus_credited").alias("bonus_spent"))
     ftd = in_range(ftd_daily, start, end).agg(isum("ftds").alias("ftds"))
-    row = reg
-    for part in (sb, cas, tx, bon, ftd):
-        row = with_values(row, part)
+    row = side_by_side(reg, sb, cas, tx, bon, ftd)
     sb_turnover = F.when(F.col("_settled") == 0, F.col("_placed")).otherwise(F.col("_settled"))
     turnover = exact("sportsbook_turnover") + exact("casino_turnover")
     winnings = exact("sportsbook_winnings") + exact("casino_winnings")
