@@ -12,7 +12,7 @@ from stakeline.functions.columns import quintile_score
 from stakeline.operators.calendar import day_range, regrain
 from stakeline.operators.ranking import global_positions, quintile_scores
 from stakeline.operators.rolling import rolling_distinct
-from stakeline.operators.scalars import with_values
+from stakeline.operators.scalars import side_by_side, with_values
 from stakeline.operators.versions import current_state, earliest_by_key, latest_by_key
 
 T = dt.datetime
@@ -171,3 +171,13 @@ def test_with_values_rejects_more_than_one_row(spark):
     rows = spark.createDataFrame([(1,), (2,)], "userid long")
     with pytest.raises(Exception):
         with_values(rows, rows.select(F.col("userid").alias("other"))).collect()
+
+
+def test_side_by_side_keeps_each_part_value_including_nulls(spark):
+    rows = spark.createDataFrame([(1, 2.0), (2, 5.0)], "userid long, v double")
+    a = rows.agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
+    b = rows.where(F.lit(False)).agg(F.sum("v").alias("empty_total"), (F.count(F.lit(1)) > 0).alias("any_rows"))
+    got = side_by_side(a, b).collect()
+    assert [tuple(r) for r in got] == [(7.0, 2, None, False)]
+    with pytest.raises(ValueError):
+        side_by_side(a, a)
