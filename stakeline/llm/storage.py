@@ -1,0 +1,14 @@
+"""Cutting lineage: tables written once to the shared checkpoint folder and read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stakeline.session import scratch_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet below ``spark.checkpoint.dir`` and read again, so that it is computed once."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
