@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.llm.likelihood import judge_texts
 from stakeline.llm.quality import fit_quality, score_quality, statistics_of
+from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.storage import stored
 from stakeline.sources.tables import read_table
 
@@ -37,3 +38,8 @@ def quality_scores(spark: SparkSession, base: str, docs: DataFrame | None = None
     return score_quality(found, model).select(
         "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint of every document over four-word shingles, and its group of near copies (4 bits)."""
+    return near_duplicates(read_table(spark, base, "documents"), shingle=4, distance=4)
