@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.llm.likelihood import judge_texts
+from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import fit_quality, score_quality, statistics_of
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.storage import stored
@@ -43,3 +47,16 @@ def quality_scores(spark: SparkSession, base: str, docs: DataFrame | None = None
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document over four-word shingles, and its group of near copies (4 bits)."""
     return near_duplicates(read_table(spark, base, "documents"), shingle=4, distance=4)
+
+
+def tokenized_documents(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back.
+
+    ``model`` is the path of a SentencePiece model; it defaults to the one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return encode_pieces(read_table(spark, base, "documents"), model_bytes(model))
+
+
+def model_bytes(path: str | None = None) -> bytes:
+    """The serialized SentencePiece model at ``path``, read where the job starts and shipped with its tasks."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
