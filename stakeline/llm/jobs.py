@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.llm.extract import extract_pages
 from stakeline.llm.likelihood import judge_texts
 from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import fit_quality, score_quality, statistics_of
@@ -60,3 +61,8 @@ def tokenized_documents(spark: SparkSession, base: str, model: str | None = None
 def model_bytes(path: str | None = None) -> bytes:
     """The serialized SentencePiece model at ``path``, read where the job starts and shipped with its tasks."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts, forms, comments and other page furniture."""
+    return extract_pages(read_table(spark, base, "pages"))
