@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.llm.extract import extract_pages
+from stakeline.llm.lattice import near_vectors
 from stakeline.llm.likelihood import judge_texts
 from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import fit_quality, score_quality, statistics_of
@@ -66,3 +67,8 @@ def model_bytes(path: str | None = None) -> bytes:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page, without menus, adverts, forms, comments and other page furniture."""
     return extract_pages(read_table(spark, base, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.98."""
+    return near_vectors(read_table(spark, base, "embeddings"))
