@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from stakeline.llm.extract import extract_pages
 from stakeline.llm.lattice import near_vectors
 from stakeline.llm.likelihood import judge_texts
+from stakeline.llm.mixing import sample_to_targets
 from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import fit_quality, score_quality, statistics_of
+from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.storage import stored
+from stakeline.llm.urls import judge_urls, url_path
 from stakeline.sources.tables import read_table
 
 
@@ -72,3 +75,32 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.98."""
     return near_vectors(read_table(spark, base, "embeddings"))
+
+
+URL_RULES = [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict on every page's url by rules, else by the labels of pages under the same path template.
+
+    A page is known if the last number of its path is the id of a labelled document.
+    """
+    pages = read_table(spark, base, "pages")
+    number = F.regexp_extract(url_path(F.col("url")), r"(\d{1,18})[^/\d]*/?$", 1).try_cast("long")
+    labels = read_table(spark, base, "labels").where("quality is not null").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    known = pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").groupBy("page_id").agg(F.max("bad").alias("bad"))
+    return judge_urls(pages, URL_RULES, known)
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document to stay in a mixture of balanced sources, languages and topics."""
+    return sample_to_targets(read_table(spark, base, "documents"))
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in documents: masked token, its hash, the words before it and the forest's probability."""
+    found = find_secrets(read_table(spark, base, "documents"))
+    masked = F.concat(F.left("token", F.lit(4)), F.lit("..."))
+    return found.select("doc_id", masked.alias("masked"), F.sha2("token", 256).alias("sha256"), F.length("token").alias("length"), "before", "probability")
