@@ -17,6 +17,7 @@ from stakeline.llm.quality import fit_quality, score_quality, statistics_of
 from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.storage import stored
+from stakeline.llm.suffixes import repeated_passages
 from stakeline.llm.urls import judge_urls, url_path
 from stakeline.sources.tables import read_table
 
@@ -104,3 +105,8 @@ def secret_findings(spark: SparkSession, base: str) -> DataFrame:
     found = find_secrets(read_table(spark, base, "documents"))
     masked = F.concat(F.left("token", F.lit(4)), F.lit("..."))
     return found.select("doc_id", masked.alias("masked"), F.sha2("token", 256).alias("sha256"), F.length("token").alias("length"), "before", "probability")
+
+
+def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share, as word ranges per document."""
+    return repeated_passages(read_table(spark, base, "documents"))
