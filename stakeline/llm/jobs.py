@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.llm.extract import extract_pages
@@ -13,7 +13,7 @@ from stakeline.llm.lattice import near_vectors
 from stakeline.llm.likelihood import judge_texts
 from stakeline.llm.mixing import sample_to_targets
 from stakeline.llm.pieces import encode_pieces
-from stakeline.llm.quality import fit_quality, score_quality, statistics_of
+from stakeline.llm.quality import QualityModel, fit_quality, score_quality, statistics_of
 from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.storage import stored
@@ -35,18 +35,24 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return judge_texts(docs, F.col("trusted"))
 
 
-def quality_scores(spark: SparkSession, base: str, docs: DataFrame | None = None, least: float = 0.7) -> DataFrame:
-    """Quality score of every document: doc_id, held_out, score and predicted (1 from ``least`` on).
+def quality_fold() -> Column:
+    """One of four folds by the checksum of the document's id; labels of fold 2 are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4
 
-    Labels of held-out documents (a quarter, by the checksum of their id) are never used.  ``docs`` scores other
-    rows than the documents table.
-    """
-    fold = F.crc32(F.col("doc_id").cast("string")) % 4
-    found = stored(statistics_of(read_table(spark, base, "documents") if docs is None else docs), "text-statistics")
-    labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
-    model = fit_quality(found.join(labels.where(fold != 2), "doc_id"), fold == 3)
-    return score_quality(found, model).select(
-        "doc_id", (fold == 2).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
+
+def fitted_quality(spark: SparkSession, base: str, docs: DataFrame | None = None, statistics: DataFrame | None = None) -> QualityModel:
+    """The quality classifier, fitted on the labelled rows of ``docs`` or of their ``statistics``, but for the held-out fold."""
+    labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").cast("int").alias("label")).where(quality_fold() != 2)
+    if statistics is None:
+        statistics = statistics_of(docs.where(quality_fold() != 2))
+    return fit_quality(stored(statistics.join(labels, "doc_id"), "labelled-statistics"), quality_fold() == 3)
+
+
+def quality_scores(spark: SparkSession, base: str, least: float = 0.7) -> DataFrame:
+    """Quality score of every document: doc_id, held_out, score and predicted (1 from ``least`` on)."""
+    found = stored(statistics_of(read_table(spark, base, "documents")), "text-statistics")
+    return score_quality(found, fitted_quality(spark, base, statistics=found)).select(
+        "doc_id", F.coalesce(quality_fold() == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
     )
 
 

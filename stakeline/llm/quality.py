@@ -139,3 +139,18 @@ def score_quality(statistics: DataFrame, model: QualityModel, key: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(_matrix(batch, 1)))], [key, "score"])
 
     return statistics.select(key, *STATISTICS).mapInArrow(score, f"`{key}` {statistics.schema[key].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", least: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).cast(pa.string())
+            for rows, data, offsets in spans.slices(texts):
+                good = model.score(text_statistics(data, offsets)) >= least
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)

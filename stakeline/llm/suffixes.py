@@ -80,7 +80,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     are.  ``end_word`` is exclusive.  Each copy is reported, in every document.  Documents without such a passage, and
     null and empty texts, give no rows; rows with equal keys count as one document; other columns are not read.
     Sorted suffixes stream through their task, so a passage in very many documents needs no more memory than any other.
-    A boundary can include a further word by a chance of 1 in 255, because the words around a seed are held as bytes.
+    A boundary can include a further word by a chance of 1 in 255, because the words around a seed are held as bytes;
+    where one word is repeated dozens of times, up to half a seed at a boundary can be left out.
     """
     width = least_words - seed_words + 1
     kind = docs.schema[key].dataType.simpleString()
@@ -99,7 +100,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         ["seed", "around", "id", "at"],
                     )
 
-    def compare(seed: np.ndarray, around: np.ndarray, ids: np.ndarray, at: np.ndarray, order: np.ndarray) -> np.ndarray:
+    def compare(seed: np.ndarray, around: np.ndarray, ids: np.ndarray, order: np.ndarray) -> np.ndarray:
         """Extents to the left and right of each suffix against its neighbours from other documents, if long enough."""
         seed, around, ids = seed[order], around[order], ids[order]
         n = len(seed)
@@ -119,6 +120,40 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         out[order] = reach
         return out
 
+    def covered(seed: np.ndarray, around: np.ndarray, ids: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Widen extents by matches with documents that are no neighbours in either order.
+
+        That takes three suffixes or more under one seed, one of them not matched to its full width.  There every
+        stretch of ``least_words`` words around the seed is looked up among those of the other documents.
+        """
+        group = np.cumsum(np.concatenate(([0], seed[1:] != seed[:-1])))
+        partial = np.bincount(group, reach.sum(1) < 2 * width) > 0
+        rows = np.flatnonzero((partial & (np.bincount(group) > 2))[group])
+        if not len(rows):
+            return reach
+        powers = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, width, dtype=np.uint64)
+        right, left = (
+            np.concatenate((np.zeros((len(rows), 1), np.uint64), np.cumsum(part[:, : width - 1] * powers, axis=1, dtype=np.uint64)), axis=1)
+            for part in (around[rows, :width], around[rows, width:])
+        )
+        reach = reach.copy()
+        of = ids[rows]
+        for before in range(width):
+            after = width - 1 - before
+            inside = np.ones(len(rows), bool)
+            if before:
+                inside &= around[rows, width + before - 1] != 0
+            if after:
+                inside &= around[rows, after - 1] != 0
+            here = np.flatnonzero(inside)
+            keys = spans.mix(seed[rows[here]].view(np.uint64) + spans.mix(left[here, before] + np.uint64(1)) * np.uint64(3) + right[here, after])
+            order = np.lexsort((of[here], keys))
+            bounds = np.flatnonzero(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]], [True]))) if len(here) else np.zeros(1, int)
+            several = of[here[order[bounds[:-1]]]] != of[here[order[bounds[1:] - 1]]]
+            found = rows[here[order[np.repeat(several, np.diff(bounds))]]]
+            reach[found] = np.maximum(reach[found], (before, after))
+        return reach
+
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
         for batch in batches:
@@ -146,7 +181,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             around = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(len(part), 2 * width)
             ids = part.column(2).combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
             backwards = np.lexsort((ids, *(around[:, width + i] for i in range(7, -1, -1)), seed))
-            reach = np.maximum(*(compare(seed, around, ids, place, x) for x in (np.arange(len(part)), backwards)))
+            reach = np.maximum(*(compare(seed, around, ids, x) for x in (np.arange(len(part)), backwards)))
+            reach = covered(seed, around, ids, reach)
             found = np.flatnonzero(reach[:, 0] >= 0)
             if len(found):
                 start, end = place[found] - reach[found, 0], place[found] + seed_words + reach[found, 1]
