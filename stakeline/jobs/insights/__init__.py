@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.plans import insights as I
@@ -14,13 +16,14 @@ def geographic_distribution(spark: SparkSession, base: str) -> DataFrame:
     return I.geographic_distribution(t.players, t.betslips, t.casino_play)
 
 
-def ggr_by_profile_monthly(spark: SparkSession, base: str) -> DataFrame:
+def ggr_by_profile_monthly(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Monthly settled sportsbook and casino GGR per player profile."""
     t = Tables(spark, base)
-    return I.ggr_by_profile_monthly(t.players, t.betslips, t.casino_play)
+    return I.ggr_by_profile_monthly(t.players, t.betslips, t.casino_play, start=start, end=end)
 
 
-def detailed_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    """Daily placed stake by player country and bet type with change from the previous day."""
+def detailed_breakdown(spark: SparkSession, base: str, start: str | None = None, end: str | None = None,
+                       dimensions: Sequence[str] = ("country", "bet_type"), filters: Mapping[str, str | None] | None = None) -> DataFrame:
+    """Daily placed stake by chosen dimensions with change from the group's previous day."""
     t = Tables(spark, base)
-    return I.detailed_breakdown(t.players, t.betslips)
+    return I.detailed_breakdown(t.players, t.betslips, start, end, dimensions, filters)

@@ -45,7 +45,8 @@ def overview_kpis(spark: SparkSession, base: str, start: str = DEFAULT_START, en
 def headline_ratios(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
                     marts_dir: str | None = None) -> DataFrame:
     """Margin and conversion percentages of the range report."""
-    return Q.headline_ratios(_overview(_marts(spark, base, marts_dir), start, end))
+    m = _marts(spark, base, marts_dir)
+    return Q.headline_ratios(Q.overview_kpis(m.registrations, m.betslips, m.casino, None, None, m.ftd, start, end))
 
 
 def sportsbook_kpis(spark: SparkSession, base: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
@@ -120,7 +121,7 @@ def registrations_with_ftds(spark: SparkSession, base: str, start: str = DEFAULT
 def acquisition_monthly(spark: SparkSession, base: str, marts_dir: str | None = None) -> DataFrame:
     """Monthly registrations and FTDs over the last twelve KPI months."""
     m = _marts(spark, base, marts_dir)
-    return Q.acquisition_monthly(m.kpis, m.ftd)
+    return Q.acquisition_monthly(m.kpi_days, m.ftd)
 
 
 def month_over_month(spark: SparkSession, base: str, start: str = "2024-01-01", end: str = "2024-04-15",
@@ -158,9 +159,9 @@ def period_comparison(spark: SparkSession, base: str, start: str = DEFAULT_START
 
 def latest_kpis(spark: SparkSession, base: str, marts_dir: str | None = None) -> DataFrame:
     """The newest KPI-mart row."""
-    return Q.latest_kpis(_marts(spark, base, marts_dir).kpis)
+    return Q.latest_kpis(_marts(spark, base, marts_dir).kpi_days)
 
 
 def kpi_series_last_n(spark: SparkSession, base: str, n: int = 30, marts_dir: str | None = None) -> DataFrame:
     """The last n KPI-mart rows, oldest first."""
-    return Q.kpi_series_last_n(_marts(spark, base, marts_dir).kpis, n)
+    return Q.kpi_series_last_n(_marts(spark, base, marts_dir).kpi_days, n)

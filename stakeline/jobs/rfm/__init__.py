@@ -47,7 +47,7 @@ def rfm_segment_counts(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_O
 
 def top_rfm_users(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, limit: int = 200) -> DataFrame:
     """The highest-scoring players by combined RFM score."""
-    return R.top_rfm_users(_users(spark, base, as_of), limit=min(limit, 5000))
+    return R.top_rfm_users(_users(spark, base, as_of), limit=limit)
 
 
 def latest_segment_distribution(spark: SparkSession, base: str) -> DataFrame:

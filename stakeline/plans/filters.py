@@ -13,13 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Filter codes accepted for each dimension, mapped to the label stored in rows.
-BRAND_LABELS = {
-    "playabets_ng": "PlayaBets NG",
-    "playabets_gh": "PlayaBets GH",
-    "playabets_zm": "PlayaBets ZM",
-    "playabets_ug": "PlayaBets UG",
-    "playabets_ke": "PlayaBets KE",
-}
 TERRITORY_LABELS = {
     "west_africa": "West Africa",
     "east_africa": "East Africa",
@@ -41,7 +34,7 @@ TRAFFIC_LABELS = {
     "social": "Social",
 }
 DIMENSION_LABELS = {
-    "brand": BRAND_LABELS,
+    "brand": {},
     "territory": TERRITORY_LABELS,
     "country": COUNTRY_LABELS,
     "traffic_source": TRAFFIC_LABELS,
@@ -99,7 +92,7 @@ def filter_dimensions(df: DataFrame, filters: Mapping[str, str | None],
                       labels: Mapping[str, Mapping[str, str]] = DIMENSION_LABELS) -> DataFrame:
     """AND of dimension filters (brand, territory, country, traffic_source, segment, status).
 
-    A filter value ``all`` (or empty) passes everything.  A filter code maps to
+    ``labels`` maps filter codes to labels per dimension; pass your own brands there.  A filter value ``all`` (or empty) passes everything.  A filter code maps to
     its label first; values then compare as lower-case letters and digits only.
     A row with no value in a filtered column passes, and a filter on a column
     the table lacks is ignored.

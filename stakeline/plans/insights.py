@@ -7,7 +7,7 @@ reduced rows are joined to the current player table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.columns import SETTLED_STATUS, as_double, clean_label, day, money
 from stakeline.operators.shares import share_of_total
 from stakeline.plans.casino import current_casino
+from stakeline.plans.filters import DIMENSION_LABELS, filter_date_range, filter_dimensions, filter_month_range
 from stakeline.plans.players import TERRITORIES, current_players
 from stakeline.plans.sportsbook import current_betslips
 
@@ -59,9 +60,14 @@ def geographic_distribution(players: DataFrame, betslips: DataFrame, casino: Dat
 
 
 def ggr_by_profile_monthly(players: DataFrame, betslips: DataFrame, casino: DataFrame,
-                           profiles: Sequence[str] = PROFILES) -> DataFrame:
-    """Monthly settled sportsbook (by payment month) plus casino (by placement month) GGR, one column per profile."""
+                           profiles: Sequence[str] = PROFILES, start: str | None = None,
+                           end: str | None = None) -> DataFrame:
+    """Monthly settled sportsbook (by payment month) plus casino (by placement month) GGR, one column per profile.
+
+    With ``start`` and ``end`` only months that the range touches are kept, and those whole.
+    """
     facts = _settled_ggr(betslips).unionByName(_casino_ggr(casino)).where(F.col("ts").isNotNull())
+    facts = filter_month_range(facts, "ts", start, end)
     per_user_month = facts.groupBy("userid", F.trunc(day("ts"), "month").alias("month")).agg(
         F.sum("ggr").alias("ggr")
     )
@@ -79,33 +85,39 @@ def ggr_by_profile_monthly(players: DataFrame, betslips: DataFrame, casino: Data
     ).orderBy("month")
 
 
-def detailed_breakdown(players: DataFrame, betslips: DataFrame, start: str | None = None,
-                       end: str | None = None) -> DataFrame:
-    """Placed stake per placement day, player country and bet type, with change from the group's previous day.
+# Dimensions of the detailed breakdown: attributes of the player and of the betslip.
+PLAYER_DIMENSIONS = {"country": "country", "segment": "userprofile", "status": "userstatus"}
+SLIP_DIMENSIONS = {"bet_type": "betsliptype", "outcome": "outcometype"}
+
 
-    Groups are (country, bet type) pairs, each with at most one row per day,
-    so the partitioned ``lag`` works on small, calendar-bounded groups.
+def detailed_breakdown(players: DataFrame, betslips: DataFrame, start: str | None = None, end: str | None = None,
+                       dimensions: Sequence[str] = ("country", "bet_type"), filters: Mapping[str, str | None] | None = None,
+                       labels: Mapping[str, Mapping[str, str]] = DIMENSION_LABELS) -> DataFrame:
+    """Placed stake per placement day and chosen ``dimensions``, with change from the group's previous day.
+
+    Dimensions: country, territory, segment, status (of the player), bet_type, outcome (of the slip).  ``filters`` maps
+    any of them to a wanted value, see ``filter_dimensions``.  Each group has at most one row per day, so the
+    partitioned ``lag`` works on small, calendar-bounded groups.
     """
-    cur = current_betslips(betslips, ["userid", "placementdate", "stake", "betsliptype"])
-    d = day("placementdate")
-    cur = cur.where(F.col("placementdate").isNotNull())
-    if start is not None:
-        cur = cur.where(d >= F.to_date(F.lit(start)))
-    if end is not None:
-        cur = cur.where(d <= F.to_date(F.lit(end)))
-    per_user_day = cur.groupBy("userid", d.alias("date"), clean_label("betsliptype").alias("bet_type")).agg(
+    filters = dict(filters or {})
+    used = {*dimensions, *filters}
+    known = {*PLAYER_DIMENSIONS, *SLIP_DIMENSIONS, "territory"}
+    if not used <= known:
+        raise ValueError(f"unknown dimension(s) {sorted(used - known)}; choose from {sorted(known)}")
+    of_slip = [x for x in SLIP_DIMENSIONS if x in used]
+    cur = current_betslips(betslips, ["userid", "placementdate", "stake", *[SLIP_DIMENSIONS[x] for x in of_slip]])
+    cur = filter_date_range(cur.where(F.col("placementdate").isNotNull()), "placementdate", start, end)
+    per_user_day = cur.groupBy("userid", day("placementdate").alias("date"), *[clean_label(SLIP_DIMENSIONS[x]).alias(x) for x in of_slip]).agg(
         F.sum(money("stake")).alias("stake"), F.count(F.lit(1)).alias("slips")
     )
-    users = current_players(players, drop_test_users=False).select("userid", clean_label("country").alias("country"))
-    joined = per_user_day.join(users, "userid", "left").withColumn("country", F.coalesce("country", F.lit("Unknown")))
-    grouped = joined.groupBy("date", "country", "bet_type").agg(
-        F.sum("stake").alias("_value"), F.sum("slips").alias("slips")
-    )
-    w = Window.partitionBy("country", "bet_type").orderBy("date")
-    prev = F.lag("_value").over(w)
+    users = current_players(players, drop_test_users=False).select(
+        "userid", *[clean_label(column).alias(x) for x, column in PLAYER_DIMENSIONS.items()]
+    ).withColumn("territory", territory_of(F.col("country")))
+    joined = per_user_day.join(users.select("userid", *[x for x in users.columns if x in used]), "userid", "left")
+    joined = filter_dimensions(joined, filters, labels).fillna("Unknown", [x for x in dimensions])
+    grouped = joined.groupBy("date", *dimensions).agg(F.sum("stake").alias("_value"), F.sum("slips").alias("slips"))
+    prev = F.lag("_value").over(Window.partitionBy(*dimensions).orderBy("date"))
     change = F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double")).otherwise(
         F.lit(100.0) * as_double(F.col("_value") - prev) / as_double(prev)
     )
-    return grouped.select(
-        "date", "country", "bet_type", "slips", as_double("_value").alias("value"), change.alias("pct_change")
-    )
+    return grouped.select("date", *dimensions, "slips", as_double("_value").alias("value"), change.alias("pct_change"))

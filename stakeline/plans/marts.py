@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stakeline.operators.calendar import align_daily, fill_zero
 from stakeline.plans import bonus, casino, payments, players, rfm, sportsbook
 from stakeline.plans.activity import rolling_daily
+from stakeline.sources.staging import staged
 from stakeline.sources.tables import Tables
 
 RFM_COLUMNS = list(rfm.SNAPSHOT_COLUMNS.values()) + ["rfm_active_7d", "rfm_active_30d", "rfm_dormant_30d"]
@@ -25,14 +26,20 @@ def daily_kpis(players_log: DataFrame, betslips: DataFrame, logins: DataFrame |
 
     The RFM snapshot is computed as of midnight of the newest mart date and
     filled in on that date only (0 on every other date).  Test users' bets are
-    kept in the sportsbook columns.
+    kept in the sportsbook columns.  The betslip log is read once.
     """
-    daily = kpi_calendar(players.registrations_daily(players_log), sportsbook.betslips_daily(betslips))
+    bets = current_slips(betslips)
+    daily = kpi_calendar(players.registrations_daily(players_log), sportsbook.betslips_daily(bets, dedup=False))
     as_of = newest_day(daily)
-    scored = rfm.rfm_rescore(rfm.rfm_features(players_log, betslips, logins, as_of))
+    scored = rfm.rfm_rescore(rfm.rfm_features(players_log, bets, logins, as_of, dedup=False))
     return kpis_with_segments(daily, scored, as_of)
 
 
+def current_slips(betslips: DataFrame) -> DataFrame:
+    """The current betslips with the columns that the daily marts and the RFM features read, stored once."""
+    return staged(sportsbook.current_betslips(betslips, [c for c in sportsbook.MART_COLUMNS if c in betslips.columns]), "current-betslips")
+
+
 def kpi_calendar(registrations: DataFrame, betslips_daily: DataFrame) -> DataFrame:
     """Registrations and the sportsbook mart on the union of their calendars."""
     daily = align_daily(registrations, betslips_daily)
@@ -92,34 +99,43 @@ class DailyMarts:
     def kpis(self) -> DataFrame:
         return daily_kpis(self.t.players, self.t.betslips, self.t.logins if self._use_logins else None)
 
+    @cached_property
+    def kpi_days(self) -> DataFrame:
+        """The KPI mart without segment counts, for reports that do not show them: no logins, no scoring."""
+        return kpi_calendar(self.registrations, self.betslips)
+
     def all(self) -> dict[str, DataFrame]:
-        """The nine serving marts by name, for a scheduled rebuild.
+        """The nine serving marts by name, for a scheduled rebuild; marts whose tables are absent are left out.
 
-        Every change log whose marts read only current versions is reduced to
-        its current state once and checkpointed, so the rebuild scans and
-        shuffles each log once however many marts read it; the RFM scoring is
-        shared by the KPI mart and the player table.
+        The betslip log, which four marts read, is reduced to its current state once.  The RFM scoring is shared by
+        the KPI mart and the player table.
         """
-        t = self.t
-        bets = sportsbook.current_betslips(t.betslips).checkpoint(eager=True)
-        tx = payments.current_transfers(t.transfers).checkpoint(eager=True)
-        cas = casino.current_casino(t.casino_play).checkpoint(eager=True)
-        bon = bonus.current_bonuses(t.bonus_grants).checkpoint(eager=True)
-        logins = t.logins if self._use_logins else None
-        daily = kpi_calendar(players.registrations_daily(t.players), sportsbook.betslips_daily(bets, dedup=False))
-        as_of = newest_day(daily)
-        scored = rfm.rfm_rescore(rfm.rfm_features(t.players, bets, logins, as_of, dedup=False))
-        return {
-            "daily_kpis": kpis_with_segments(daily, scored, as_of),
-            "rfm_users": scored.orderBy("segment", F.desc("rfm_score"), "userid"),
-            "users_segments_daily": players.registrations_by_profile(t.players),
-            "users_segments_latest": players.users_by_profile(t.players),
-            "transactions_daily": payments.transactions_daily(tx, dedup=False),
-            "bonus_daily": bonus.bonus_daily(bon, t.campaigns, dedup=False),
-            "ftd_daily": self.ftd,
-            "casino_daily": casino.casino_daily(cas, dedup=False),
-            "rfm_rolling_daily": rolling_daily(bets, dedup=False),
-        }
+        names = ("players", "betslips", "transfers", "casino_play", "bonus_grants", "campaigns", "first_deposits", "logins")
+        have = {name: table for name in names if (table := self.t.get(name)) is not None}
+        marts = {}
+        if "betslips" in have:
+            bets = current_slips(have["betslips"])
+            marts["rfm_rolling_daily"] = rolling_daily(bets, dedup=False)
+        if "players" in have:
+            log = have["players"]
+            marts["users_segments_daily"] = players.registrations_by_profile(log)
+            marts["users_segments_latest"] = players.users_by_profile(log)
+            if "betslips" in have:
+                daily = kpi_calendar(players.registrations_daily(log), sportsbook.betslips_daily(bets, dedup=False))
+                as_of = newest_day(daily)
+                logins = have.get("logins") if self._use_logins else None
+                scored = rfm.rfm_rescore(rfm.rfm_features(log, bets, logins, as_of, dedup=False))
+                marts["daily_kpis"] = kpis_with_segments(daily, scored, as_of)
+                marts["rfm_users"] = scored.orderBy("segment", F.desc("rfm_score"), "userid")
+        if "transfers" in have:
+            marts["transactions_daily"] = self.transactions
+        if "bonus_grants" in have and "campaigns" in have:
+            marts["bonus_daily"] = self.bonus
+        if "first_deposits" in have:
+            marts["ftd_daily"] = self.ftd
+        if "casino_play" in have:
+            marts["casino_daily"] = self.casino
+        return marts
 
 
 class StoredMarts:
@@ -142,6 +158,10 @@ class StoredMarts:
     def kpis(self) -> DataFrame:
         return self._read("daily_kpis")
 
+    @property
+    def kpi_days(self) -> DataFrame:
+        return self.kpis
+
     @cached_property
     def registrations(self) -> DataFrame:
         return self.kpis.where(F.col("registrations") > 0).select("date", "registrations")

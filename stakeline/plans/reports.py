@@ -41,19 +41,24 @@ def overview_kpis(
     registrations: DataFrame,
     betslips_daily: DataFrame,
     casino_daily: DataFrame,
-    transactions_daily: DataFrame,
-    bonus_daily: DataFrame,
+    transactions_daily: DataFrame | None,
+    bonus_daily: DataFrame | None,
     ftd_daily: DataFrame,
     start: str | None,
     end: str | None,
 ) -> DataFrame:
-    """One row of range totals over the six daily marts.
+    """One row of range totals over the six daily marts; without a cash flow or bonus mart those totals are 0.
 
     Turnover, winnings and GGR are sportsbook (settled) plus casino; NGR is GGR
     less bonus credited.  Sportsbook turnover falls back to placed stake when
     nothing was settled in the range.  ``registrations`` may be the plain
     daily registrations or a filtered version of them.
     """
+    spark = registrations.sparkSession
+    if transactions_daily is None:
+        transactions_daily = spark.createDataFrame([], "date date, deposits double, withdrawals double, net_deposits double")
+    if bonus_daily is None:
+        bonus_daily = spark.createDataFrame([], "date date, bonus_credited double")
     reg = in_range(registrations, start, end).agg(isum("registrations").alias("registrations"))
     sb = in_range(betslips_daily, start, end).agg(
         isum("actives_sports").alias("sports_actives"),
@@ -364,8 +369,9 @@ def kpi_series_last_n(
     metrics: Sequence[str] = KPI_HEADLINE,
     max_n: int = 400,
 ) -> DataFrame:
-    """The last ``n`` mart rows (at most ``max_n``), oldest first."""
-    n = max(1, min(n, max_n))
+    """The last ``n`` mart rows, oldest first; an ``n`` outside 1 to ``max_n`` is refused."""
+    if not 1 <= n <= max_n:
+        raise ValueError(f"n must be from 1 to {max_n}, not {n}")
     return kpis.orderBy(F.desc("date")).limit(n).select("date", *metrics).orderBy("date")
 
 

@@ -4,10 +4,11 @@ A change feed is any DataFrame over the source view (a JDBC read, a file
 table, ...) with a change cursor column.  Each pull takes the rows whose
 cursor is strictly greater than the stored cursor, copies the cursor into
 ``__cursor__`` and lands them as one immutable ``batch_id`` partition of an
-append-only Parquet log.  Retrying a batch id overwrites that partition only
-(dynamic partition overwrite), so a retry never duplicates rows.  The stored
-cursor only moves forward: it is the greatest value ever recorded in a small
-cursor table beside the log.
+append-only Parquet log.  A small cursor table beside the log records the
+interval that each batch pulled; the stored cursor is the greatest end of any
+interval.  Repeating a recorded batch pulls exactly its interval again and
+overwrites that partition only (dynamic partition overwrite), so a repeated
+batch neither loses nor duplicates rows, whatever the source gained since.
 
 The cursor filter is a plain ``where`` on the source DataFrame, so a JDBC or
 Parquet source receives it as a pushed-down predicate.
@@ -18,11 +19,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from stakeline.sources.tables import CURSOR, require_columns
+from stakeline.sources.tables import CURSOR, read_if_present, require_columns
 
 CURSOR_TABLE = "_cursor"
 SENTINEL_YEARS = (1900, 1970)
@@ -36,20 +38,25 @@ def cursor_path(log_path: str) -> str:
     return f"{log_path.rstrip('/')}/{CURSOR_TABLE}"
 
 
+CURSOR_SCHEMA = (
+    "cursor timestamp_ntz, batch_id string, recorded_at timestamp_ntz, after timestamp_ntz, inclusive boolean"
+)
+
+
 def stored_cursor(spark: SparkSession, log_path: str) -> dt.datetime | None:
     """The newest cursor recorded for a log, or None before the first landing."""
-    try:
-        row = spark.read.parquet(cursor_path(log_path)).agg(F.max("cursor").alias("c")).first()
-    except AnalysisException:
-        return None
-    return row["c"] if row is not None else None
+    return read_if_present(spark, cursor_path(log_path), CURSOR_SCHEMA).agg(F.max("cursor").alias("c")).first()["c"]
 
 
-def _record_cursor(spark: SparkSession, log_path: str, value: dt.datetime, batch_id: str) -> None:
-    row = spark.createDataFrame(
-        [(value, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "cursor timestamp_ntz, batch_id string, recorded_at timestamp_ntz",
-    )
+def recorded_interval(spark: SparkSession, log_path: str, batch_id: str) -> Row | None:
+    """What a landed batch pulled: ``after``, ``inclusive`` and ``cursor`` (its end), or None for a new batch."""
+    known = read_if_present(spark, cursor_path(log_path), CURSOR_SCHEMA).where(F.col("batch_id") == batch_id)
+    return known.orderBy("recorded_at").select("after", "inclusive", "cursor").first()
+
+
+def _record_cursor(spark: SparkSession, log_path: str, value: dt.datetime, batch_id: str, after: dt.datetime | None,
+                   inclusive: bool) -> None:
+    row = spark.createDataFrame([(value, batch_id, _now(), after, inclusive)], CURSOR_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(cursor_path(log_path))
 
 
@@ -95,9 +102,18 @@ def read_batch(spark: SparkSession, log_path: str, batch_id: str, schema=None) -
     return reader.option("basePath", log_path).parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Every landed batch of a log, columns aligned by name across batches."""
-    return spark.read.option("mergeSchema", True).parquet(log_path).where(F.col("batch_id").isNotNull())
+def read_log(spark: SparkSession, log_path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Every landed batch of a log, columns aligned by name across batches.
+
+    A log that never landed gives an empty table of ``schema``, or None without one.
+    """
+    try:
+        landed = spark.read.option("mergeSchema", True).parquet(log_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None if schema is None else spark.createDataFrame([], schema)
+    return landed.where(F.col("batch_id").isNotNull())
 
 
 RUN_SCHEMA = (
@@ -123,16 +139,20 @@ def _land(source: DataFrame, log_path: str, cursor: str, batch_id: str, after: d
     started = _now()
     try:
         require_columns(source, [cursor, *required], feed)
+        known = recorded_interval(spark, log_path, batch_id)
+        if known is not None:
+            after, inclusive = known["after"], known["inclusive"]
         batch = scan_changes(source, cursor, after, inclusive)
+        if known is not None:
+            batch = batch.where(F.col(CURSOR) <= F.lit(known["cursor"]).cast("timestamp_ntz"))
         if batch.isEmpty():
             if run_log:
                 record_run(spark, run_log, feed, batch_id, started, "empty", 0)
             return spark.createDataFrame([], batch.withColumn("batch_id", F.lit(batch_id)).schema)
         landed = append_increment(batch, log_path, batch_id)
         stats = landed.agg(F.max(CURSOR).alias("c"), F.count(F.lit(1)).alias("n")).first()
-        old = stored_cursor(spark, log_path)
-        if stats["c"] is not None and (old is None or stats["c"] > old):
-            _record_cursor(spark, log_path, stats["c"], batch_id)
+        if known is None:
+            _record_cursor(spark, log_path, stats["c"], batch_id, after, inclusive)
     except Exception:
         if run_log:
             record_run(spark, run_log, feed, batch_id, started, "failed", 0)
@@ -149,7 +169,8 @@ def ingest_incremental(source: DataFrame, log_path: str, cursor: str, batch_id:
 
     A first run, or a stored sentinel cursor (years 1900 and 1970), starts
     ``initial_days`` before ``now``.  An empty pull writes nothing and keeps
-    the cursor.  Missing required columns fail before anything is read,
+    the cursor.  A batch id that landed before pulls its recorded interval
+    again.  Missing required columns fail before anything is read,
     listing the columns found.  With ``run_log``, the run's status, duration
     and row count are appended there.  Returns the landed rows read back.
     """

@@ -3,7 +3,7 @@
 Dated copies are partitions ``snapshot_id=<id>`` of a history table, written
 with dynamic partition overwrite so that earlier snapshots stay and a retry of
 the same id replaces only its own partition.  The latest copy is overwritten
-whole (or, with ``by``, per value of that column, e.g. per commission view).
+whole, so a part (a commission view, say) that is empty now is empty there too.
 """
 
 from __future__ import annotations
@@ -32,12 +32,8 @@ def write_snapshot(df: DataFrame, root: str, snapshot_id: str, by: Sequence[str]
         .partitionBy(*by, "snapshot_id")
         .parquet(f"{root}/history")
     )
-    latest = df.write.mode("overwrite")
-    if by:
-        latest = latest.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
-    else:
-        latest = latest.option("partitionOverwriteMode", "static")
-    latest.parquet(f"{root}/latest")
+    latest = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (latest.partitionBy(*by) if by else latest).parquet(f"{root}/latest")
     dated = spark.read.schema(tagged.schema).option("basePath", f"{root}/history").parquet(f"{root}/history")
     return dated.where(F.col("snapshot_id") == snapshot_id).select(*tagged.columns)
 

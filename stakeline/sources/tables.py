@@ -8,10 +8,12 @@ that were found, before any work is scheduled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 # Key and change cursor of each change log.  The cursor orders versions of a key.
 CHANGE_LOGS = {
@@ -30,6 +32,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of the same schema if the path does not exist.
+
+    Any other failure is raised, so that a table that cannot be read is never taken for a new one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def conform_columns(df: DataFrame) -> DataFrame:
     """Trim and lower-case column names; the first of duplicate names wins."""
     seen: set[str] = set()
@@ -69,7 +84,23 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        found = self.get(name)
+        if found is None:
+            raise FileNotFoundError(f"no table {name} below {self.base}")
+        return found
+
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or None if the folder has none of that name."""
+        return self.present(lambda: read_table(self.spark, self.base, name))
+
+    @staticmethod
+    def present(read: Callable[[], DataFrame]) -> DataFrame | None:
+        try:
+            return read()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
 
 def conform_table(df: DataFrame, schema: dict[str, str], required: Iterable[str] = (),
@@ -107,8 +138,6 @@ def read_preferred(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     ``<prefix>_latest*.parquet``; ``<prefix>_full*.parquet``; any Parquet file
     in the folder.  Columns are aligned by name across files.
     """
-    from pyspark.sql.utils import AnalysisException
-
     base = folder.rstrip("/")
     reader = spark.read.option("mergeSchema", True)
     try:

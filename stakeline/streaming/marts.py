@@ -1,22 +1,14 @@
 """Streaming upkeep of the daily sportsbook mart.
 
-Each micro-batch merges the new versions into the current betslip state (see
-``state``) and then refreshes only the days touched by the old *and* the new
-versions of the changed slips, so a slip that moves from open to paid leaves
-no trace of its old state.
-
-Two day-partitioned index tables make that refresh proportional to the batch
-instead of the whole state: ``placed`` holds every current slip under its
-placement day, ``settled`` every current settled slip under its payment day.
-For each touched day the micro-batch rewrites that day's partition as its old
-rows minus the changed slips plus their current version, then recomputes the
-day's mart row from those partitions alone.  Writes go in the order index
-tables, mart, state: every step writes the same rows when a micro-batch is
-replayed, so a failure anywhere leaves nothing half-applied after the replay.
+Each micro-batch adds its versions to the current betslip state (see
+``state``) and then recomputes only the days touched by the old *and* the new
+versions of its slips, so a slip that moves from open to paid leaves no trace
+of its old state.  Mart rows are always derived from the stored state, so a
+micro-batch that is replayed after a failure writes the same days again.
 
 Dynamic partition overwrite never deletes a partition it receives no rows
-for, so a day whose last slip moved away is written as a marker row (null
-key) in the index and an all-zero row in the mart; readers skip both.
+for, so a day whose last slip moved away is written as an all-zero row, which
+readers skip.
 """
 
 from __future__ import annotations
@@ -25,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from stakeline.functions.columns import SETTLED_STATUS, day
 from stakeline.operators.calendar import fill_zero
@@ -37,73 +28,26 @@ BETSLIP_STATE = StateSpec(
     order=sportsbook.VERSION_ORDER,
     columns=[sportsbook.KEY, *dict.fromkeys([*sportsbook.VERSION_ORDER, *sportsbook.MART_COLUMNS])],
 )
-KEY = sportsbook.KEY
-PLACED_COLUMNS = [KEY, "userid", "placementdate", "stake", "betslipstatus"]
-SETTLED_COLUMNS = [KEY, "paymentdate", "stake", "winnings", "betslipstatus", "outcometype"]
-
-
-def _placed_day() -> F.Column:
-    return day("placementdate")
 
 
 def _settled_day() -> F.Column:
     return F.when(F.col("betslipstatus") == SETTLED_STATUS, day("paymentdate"))
 
 
-def _read_days(spark: SparkSession, path: str, days: list) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("day").isin(days))
-    except AnalysisException:
-        return None
-
-
-def _rewrite_days(spark: SparkSession, path: str, changed: DataFrame, old_rows: DataFrame | None,
-                  columns: list[str], day_of: F.Column) -> tuple[list, DataFrame]:
-    """Rewrite the index partitions of the days the changed slips were or are dated on."""
-    days_new = changed.select(day_of.alias("day"))
-    days_all = days_new if old_rows is None else days_new.unionByName(old_rows.select(day_of.alias("day")))
+def refresh_days(spark: SparkSession, root: str, old_rows: DataFrame, new_rows: DataFrame, state: DataFrame) -> None:
+    """Recompute the mart rows of the days on which the changed slips were or are placed or settled."""
+    changed = old_rows.unionByName(new_rows)
+    dates = changed.select(F.explode(F.array(day("placementdate"), _settled_day())).alias("day"))
     # Touched days are bounded by the calendar, so the list is small.
-    days = sorted(r.day for r in days_all.where(F.col("day").isNotNull()).distinct().collect())
-    if not days:
-        return [], spark.createDataFrame([], changed.select(*columns).schema)
-    current = changed.select(*columns, day_of.alias("day")).where(F.col("day").isNotNull())
-    existing = _read_days(spark, path, days)
-    if existing is not None:
-        kept = existing.where(F.col(KEY).isNotNull()).join(changed.select(KEY), KEY, "left_anti")
-        current = kept.select(*columns, "day").unionByName(current)
-    markers = spark.createDataFrame([(d,) for d in days], "day date").join(
-        current.select("day").distinct(), "day", "left_anti"
-    )
-    for c, dtype in changed.select(*columns).dtypes:
-        markers = markers.withColumn(c, F.lit(None).cast(dtype))
-    rows = current.unionByName(markers.select(*columns, "day")).checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return days, rows.where(F.col(KEY).isNotNull())
-
-
-def refresh_days(spark: SparkSession, root: str, new_rows: DataFrame, old_rows: DataFrame | None,
-                 merged: DataFrame) -> None:
-    """Refresh the index tables and mart rows of the days touched by the changed slips."""
-    changed = merged.join(new_rows.select(KEY), KEY, "left_semi").checkpoint(eager=True)
-    placed_days, placed = _rewrite_days(spark, f"{root}/placed", changed, old_rows, PLACED_COLUMNS, _placed_day())
-    settled_days, settled = _rewrite_days(
-        spark, f"{root}/settled", changed, old_rows, SETTLED_COLUMNS, _settled_day()
-    )
-    days = sorted(set(placed_days) | set(settled_days))
+    days = sorted(r.day for r in dates.where(F.col("day").isNotNull()).distinct().collect())
     if not days:
         return
-    # Every day that had placed slips keeps its placed-half rows in its own partition, and likewise for
-    # settled ones, so the touched days' mart rows need only those partitions.
-    placed_all = _read_days(spark, f"{root}/placed", days)
-    settled_all = _read_days(spark, f"{root}/settled", days)
-    placed_half = sportsbook.placed_from_current(placed_all.where(F.col(KEY).isNotNull()))
-    settled_half = sportsbook.settled_from_current(settled_all.where(F.col(KEY).isNotNull()))
+    placed = sportsbook.placed_from_current(state.where(day("placementdate").isin(days)))
+    settled = sportsbook.settled_from_current(state.where(_settled_day().isin(days)))
     calendar = spark.createDataFrame([(d,) for d in days], "date date")
-    rows = calendar.join(placed_half, "date", "left").join(settled_half, "date", "left")
+    rows = calendar.join(placed, "date", "left").join(settled, "date", "left")
     rows = fill_zero(rows, sportsbook.DAILY_COLUMNS[1:]).select(*sportsbook.DAILY_COLUMNS)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-        f"{root}/mart"
-    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{root}/mart")
 
 
 def stream_betslips_daily(spark: SparkSession, log_path: str, log_schema: StructType, state_path: str,
@@ -111,8 +55,8 @@ def stream_betslips_daily(spark: SparkSession, log_path: str, log_schema: Struct
                           ) -> StreamingQuery:
     """Start (or resume) the stream that maintains the daily mart below ``mart_root``."""
 
-    def on_change(new_rows: DataFrame, old_rows: DataFrame | None, merged: DataFrame) -> None:
-        refresh_days(spark, mart_root, new_rows, old_rows, merged)
+    def on_change(old_rows: DataFrame, new_rows: DataFrame, state: DataFrame) -> None:
+        refresh_days(spark, mart_root, old_rows, new_rows, state)
 
     return stream_current_state(
         spark, log_path, log_schema, BETSLIP_STATE, state_path, checkpoint, max_files_per_trigger, on_change

@@ -1,14 +1,12 @@
 """Streaming upkeep of the current state of a change log.
 
-New batches of the landed log arrive as files; each micro-batch is merged
-into a state table that holds one row per key, the version with the greatest
-order value.  The state table is hash-bucketed on the key and partitioned by
-bucket, so a micro-batch reads and rewrites only the buckets its keys fall
-into (dynamic partition overwrite).  Merging is "newest version wins", which
-is idempotent: replaying a micro-batch after a failure, or receiving an older
-version late, leaves the state unchanged.  Plain Parquet has no MERGE, so the
-merged buckets are checkpointed (cutting their lineage to the files being
-replaced) before they are written back.
+New batches of the landed log arrive as files.  Each micro-batch writes the
+newest versions it brought as a part of its own, named by its epoch, beside
+all earlier parts; readers resolve versions over the parts.  So a micro-batch
+writes as much as it brought, no stored row is ever overwritten by later
+ones, and a micro-batch that is replayed after a failure rewrites its own
+part and nothing else.  Now and then the resolved state is written to a new
+base folder, and only a last small write switches readers over to it.
 """
 
 from __future__ import annotations
@@ -19,76 +17,75 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stakeline.operators.versions import current_state
-from stakeline.session import checkpoint_root
+from stakeline.sources.staging import staged
+from stakeline.sources.tables import read_if_present
 
-BUCKET = "_bucket"
+EPOCH = "_epoch"
 
 
 @dataclass(frozen=True)
 class StateSpec:
-    """Key, canonical version order and kept columns of a current-state table."""
+    """Key, canonical version order and kept columns of a current-state table.
+
+    Every ``compact_every`` micro-batches the state is written anew as a base.
+    A state folder belongs to one stream checkpoint, whose epochs name its parts.
+    """
 
     key: str
     order: Sequence[str]
     columns: Sequence[str]
-    buckets: int = 64
-
-
-def bucket_of(spec: StateSpec) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(spec.key)), F.lit(spec.buckets)).cast("int")
-
-
-def read_state(spark: SparkSession, state_path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The state table, or None before its first write."""
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(state_path)
-    except AnalysisException:
-        return None
+    compact_every: int = 50
+
+
+def read_state(spark: SparkSession, state_path: str, schema: StructType, spec: StateSpec,
+               before: int | None = None) -> DataFrame:
+    """The current rows after all micro-batches, or after those before the epoch ``before``."""
+    bases = read_if_present(spark, f"{state_path}/bases", f"{EPOCH} long")
+    parts = read_if_present(spark, f"{state_path}/changes", StructType([*schema, StructField(EPOCH, LongType())]))
+    if before is not None:
+        bases, parts = bases.where(F.col(EPOCH) < before), parts.where(F.col(EPOCH) < before)
+    base = bases.agg(F.max(EPOCH)).first()[0]
+    if base is None:
+        rows = parts.drop(EPOCH)
+    else:
+        rows = parts.where(F.col(EPOCH) > base).drop(EPOCH)
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{state_path}/base-{base}"))
+    return current_state(rows, spec.key, spec.order)
 
 
-def merge_batch(batch: DataFrame, state_path: str, spec: StateSpec,
-                on_change: Callable[[DataFrame, DataFrame | None, DataFrame], None] | None = None) -> None:
-    """Merge one batch of landed versions into the bucketed state table.
+def merge_batch(batch: DataFrame, epoch: int, state_path: str, spec: StateSpec,
+                on_change: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None) -> None:
+    """Add one batch of landed versions to the state as the part ``epoch``.
 
-    ``on_change(new_rows, old_rows, merged)`` is called before the write with
-    the batch's current rows, the stored rows of the same keys (None on the
-    first batch) and the merged rows of the touched buckets.
+    ``on_change(old_rows, new_rows, state)`` is called after the write with
+    the rows of the batch's keys before and after it, and the whole state.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = current_state(batch.select(*spec.columns), spec.key, spec.order).withColumn(BUCKET, bucket_of(spec))
-    incoming = incoming.checkpoint(eager=True)
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
+    incoming = staged(current_state(batch.select(*spec.columns), spec.key, spec.order), "micro-batch")
+    if incoming.isEmpty():
         return
-    stored = read_state(spark, state_path)
-    old = None
-    if stored is not None:
-        in_touched = stored.where(F.col(BUCKET).isin(touched)).select(*spec.columns, BUCKET)
-        old = in_touched.join(incoming.select(spec.key), spec.key, "left_semi")
-        union = in_touched.unionByName(incoming)
-    else:
-        union = incoming
-    merged = current_state(union, spec.key, spec.order).checkpoint(eager=True)
-    if on_change is not None:
-        on_change(incoming.drop(BUCKET), None if old is None else old.drop(BUCKET).checkpoint(eager=True),
-                  merged.drop(BUCKET))
+    schema = incoming.schema
     (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(state_path)
+        incoming.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(f"{state_path}/changes")
     )
+    if on_change is not None:
+        keys = incoming.select(spec.key)
+        old = staged(read_state(spark, state_path, schema, spec, before=epoch).join(keys, spec.key, "left_semi"), "old-rows")
+        new = current_state(old.unionByName(incoming), spec.key, spec.order)
+        on_change(old, new, read_state(spark, state_path, schema, spec, before=epoch + 1))
+    switched = read_if_present(spark, f"{state_path}/bases", f"{EPOCH} long").where(F.col(EPOCH) == epoch)
+    if (epoch + 1) % spec.compact_every == 0 and switched.isEmpty():
+        read_state(spark, state_path, schema, spec, before=epoch + 1).write.mode("overwrite").parquet(f"{state_path}/base-{epoch}")
+        spark.createDataFrame([(epoch,)], f"{EPOCH} long").coalesce(1).write.mode("append").parquet(f"{state_path}/bases")
 
 
 def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructType, spec: StateSpec,
                          state_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         on_change: Callable[[DataFrame, DataFrame | None, DataFrame], None] | None = None
+                         on_change: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None
                          ) -> StreamingQuery:
     """Start a stream that keeps ``state_path`` equal to the current state of the landed log.
 
@@ -102,7 +99,7 @@ def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructT
     stream = reader.parquet(log_path)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, state_path, spec, on_change)
+        merge_batch(batch, epoch_id, state_path, spec, on_change)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -112,12 +109,12 @@ def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructT
     )
 
 
-def current_table(spark: SparkSession, state_path: str, spec: StateSpec) -> DataFrame:
-    """The maintained state without its bucket column."""
-    return spark.read.parquet(state_path).select(*spec.columns)
+def current_table(spark: SparkSession, state_path: str, log_schema: StructType, spec: StateSpec) -> DataFrame:
+    """The maintained state; empty before the first micro-batch."""
+    return read_state(spark, state_path, StructType([log_schema[c] for c in spec.columns]), spec)
 
 
-def feed_spec(feed: str, columns: Sequence[str], buckets: int = 64) -> StateSpec:
+def feed_spec(feed: str, columns: Sequence[str]) -> StateSpec:
     """The current-state spec of a change feed: its key and canonical version order from its mart module."""
     from stakeline.plans import bonus, casino, payments, players, sportsbook
 
@@ -129,4 +126,4 @@ def feed_spec(feed: str, columns: Sequence[str], buckets: int = 64) -> StateSpec
         "players": ("userid", players.VERSION_ORDER),
     }
     key, order = keys_and_orders[feed]
-    return StateSpec(key=key, order=order, columns=list(columns), buckets=buckets)
+    return StateSpec(key=key, order=order, columns=list(columns))

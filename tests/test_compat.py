@@ -102,9 +102,17 @@ def test_registration_calendar_can_start_before_the_deposit_window(spark):
     assert longer.count() == 13 and sum(r.registrations for r in longer.collect()) == 3
 
 
-def test_top_users_limit_is_capped_per_ranking(spark):
-    scored = spark.createDataFrame([(u, "Mid", 333, float(u)) for u in range(1, 30)],
-                                   "userid long, segment string, rfm_score int, monetary_30d double")
-    assert rfm.top_rfm_users(scored, limit=10_000, by="monetary_30d").count() == 29
-    top = rfm.top_rfm_users(scored, limit=3, by="monetary_30d").collect()
-    assert [r.userid for r in top] == [29, 28, 27]
+def test_long_lists_are_served_whole_or_refused(spark):
+    import pytest
+
+    from stakeline.plans.reports import kpi_series_last_n
+
+    users = spark.range(6000).selectExpr("id as userid", "'Mid' as segment", "cast(id % 500 as int) as rfm_score", "double(id) as monetary_30d")
+    assert rfm.top_rfm_users(users, limit=5500).count() == 5500
+    assert rfm.top_rfm_users(users, limit=3000, by="monetary_30d").count() == 3000
+    days = spark.range(450).selectExpr(
+        "date_add(date'2024-01-01', int(id)) as date", "id as registrations", "id as actives_sports", "0d as settled_stake", "0d as ggr"
+    )
+    assert kpi_series_last_n(days, 400).count() == 400
+    with pytest.raises(ValueError, match="400"):
+        kpi_series_last_n(days, 450)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from stakeline.plans.filters import filter_date_range, filter_dimensions, filter_month_range
+from stakeline.plans.filters import DIMENSION_LABELS, filter_date_range, filter_dimensions, filter_month_range
 from stakeline.plans.sportsbook import dimension_breakdown
 from stakeline.sources.tables import conform_table, read_preferred
 
@@ -37,11 +37,11 @@ def test_month_range_keeps_whole_touched_months(spark):
 
 def test_dimension_filters_map_codes_and_pass_rows_without_a_value(spark):
     rows = spark.createDataFrame(
-        [(1, "PlayaBets NG", "Nigeria", "Organic"), (2, "playabets-gh", "Ghana", "Paid"), (3, None, "nigeria ", None),
-         (4, "PlayaBets NG", "Kenya", "Organic")],
+        [(1, "North Star", "Nigeria", "Organic"), (2, "south-star", "Ghana", "Paid"), (3, None, "nigeria ", None),
+         (4, "North Star", "Kenya", "Organic")],
         "id long, brand string, country string, traffic_source string",
     )
-    assert _ids(filter_dimensions(rows, {"brand": "playabets_ng", "country": "NG"})) == [1, 3]
+    assert _ids(filter_dimensions(rows, {"brand": "ns", "country": "NG"}, {**DIMENSION_LABELS, "brand": {"ns": "North Star"}})) == [1, 3]
     assert _ids(filter_dimensions(rows, {"brand": "all", "traffic_source": "organic", "segment": "vip"})) == [1, 3, 4]
 
 

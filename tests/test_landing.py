@@ -131,3 +131,44 @@ def test_compact_amounts_and_signed_percents(spark):
     df = spark.createDataFrame([(1234.0, 12.34), (-3456789.0, -1.0), (12.5, 0.0), (None, None)], "a double, p double")
     out = [tuple(r) for r in exports.format_report(df, ["a"], ["p"]).collect()]
     assert out == [("1.2K", "+12.3%"), ("-3.5M", "-1.0%"), ("12.5", "+0.0%"), ("", "")]
+
+
+def test_repeated_batch_pulls_its_own_interval_again(spark):
+    log = tempfile.mkdtemp(prefix="stakeline-retry-") + "/log"
+    rows = [(i, dt.datetime(2024, 6, i)) for i in range(1, 6)]
+    source = lambda n: spark.createDataFrame(rows[:n], "id long, changed timestamp_ntz")
+    pull = lambda n, batch: landing.ingest_incremental(source(n), log, "changed", batch, "2024-06-30")
+    pull(2, "b1")
+    assert sorted(r.id for r in pull(3, "b1").collect()) == [1, 2]
+    assert [r.id for r in pull(4, "b2").collect()] == [3, 4]
+    pull(5, "b1")
+    pull(5, "b3")
+    pull(5, "b2")
+    assert sorted((r.id, r.batch_id) for r in landing.read_log(spark, log).collect()) == [
+        (1, "b1"), (2, "b1"), (3, "b2"), (4, "b2"), (5, "b3")
+    ]
+
+
+def test_latest_copy_drops_a_part_that_became_empty(spark):
+    from stakeline.sources import snapshots
+
+    root = tempfile.mkdtemp(prefix="stakeline-snap-")
+    both = spark.createDataFrame([("a", 1), ("b", 2)], "source_view string, id long")
+    snapshots.write_snapshot(both, root, "1", by=["source_view"])
+    snapshots.write_snapshot(both.where("id = 1"), root, "2", by=["source_view"])
+    assert [r.id for r in snapshots.read_latest(root, spark).collect()] == [1]
+
+
+def test_marts_are_built_from_landed_logs_and_absent_domains_are_skipped(spark, sf001):
+    from stakeline.plans.refresh import daily_from_logs, land_sources
+    from stakeline.plans.sportsbook import betslips_daily
+    from stakeline.sources.tables import CURSOR, read_table
+
+    root = tempfile.mkdtemp(prefix="stakeline-refresh-")
+    sources = {x: read_table(spark, sf001, x).drop(CURSOR) for x in ("players", "betslips")}
+    land_sources(spark, sources, root, "b1", "2024-07-01", initial_days=10_000)
+    daily = daily_from_logs(spark, root)
+    got = {r.date: (r.settled_stake, r.ggr) for r in daily.where("settled_stake > 0").collect()}
+    direct = betslips_daily(read_table(spark, sf001, "betslips")).where("settled_stake > 0").collect()
+    assert got == {r.date: (r.settled_stake, r.ggr) for r in direct}
+    assert daily.agg({"deposits": "sum"}).first()[0] == 0

@@ -50,7 +50,7 @@ def test_stream_current_state_and_daily_mart_equal_batch_after_restart(spark):
     stream_marts.stream_betslips_daily(spark, log, schema, state, mart, ckpt).awaitTermination()
 
     everything = spark.createDataFrame([r for w in WAVES for r in w], SCHEMA)
-    got_state = stream_state.current_table(spark, state, stream_marts.BETSLIP_STATE)
+    got_state = stream_state.current_table(spark, state, schema, stream_marts.BETSLIP_STATE)
     expected_state = current_betslips(everything).select(*got_state.columns)
     assert sorted(tuple(r) for r in got_state.collect()) == sorted(tuple(r) for r in expected_state.collect())
     assert got_state.count() == 3
@@ -73,6 +73,58 @@ def test_any_feed_state_streams_to_its_batch_current_state(spark, sf001):
     schema = transfers.withColumn("batch_id", F.lit("")).schema
     stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/state", f"{root}/ckpt", 1
                                       ).awaitTermination()
-    got = stream_state.current_table(spark, f"{root}/state", spec)
+    got = stream_state.current_table(spark, f"{root}/state", schema, spec)
     expected = current_transfers(transfers)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def _stream_daily(spark, root, spec_waves):
+    schema = spark.createDataFrame([], SCHEMA).withColumn("batch_id", F.lit("")).schema
+    for i, wave in enumerate(spec_waves):
+        _land(spark, f"{root}/log", [wave], first=i)
+        stream_marts.stream_betslips_daily(
+            spark, f"{root}/log", schema, f"{root}/state", f"{root}/mart", f"{root}/ckpt"
+        ).awaitTermination()
+    return sorted(tuple(r) for r in stream_marts.read_daily_mart(spark, f"{root}/mart").collect())
+
+
+def test_first_batch_may_hold_only_open_slips(spark):
+    root = tempfile.mkdtemp(prefix="stakeline-stream-open-")
+    waves = [[WAVES[0][1]], [WAVES[1][1]]]
+    expected = sorted(tuple(r) for r in betslips_daily(spark.createDataFrame([r for w in waves for r in w], SCHEMA)).collect())
+    assert _stream_daily(spark, root, waves) == expected
+
+
+def test_a_failed_and_replayed_batch_loses_nothing_and_compaction_keeps_the_state(spark):
+    root = tempfile.mkdtemp(prefix="stakeline-stream-fail-")
+    spec = stream_state.StateSpec("betslipid", stream_marts.BETSLIP_STATE.order, stream_marts.BETSLIP_STATE.columns, compact_every=2)
+    waves = [spark.createDataFrame(w, SCHEMA) for w in WAVES]
+
+    def fail(*_):
+        raise RuntimeError("lost in the middle of a micro-batch")
+
+    stream_state.merge_batch(waves[0], 0, root, spec)
+    for _ in range(2):
+        try:
+            stream_state.merge_batch(waves[1], 1, root, spec, fail)
+        except RuntimeError:
+            pass
+    for _ in range(2):
+        stream_state.merge_batch(waves[1], 1, root, spec)
+    stream_state.merge_batch(waves[0], 2, root, spec)
+    got = stream_state.current_table(spark, root, waves[0].schema, spec)
+    expected = current_betslips(waves[0].union(waves[1])).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_an_unreadable_table_is_not_taken_for_a_new_one(spark):
+    import pytest
+
+    from stakeline.sources.tables import read_if_present
+
+    root = tempfile.mkdtemp(prefix="stakeline-broken-")
+    assert read_if_present(spark, f"{root}/none", "v long").count() == 0
+    with open(f"{root}/part.parquet", "w") as f:
+        f.write("no parquet at all")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_present(spark, root, "v long").count()
