@@ -39,8 +39,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Sample documents so that sources and languages come closer to equal shares of the tokens."""
     rates = mixing_rates(described(docs))
-    found = with_probability(docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))), rates)
-    return found.where(draw(F.col("doc_id")) < F.col("probability")).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "source", "lang", topic_of(F.coalesce("text", F.lit(""))).alias("topic"))
+    return with_probability(whole, rates).where(draw(F.col("row.doc_id")) < F.col("probability")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
