@@ -31,6 +31,8 @@ DOMAINS = [
     "activity",
     "insights",
     "landing",
+    "lifetime",
+    "compliance",
 ]
 
 

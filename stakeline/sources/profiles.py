@@ -53,11 +53,11 @@ def import_status(runs: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
     hi = F.lit(as_of).cast("timestamp_ntz")
     lo = hi - F.expr(f"INTERVAL {hours} HOURS")
     recent = F.col("started_at").between(lo, hi)
-    last = F.max_by(F.struct("status", "started_at", "duration_s", "rows"), "started_at")
+    last = F.max_by(F.struct(F.lower(F.trim("status")).alias("status"), "started_at", "duration_s", "rows"), F.struct("started_at", "batch_id"))
     agg = runs.groupBy("feed").agg(
         last.alias("_last"),
         F.count_if(recent).alias("runs_24h"),
-        F.count_if(recent & F.col("status").isin("success", "empty")).alias("successes_24h"),
+        F.count_if(recent & F.lower(F.trim("status")).isin("success", "empty")).alias("successes_24h"),
     )
     return agg.select(
         "feed",
