@@ -140,7 +140,7 @@ def test_repeated_batch_pulls_its_own_interval_again(spark):
     pull = lambda n, batch: landing.ingest_incremental(source(n), log, "changed", batch, "2024-06-30")
     pull(2, "b1")
     assert sorted(r.id for r in pull(3, "b1").collect()) == [1, 2]
-    assert [r.id for r in pull(4, "b2").collect()] == [3, 4]
+    assert sorted(r.id for r in pull(4, "b2").collect()) == [3, 4]
     pull(5, "b1")
     pull(5, "b3")
     pull(5, "b2")
