@@ -15,7 +15,7 @@ from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import keep_good
 from stakeline.llm.secret_scan import redact_secrets
 from stakeline.llm.simhash import near_duplicates
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 from stakeline.sources.tables import read_table
 
 
@@ -61,5 +61,5 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     """Run all stages over the documents table; each result is written to the checkpoint folder and read again."""
     docs = read_table(spark, base, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base), name.replace(" ", "-"))
+        docs = staged(stage(spark, docs, base), name.replace(" ", "-"))
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     table never grows, no task holds a node's whole neighbourhood, and the number of rounds grows with the logarithm
     of the number of nodes.  Loops are ignored; nodes without an edge do not appear.
     """
-    edges = stored(_ordered(edges), "edges")
+    edges = staged(_ordered(edges), "edges")
     before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(smallest, "a").select(F.explode(F.array(
             F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))
         )).alias("edge")).select("edge.*")
-        edges = stored(_ordered(small), "edges")
+        edges = staged(_ordered(small), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

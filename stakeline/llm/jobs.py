@@ -16,9 +16,9 @@ from stakeline.llm.pieces import encode_pieces
 from stakeline.llm.quality import QualityModel, fit_quality, score_quality, statistics_of
 from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
-from stakeline.llm.storage import stored
 from stakeline.llm.suffixes import repeated_passages
 from stakeline.llm.urls import judge_urls, url_path
+from stakeline.sources.staging import staged
 from stakeline.sources.tables import read_table
 
 
@@ -45,12 +45,12 @@ def fitted_quality(spark: SparkSession, base: str, docs: DataFrame | None = None
     labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").cast("int").alias("label")).where(quality_fold() != 2)
     if statistics is None:
         statistics = statistics_of(docs.where(quality_fold() != 2))
-    return fit_quality(stored(statistics.join(labels, "doc_id"), "labelled-statistics"), quality_fold() == 3)
+    return fit_quality(staged(statistics.join(labels, "doc_id"), "labelled-statistics"), quality_fold() == 3)
 
 
 def quality_scores(spark: SparkSession, base: str, least: float = 0.7) -> DataFrame:
     """Quality score of every document: doc_id, held_out, score and predicted (1 from ``least`` on)."""
-    found = stored(statistics_of(read_table(spark, base, "documents")), "text-statistics")
+    found = staged(statistics_of(read_table(spark, base, "documents")), "text-statistics")
     return score_quality(found, fitted_quality(spark, base, statistics=found)).select(
         "doc_id", F.coalesce(quality_fold() == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.components import connected_components
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 
 _STEPS = np.array(
     [[s * (k == i) + t * (k == j) for k in range(8)] for i, j in combinations(range(8), 2) for s, t in product((1, -1), repeat=2)]
@@ -72,7 +72,7 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
         rows.select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("v"))
         .where(F.col("label").isNotNull() & ~broken & F.exists("v", lambda x: x != 0))
     )
-    copies = stored(
+    copies = staged(
         usable.groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("n"))
         .select("id", "label", "n", "v", F.size("v").alias("size")), "vectors"
     )
@@ -127,7 +127,7 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
                     yield part.select([0, 1]).filter(pa.array(cosines >= cosine))
 
     one, two = (copies.select(F.col("id").alias(x), F.col("v").alias(f"v{x}"), F.col("size").alias(f"size{x}")) for x in "ab")
-    links = stored(
+    links = staged(
         pairs.join(one, "a").join(two, "b").where("sizea = sizeb").select("a", "b", "va", "vb", "sizea")
         .mapInArrow(verified, f"a {kind['id']}, b {kind['id']}"), "vector-links"
     )

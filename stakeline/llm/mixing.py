@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 
 DIMENSIONS = ("source", "lang", "topic")
 # Exponents of the natural shares: below 1 a dimension is evened out, at 1 it keeps its shares.
@@ -50,7 +50,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             for name in targets:
                 now = F.sum("weight").over(Window.partitionBy(name))
                 cells = cells.withColumn("weight", F.when(now > 0, F.col("weight") * F.coalesce(f"{name}_share", F.lit(0.0)) / now).otherwise(0.0))
-        cells = stored(cells, "raked")
+        cells = staged(cells, "raked")
         off = [
             cells.groupBy(name).agg(F.abs(F.sum("weight") - F.first(f"{name}_share")).alias("off")) for name in targets
         ]
@@ -67,10 +67,10 @@ def mixing_rates(documents: DataFrame, powers: dict[str, float] = POWERS) -> Dat
 
     The target shares are tempered by ``powers``.  The combination that gains most keeps all of its documents.
     """
-    cells = stored(documents.groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
+    cells = staged(documents.groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
     raked = rake(cells, {x: tempered_targets(cells, x, power) for x, power in powers.items()})
     most = raked.agg(F.max("rate").alias("most"))
-    return stored(raked.select(*DIMENSIONS, F.coalesce(F.col("rate") / most.scalar(), F.lit(1.0)).alias("probability")), "rates")
+    return staged(raked.select(*DIMENSIONS, F.coalesce(F.col("rate") / most.scalar(), F.lit(1.0)).alias("probability")), "rates")
 
 
 def draw(key: Column, seed: int = 17) -> Column:
@@ -93,6 +93,6 @@ def with_probability(documents: DataFrame, rates: DataFrame) -> DataFrame:
 
 def sample_to_targets(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
     """Every document's topic, tokens and ``probability`` to stay in the mixture, and whether it does (``kept``)."""
-    documents = stored(described(docs), "documents-described")
+    documents = staged(described(docs), "documents-described")
     found = with_probability(documents, mixing_rates(documents, powers))
     return found.withColumn("kept", draw(F.col("doc_id")) < F.col("probability"))

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 
 TOKEN = r"(?<![\w+/.@-])(?=[A-Za-z_+/.@-]{0,80}\d|[A-Z]{16})[\w+/.@-]{12,}+={0,2}"
 AROUND = 40
@@ -93,7 +93,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", label
     only one label occurs, certain cases decide alone.  Each row is scanned, repeated keys too; null and empty texts
     have no findings; other columns are not read.
     """
-    found = stored(described(candidates(docs, key, text)), "secret-candidates")
+    found = staged(described(candidates(docs, key, text)), "secret-candidates")
     known = (found.withColumn("label", certain_label()) if labelled is None else described(labelled)).where("label is not null")
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(counts) < 2:
@@ -112,7 +112,7 @@ def redact_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mar
 
     Only rows with candidates meet the findings in a join; all others pass straight through.
     """
-    secrets = stored(find_secrets(docs, key, text).groupBy(F.col(key).alias("_key")).agg(F.collect_set("token").alias("_tokens")), "secrets")
+    secrets = staged(find_secrets(docs, key, text).groupBy(F.col(key).alias("_key")).agg(F.collect_set("token").alias("_tokens")), "secrets")
     has = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
     longest = F.array_sort("_tokens", lambda a, b: F.length(b) - F.length(a))
     redacted = F.aggregate(longest, F.col(text), lambda whole, token: F.replace(whole, token, F.lit(mark)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm.components import connected_components
-from stakeline.llm.storage import stored
+from stakeline.sources.staging import staged
 
 BITS = 64
 _BLOCK = 4096
@@ -142,8 +142,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     over links.  Null and empty texts have fingerprint zero and link like any other.  Rows with equal keys each keep
     their own fingerprint.  Columns other than key and text are not read.
     """
-    prints = stored(fingerprints(docs, key, text, shingle), "fingerprints")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("least")), "fingerprint-classes")
+    prints = staged(fingerprints(docs, key, text, shingle), "fingerprints")
+    classes = staged(prints.groupBy("fingerprint").agg(F.min(key).alias("least")), "fingerprint-classes")
     found = connected_components(links(classes, distance)).withColumnRenamed("node", "fingerprint")
     classes = classes.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
