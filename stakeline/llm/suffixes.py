@@ -80,6 +80,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     are.  ``end_word`` is exclusive.  Each copy is reported, in every document.  Documents without such a passage, and
     null and empty texts, give no rows; rows with equal keys count as one document; other columns are not read.
     Sorted suffixes stream through their task, so a passage in very many documents needs no more memory than any other.
+    Over 50,000 suffixes with one seed are compared in runs of neighbours: there a match with a document of another run
+    can come out shorter than it is.
     A boundary can include a further word by a chance of 1 in 255, because the words around a seed are held as bytes;
     where one word is repeated dozens of times, up to half a seed at a boundary can be left out.
     """
