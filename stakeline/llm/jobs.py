@@ -22,17 +22,14 @@ from stakeline.sources.staging import staged
 from stakeline.sources.tables import read_table
 
 
-def trusted_documents(spark: SparkSession, base: str, limit: int = 20_000) -> DataFrame:
-    """Ids of at most ``limit`` documents labelled as good and not toxic, chosen by the hash of their id."""
-    good = read_table(spark, base, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of all documents labelled as good and not toxic."""
+    return read_table(spark, base, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     """Word and repetition counts of every document and whether it reads like the trusted documents."""
-    trusted = trusted_documents(spark, base).withColumn("trusted", F.lit(True))
-    docs = read_table(spark, base, "documents").select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-    return judge_texts(docs, F.col("trusted"))
+    return judge_texts(read_table(spark, base, "documents"), trusted_documents(spark, base))
 
 
 def quality_fold() -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm import spans
@@ -47,47 +47,44 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[
     return (np.concatenate((hashes, both)) % np.uint64(buckets)).astype(np.int64), np.concatenate((text, text[pairs]))
 
 
-def ngram_ratio(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> np.ndarray:
-    """``log(trusted / raw)`` of every bucket, counted over all texts.
+def ngram_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS) -> np.ndarray:
+    """``log(trusted / raw)`` of every bucket, counted over all texts and over all trusted ones.
 
-    ``trusted`` marks the rows of the trusted corpus.  Each task adds up its own counts and sends one row per
-    bucket; the result holds ``buckets`` numbers whatever the input's size.  Counts are smoothed towards the raw
-    distribution, so that without trusted texts every ratio is zero.
+    ``trusted`` holds the keys of the trusted corpus, of any number.  Each task adds up its own counts and sends one
+    row per bucket; the result holds ``buckets`` numbers whatever the input's size.  Counts are smoothed towards the
+    raw distribution, so that without trusted texts every ratio is zero.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, good = np.zeros(buckets), np.zeros(buckets)
+        total = np.zeros(buckets)
         for batch in batches:
-            marks = np.asarray(batch.column(1).fill_null(False).to_numpy(zero_copy_only=False), bool)
-            for rows, data, offsets in spans.slices(batch.column(0)):
-                bucket, of = ngram_buckets(data, offsets, buckets)
-                raw += np.bincount(bucket, minlength=buckets)
-                good += np.bincount(bucket[marks[rows][of]], minlength=buckets)
-        if raw.any():
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(raw), pa.array(good)], ["bucket", "raw", "good"])
-
-    counts = (
-        docs.select(F.col(text).cast("string").alias("text"), trusted.alias("trusted"))
-        .mapInArrow(count, "bucket long, raw double, good double")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
-        .toPandas()
-    )
+            for _, data, offsets in spans.slices(batch.column(0)):
+                total += np.bincount(ngram_buckets(data, offsets, buckets)[0], minlength=buckets)
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array(total)], ["bucket", "n"])
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "bucket long, n double")
+        return found.select("bucket", *[(F.col("n") if x == name else F.lit(0.0)).alias(x) for x in ("raw", "good")])
+
+    both = counted(docs, "raw").union(counted(docs.join(trusted.select(key), key, "left_semi"), "good"))
+    counts = both.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
     raw, good = np.zeros(buckets), np.zeros(buckets)
     raw[counts.bucket], good[counts.bucket] = counts.raw, counts.good
     share = (raw + 1) / (raw.sum() + buckets)
     return np.log((good + 5 * buckets * share / 10) / (good.sum() + 5 * buckets / 10) / share)
 
 
-def judge_texts(docs: DataFrame, trusted: Column, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS,
+def judge_texts(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS,
                 threshold: float = THRESHOLD, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Counts, base rule and verdict of every text.
 
     Columns: key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, ratio.  A text fails
     the base rule with under ``min_words`` words or with more than ``max_repeat_percent`` of its words in repeated
-    three-word windows.  Every row gives one row, repeated keys too; null and empty texts have no words and fail;
-    other columns are not read.
+    three-word windows.  ``trusted`` holds the keys of the texts that set the standard.  Every row gives one row,
+    repeated keys too; null and empty texts have no words and fail; other columns are not read.
     """
-    ratio = ngram_ratio(docs, trusted, text, buckets)
+    ratio = ngram_ratio(docs, trusted, key, text, buckets)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
