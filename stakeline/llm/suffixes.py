@@ -4,6 +4,7 @@ Of all suffixes of the corpus only those are kept that start at a minimiser: the
 among all that start within a passage of the least reported length.  Two copies of a passage select the same places, so
 each copy keeps a suffix that starts inside it.  Suffixes are sorted; neighbours from different documents are compared
 and their match is extended word by word to the right and to the left.  Matches that overlap in a document are joined.
+Suffixes of a very frequent seed are spread over all tasks, where equal surroundings are counted instead of sorted.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stakeline.llm import spans
-
-_STREAMED = 50_000
+from stakeline.sources.staging import staged
 
 
 def minimisers(hashes: np.ndarray, first: np.ndarray, seed_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +73,46 @@ def _matching(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.all(1), same.shape[1], same.argmin(1))
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50, seed_words: int = 20) -> DataFrame:
+def crowded_matches(suffixes: DataFrame, seed_words: int, width: int) -> DataFrame:
+    """``id, start, end`` of the matches among ``suffixes``, found by grouping, so that no task holds a whole seed.
+
+    A match of the least length has ``width - 1`` words around its seed, and so half of them on one side.  Only
+    surroundings that share such a half with another document are then looked up at every split of left and right.
+    """
+    document = F.xxhash64("id")
+    around = staged(suffixes.groupBy("seed", "around").agg(F.min(document).alias("least"), F.max(document).alias("most")), "surroundings")
+
+    def in_several(rows: DataFrame) -> DataFrame:
+        """The rows whose ``before`` and ``after`` words around the seed occur in another document too."""
+        right, left = F.substring("around", F.lit(1), F.col("after")), F.substring("around", F.lit(width + 1), F.col("before"))
+        beyond = F.lit(bytearray(1))
+        rows = rows.where(~F.endswith(right, beyond) & ~F.endswith(left, beyond)).withColumn("key", F.xxhash64("seed", "before", right, left))
+        keys = rows.groupBy("key").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
+        return rows.join(keys.select("key"), "key", "left_semi")
+
+    def split(rows: DataFrame, before: Column, words: int) -> DataFrame:
+        return rows.withColumn("before", F.explode(before)).withColumn("after", F.lit(words) - F.col("before"))
+
+    half = (width - 1) // 2
+    halves = in_several(split(around, F.array(F.lit(0), F.lit(half)), half))
+    near = staged(halves.select(around.columns).distinct(), "shared-surroundings")
+    reach = in_several(split(near, F.sequence(F.lit(0), F.lit(width - 1)), width - 1)).groupBy("seed", "around").agg(
+        F.max("before").alias("before"), F.max("after").alias("after")
+    )
+    return suffixes.join(reach, ["seed", "around"]).select(
+        "id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + seed_words + F.col("after")).alias("end")
+    )
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50, seed_words: int = 20,
+                      crowded: int = 50_000) -> DataFrame:
     """``key, start_word, end_word, n_words`` of every passage that another document holds too.
 
     Passages have at least ``least_words`` words; words are runs without ASCII white space and compared exactly as they
     are.  ``end_word`` is exclusive.  Each copy is reported, in every document.  Documents without such a passage, and
     null and empty texts, give no rows; rows with equal keys count as one document; other columns are not read.
-    Sorted suffixes stream through their task, so a passage in very many documents needs no more memory than any other.
-    Over 50,000 suffixes with one seed are compared in runs of neighbours: there a match with a document of another run
-    can come out shorter than it is.
+    A task holds the suffixes of one seed at a time; those of a seed with over ``crowded`` suffixes are spread over all
+    tasks, with the same result.
     A boundary can include a further word by a chance of 1 in 255, because the words around a seed are held as bytes;
     where one word is repeated dozens of times, up to half a seed at a boundary can be left out.
     """
@@ -162,11 +193,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             whole = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
             seed = whole.column(0).to_numpy()
             cut = int(np.searchsorted(seed, seed[-1]))
-            if len(whole) - cut > _STREAMED:
-                cut = len(whole) - 1
-                yield from matched(whole)
-            else:
-                yield from matched(whole.slice(0, cut))
+            yield from matched(whole.slice(0, cut))
             kept = whole.slice(cut)
         if kept is not None:
             yield from matched(kept)
@@ -177,26 +204,30 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         seed = rows.column(0).to_numpy()
         shared = (seed == np.roll(seed, 1)) | (seed == np.roll(seed, -1))
         rows = rows.filter(pa.array(shared)).combine_chunks()
-        for at in range(0, len(rows), 1 << 17) if len(rows) else ():
-            part = rows.slice(max(at - 1, 0), (1 << 17) + 1).combine_chunks()
-            seed, place = part.column(0).to_numpy(), part.column(3).to_numpy()
-            around = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(len(part), 2 * width)
-            ids = part.column(2).combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-            backwards = np.lexsort((ids, *(around[:, width + i] for i in range(7, -1, -1)), seed))
-            reach = np.maximum(*(compare(seed, around, ids, x) for x in (np.arange(len(part)), backwards)))
-            reach = covered(seed, around, ids, reach)
-            found = np.flatnonzero(reach[:, 0] >= 0)
-            if len(found):
-                start, end = place[found] - reach[found, 0], place[found] + seed_words + reach[found, 1]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(2).combine_chunks().take(pa.array(found)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["id", "start", "end"]
-                )
-
-    found = (
+        if not len(rows):
+            return
+        seed, place = rows.column(0).to_numpy(), rows.column(3).to_numpy()
+        around = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(len(rows), 2 * width)
+        keys = rows.column(2).combine_chunks()
+        ids = keys.dictionary_encode().indices.fill_null(-1).to_numpy()
+        backwards = np.lexsort((ids, *(around[:, width + i] for i in range(7, -1, -1)), seed))
+        reach = np.maximum(*(compare(seed, around, ids, x) for x in (np.arange(len(rows)), backwards)))
+        reach = covered(seed, around, ids, reach)
+        found = np.flatnonzero(reach[:, 0] >= 0)
+        if len(found):
+            start, end = place[found] - reach[found, 0], place[found] + seed_words + reach[found, 1]
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(found)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["id", "start", "end"])
+
+    chosen = staged(
         docs.select(key, F.col(text).cast("string").alias("text"))
-        .mapInArrow(suffixes, f"seed long, around binary, id {kind}, at int")
+        .mapInArrow(suffixes, f"seed long, around binary, id {kind}, at int"), "suffixes"
+    )
+    frequent = staged(chosen.groupBy("seed").count().where(F.col("count") > crowded).select("seed"), "frequent-seeds")
+    found = (
+        chosen.join(frequent, "seed", "left_anti").select(chosen.columns)
         .repartition("seed").sortWithinPartitions("seed", "around", "id")
-        .mapInArrow(matches, f"id {kind}, start int, end int").distinct()
+        .mapInArrow(matches, f"id {kind}, start int, end int")
+        .union(crowded_matches(chosen.join(frequent, "seed", "left_semi"), seed_words, width)).distinct()
     )
     earlier = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
