@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from stakeline.sources.staging import staged
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -48,32 +49,32 @@ def _segments(path: Column, depth: int) -> list[Column]:
 def template_shares(pages: DataFrame, depth: int = 3, strength: float = 20.0, significance: float = 3.0) -> DataFrame:
     """``host, s1.., template, bad_share`` of every distinct path form of pages with ``host, s1.., bad``.
 
-    ``bad`` is true, false or null for unknown pages.  Work after the first grouping is on path forms, not pages.
+    ``bad`` is true, false or null for unknown pages.  Work after the first grouping is on path forms, not pages.  Each
+    level of the tree is summed up by branch first, so a host with very many forms needs no task of its own.
     """
     names = [f"s{i}" for i in range(1, depth + 1)]
-    forms = pages.groupBy("host", *names).agg(
+    forms = staged(pages.groupBy("host", *names).agg(
         F.count("*").alias("pages"), F.count("bad").alias("known"), F.count_if("bad").alias("bad")
-    )
+    ), "path-forms")
     whole = forms.agg(((F.sum("bad") + 1) / (F.sum("known") + 2)).alias("share"))
-    node = ["host"]
+    counts = [F.sum(x).alias(x) for x in ("pages", "known", "bad")]
+    smoothed = (F.sum("bad") + strength * F.first("share")) / (F.sum("known") + strength)
 
-    def smoothed(parent: Column) -> Column:
-        inside = Window.partitionBy(*node)
-        return (F.sum("bad").over(inside) + strength * parent) / (F.sum("known").over(inside) + strength)
-
-    forms = forms.withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
-    forms = forms.withColumn("share", smoothed(F.col("share")))
+    hosts = forms.groupBy("host").agg(*counts).withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
+    forms = forms.join(hosts.groupBy("host").agg(smoothed.alias("share")), "host")
+    node = ["host"]
     for i, name in enumerate(names, 1):
-        branch, parent = Window.partitionBy(*node, name), Window.partitionBy(*node)
-        known = F.sum("known").over(branch)
-        spread = F.sqrt(F.col("share") * (1 - F.col("share")) / F.greatest(known, F.lit(1)))
-        similar = F.abs(F.sum("bad").over(branch) / F.greatest(known, F.lit(1)) - F.col("share")) <= significance * spread
-        forms = forms.withColumn("_kinds", F.size(F.collect_set(F.xxhash64(name) % 1024).over(parent)))
-        scattered = (F.col("_kinds") >= 20) & (F.sum("pages").over(parent) < 3 * F.col("_kinds"))
-        merged = (F.col(name) != "") & (scattered | (known == 0) | similar)
-        forms = forms.withColumn(f"t{i}", F.when(merged, "*").otherwise(F.col(name)))
+        branches = staged(forms.groupBy(*node, name).agg(*counts, F.first("share").alias("share")), "branches")
+        parents = branches.groupBy(*node).agg(F.count("*").alias("kinds"), F.sum("pages").alias("all_pages"))
+        known = F.greatest("known", F.lit(1))
+        similar = F.abs(F.col("bad") / known - F.col("share")) <= significance * F.sqrt(F.col("share") * (1 - F.col("share")) / known)
+        scattered = (F.col("kinds") >= 20) & (F.col("all_pages") < 3 * F.col("kinds"))
+        merged = (F.col(name) != "") & (scattered | (F.col("known") == 0) | similar)
+        branches = branches.join(parents, node).withColumn(f"t{i}", F.when(merged, "*").otherwise(F.col(name)))
+        templates = branches.groupBy(*node, f"t{i}").agg(smoothed.alias("share"))
+        found = branches.drop("share").join(templates, [*node, f"t{i}"]).select(*node, name, f"t{i}", "share")
+        forms = staged(forms.drop("share").join(found, [*node, name]), "path-forms")
         node.append(f"t{i}")
-        forms = forms.withColumn("share", smoothed(F.col("share")))
     template = F.concat_ws("/", "host", *[F.when(F.col(f"t{i}") != "", F.col(f"t{i}")) for i in range(1, depth + 1)])
     return forms.select("host", *names, template.alias("template"), F.col("share").alias("bad_share"))
 
