@@ -5,8 +5,8 @@ players with no activity.  Each feature is scored 1..5 by exact quintiles of
 the players' positions (best = 5), and the three scores map to a segment.
 
 The as-of time may be a literal or a one-row DataFrame with an ``as_of``
-column (for example the newest day of a mart), so the whole computation stays
-one lazy plan; the one-row side is attached as a scalar subquery.
+column (for example the newest day of a mart), which is attached as a scalar
+subquery.  Logins are read once and stored as one row per user.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from stakeline.operators.scalars import with_values
 from stakeline.operators.shares import share_of_total
 from stakeline.plans.players import current_players
 from stakeline.plans.sportsbook import current_betslips
+from stakeline.sources.staging import staged
 
 SEGMENTS = ["Champions", "Loyal", "Big Spenders", "Mid", "At Risk", "Dormant"]
 SNAPSHOT_COLUMNS = {
@@ -95,16 +96,17 @@ def rfm_features(players: DataFrame, betslips: DataFrame, logins: DataFrame | No
     )
 
     if logins is not None:
-        sessions = (
+        # Stored per user, because both table-wide switches below read it too.
+        sessions = staged(
             with_values(logins, asof)
-            .where(F.col("userid").isNotNull())
             .groupBy("userid")
             .agg(
                 F.max("logindate").alias("_last_session"),
                 F.count_if(F.col("logindate").between(lo, hi)).alias("sessions_30d"),
-            )
+            ),
+            "sessions",
         )
-        has_sessions = logins.agg((F.count(F.lit(1)) > 0).alias("_any_logins"))
+        has_sessions = sessions.agg((F.count(F.lit(1)) > 0).alias("_any_logins"))
     else:
         sessions = None
         has_sessions = spark.range(1).select(F.lit(False).alias("_any_logins"))
