@@ -42,12 +42,14 @@ def minimisers(hashes: np.ndarray, first: np.ndarray, seed_words: int, least_wor
         view = np.lib.stride_tricks.sliding_window_view(seeds[at : at + (1 << 16) + window - 1], window)[: n - at]
         best[at : at + len(view)] = view.argmin(1) + np.arange(at, at + len(view))
     chosen = np.unique(best[starts])
-    # A text that repeats itself selects the same seed again and again; one in half a window is enough there.
+    # A text that repeats itself selects the same seed again and again.  Within such a run all surroundings are equal but
+    # for those near its ends, so one in half a window is enough there.
     new = np.ones(len(chosen), bool)
     new[1:] = (seeds[chosen[1:]] != seeds[chosen[:-1]]) | (np.diff(chosen) >= window // 2)
-    begin = chosen[np.maximum.accumulate(np.where(new, np.arange(len(chosen)), 0))]
+    run = np.cumsum(new) - 1
+    begin, end = chosen[new][run], chosen[np.roll(new, -1)][run]
     step = (chosen - begin) // (window // 2)
-    chosen = chosen[new | (np.diff(step, prepend=0) != 0)]
+    chosen = chosen[(chosen - begin <= window) | (end - chosen <= window) | (np.diff(step, prepend=0) != 0)]
     return chosen, seeds[chosen]
 
 
