@@ -20,6 +20,8 @@ from pyspark.sql.window import Window
 from stakeline.llm import spans
 from stakeline.sources.staging import staged
 
+CODE = np.dtype("<u2")  # a word beside a seed; 0 is beyond the text
+
 
 def minimisers(hashes: np.ndarray, first: np.ndarray, seed_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Word positions of the selected suffixes of a batch, and the hash of their first ``seed_words`` words.
@@ -61,11 +63,11 @@ def _around(codes: np.ndarray, first: np.ndarray, at: np.ndarray, seed_words: in
     before, after = at[:, None] - 1 - steps, at[:, None] + seed_words + steps
     left = np.where(before >= low[:, None], codes[np.maximum(before, 0)], 0)
     right = np.where(after < high[:, None], codes[np.minimum(after, len(codes) - 1)], 0)
-    return np.concatenate((right, left), axis=1).astype(np.uint8)
+    return np.concatenate((right, left), axis=1).astype(CODE)
 
 
 def _fixed_bytes(values: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1] * values.itemsize
     return pa.BinaryArray.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
 
 
@@ -86,8 +88,10 @@ def crowded_matches(suffixes: DataFrame, seed_words: int, width: int) -> DataFra
 
     def in_several(rows: DataFrame) -> DataFrame:
         """The rows whose ``before`` and ``after`` words around the seed occur in another document too."""
-        right, left = F.substring("around", F.lit(1), F.col("after")), F.substring("around", F.lit(width + 1), F.col("before"))
-        beyond = F.lit(bytearray(1))
+        size = CODE.itemsize
+        right = F.substring("around", F.lit(1), F.col("after") * size)
+        left = F.substring("around", F.lit(width * size + 1), F.col("before") * size)
+        beyond = F.lit(bytearray(size))
         rows = rows.where(~F.endswith(right, beyond) & ~F.endswith(left, beyond)).withColumn("key", F.xxhash64("seed", "before", right, left))
         keys = rows.groupBy("key").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
         return rows.join(keys.select("key"), "key", "left_semi")
@@ -115,8 +119,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     null and empty texts, give no rows; rows with equal keys count as one document; other columns are not read.
     A task holds the suffixes of one seed at a time; those of a seed with over ``crowded`` suffixes are spread over all
     tasks, with the same result.
-    A boundary can include a further word by a chance of 1 in 255, because the words around a seed are held as bytes;
-    where one word is repeated dozens of times, up to half a seed at a boundary can be left out.
+    A boundary can include a further word by a chance of 1 in 65,535, because the words around a seed are held as
+    16-bit codes.
     """
     width = least_words - seed_words + 1
     kind = docs.schema[key].dataType.simpleString()
@@ -129,7 +133,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 at, seeds = minimisers(hashes, first, seed_words, least_words)
                 if len(at):
                     of = np.searchsorted(first, at, "right") - 1
-                    around = _around((hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8), first, at, seed_words, width)
+                    around = _around((hashes % np.uint64(65_535) + np.uint64(1)).astype(CODE), first, at, seed_words, width)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(seeds.view(np.int64)), _fixed_bytes(around), batch.column(0)[rows].take(pa.array(of)), pa.array((at - first[of]).astype(np.int32))],
                         ["seed", "around", "id", "at"],
@@ -209,7 +213,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if not len(rows):
             return
         seed, place = rows.column(0).to_numpy(), rows.column(3).to_numpy()
-        around = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(len(rows), 2 * width)
+        around = np.frombuffer(b"".join(rows.column(1).to_pylist()), CODE).reshape(len(rows), 2 * width)
         keys = rows.column(2).combine_chunks()
         ids = keys.dictionary_encode().indices.fill_null(-1).to_numpy()
         backwards = np.lexsort((ids, *(around[:, width + i] for i in range(7, -1, -1)), seed))
@@ -220,16 +224,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             start, end = place[found] - reach[found, 0], place[found] + seed_words + reach[found, 1]
             yield pa.RecordBatch.from_arrays([keys.take(pa.array(found)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["id", "start", "end"])
 
-    chosen = staged(
-        docs.select(key, F.col(text).cast("string").alias("text"))
-        .mapInArrow(suffixes, f"seed long, around binary, id {kind}, at int"), "suffixes"
-    )
+    # Selecting suffixes again costs less than storing them, which would take more room than the texts.
+    chosen = docs.select(key, F.col(text).cast("string").alias("text")).mapInArrow(suffixes, f"seed long, around binary, id {kind}, at int")
     frequent = staged(chosen.groupBy("seed").count().where(F.col("count") > crowded).select("seed"), "frequent-seeds")
     found = (
         chosen.join(frequent, "seed", "left_anti").select(chosen.columns)
         .repartition("seed").sortWithinPartitions("seed", "around", "id")
         .mapInArrow(matches, f"id {kind}, start int, end int")
-        .union(crowded_matches(chosen.join(frequent, "seed", "left_semi"), seed_words, width)).distinct()
+        .union(crowded_matches(staged(chosen.join(frequent, "seed", "left_semi"), "frequent-suffixes"), seed_words, width)).distinct()
     )
     earlier = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
