@@ -84,25 +84,31 @@ def certain_label() -> Column:
     ).cast("double")
 
 
+def _label_counts(known: DataFrame) -> dict[float, int]:
+    return {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labelled: DataFrame | None = None, limit: int = 50_000,
                  trees: int = 20, depth: int = 6, least: float = 0.5) -> DataFrame:
     """``key, token, before, probability`` of the candidates that the forest takes for secrets.
 
     ``labelled`` holds known findings as ``token, before, after, label``; without it the scan's own certain cases
-    are used.  The forest is trained on about ``limit`` of them at most, drawn by hash; every candidate is judged.  If
-    only one label occurs, certain cases decide alone.  Each row is scanned, repeated keys too; null and empty texts
+    are used.  The forest is trained on about ``limit`` of them at most, drawn per label: each label may fill half of the
+    limit, and what one leaves free goes to the other, so rare secrets are not thinned out.  Every candidate is judged.
+    If only one label occurs, certain cases decide alone.  Each row is scanned, repeated keys too; null and empty texts
     have no findings; other columns are not read.
     """
     found = staged(described(candidates(docs, key, text)), "secret-candidates")
     known = (found.withColumn("label", certain_label()) if labelled is None else described(labelled)).where("label is not null")
-    counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    counts = _label_counts(known := known.select(F.col("label").cast("double").alias("label"), *FEATURES))
+    if sum(counts.values()) > limit:
+        others = {x: min(limit / 2, sum(counts.values()) - n) for x, n in counts.items()}
+        known = staged(known.sampleBy("label", {x: min(1.0, (limit - others[x]) / n) for x, n in counts.items()}, seed=5), "secret-training")
+        counts = _label_counts(known)
     if len(counts) < 2:
         return found.where(certain_label() == 1).select(key, "token", "before", F.lit(1.0).alias("probability"))
-    share = limit / sum(counts.values())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("token", "before"), F.lit(1_000_000)) < int(share * 1_000_000))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(assembler.transform(known.select("label", *FEATURES)))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(assembler.transform(known))
     scored = forest.transform(assembler.transform(found)).withColumn("probability", vector_to_array("probability")[1])
     return scored.where(F.col("probability") >= least).select(key, "token", "before", "probability")
 
