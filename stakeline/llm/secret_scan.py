@@ -21,7 +21,9 @@ AROUND = 40
 # Formats that only credentials have.
 KEY_FORMATS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_\w{36}|^xox[abprs]-[\w-]{10,}|^eyJ[\w-]{10,}\.[\w.-]+$|^AIza[\w-]{35}$|^sk_live_\w{16,}"
 SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|auth|bearer|credential)"
-HARMLESS_WORDS = r"(?i)(example|sample|dummy|placeholder|changeme|commit|revision|checksum|sha1|sha256|md5|isbn|version|order|invoice)"
+HARMLESS_WORDS = (
+    r"(?i)(?<![a-z])(example|sample|dummy|placeholder|changeme|commit|revision|checksum|sha1|sha256|md5|isbn|version|order|invoice)s?(?![a-z])"
+)
 DICTIONARY = (
     r"(?:about|account|admin|and|api|com|content|data|de|default|doc|download|en|example|file|for|from|home|html|http|image|index|info|"
     r"lib|license|mail|main|name|net|news|org|page|public|report|sample|search|static|system|test|text|the|this|user|version|with|www|your)"
@@ -34,20 +36,29 @@ _UPPER, _LOWER, _DIGIT = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwx
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, token, before, after`` of every distinct candidate of every text, with the characters around its first place."""
-    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    ended = F.transform(F.regexp_extract_all(whole, F.lit(TOKEN), F.lit(0)), lambda x: F.rtrim(x, F.lit(".@/+-")))
-    tokens = F.filter(F.array_distinct(ended), lambda x: F.length(x) >= 12)
+    """``key, row, place, token, before, after`` of every place of every candidate, with the characters around it.
 
-    def placed(token: Column) -> Column:
-        at = F.position(token, whole)
-        start = F.greatest(at - AROUND, F.lit(1))
+    ``row`` tells rows with equal keys apart; store the result before reading it more than once.
+    """
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    # The text is a gap, a match, a gap and so on; four matches and their gaps are always longer than AROUND.
+    cut = docs.select(
+        F.col(key), F.monotonically_increasing_id().alias("row"),
+        F.regexp_extract_all(whole, F.lit(TOKEN), F.lit(0)).alias("matches"), F.split(whole, TOKEN, -1).alias("gaps"),
+    ).where(F.size("matches") > 0)
+
+    def near(i: Column, steps: range) -> list[Column]:
+        parts = [(F.get("gaps", i + n), F.get("matches", i + n)) for n in steps]
+        return [F.coalesce(x, F.lit("")) for pair in parts for x in pair]
+
+    def placed(match: Column, i: Column) -> Column:
+        token = F.rtrim(match, F.lit(".@/+-"))
         return F.struct(
-            token.alias("token"), F.substring(whole, start, at - start).alias("before"),
-            F.substring(whole, at + F.length(token), F.lit(AROUND)).alias("after"),
+            i.alias("place"), token.alias("token"), F.right(F.concat(*near(i, range(-4, 0)), F.get("gaps", i)), F.lit(AROUND)).alias("before"),
+            F.left(F.concat(F.substring(match, F.length(token) + 1, F.length(match)), *near(i + 1, range(4))), F.lit(AROUND)).alias("after"),
         )
 
-    return docs.select(F.col(key), F.explode(F.transform(tokens, placed)).alias("found")).select(key, "found.*")
+    return cut.select(key, "row", F.explode(F.transform("matches", placed)).alias("found")).select(key, "row", "found.*").where(F.length("token") >= 12)
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -76,22 +87,36 @@ def described(found: DataFrame) -> DataFrame:
 
 
 def certain_label() -> Column:
-    """1 for credentials beyond doubt, 0 for tokens that are surely none, null for all others."""
-    harmless = (F.col("only_numbers") == 1) | (F.col("has_at") == 1) | (F.col("in_path") == 1) | (F.col("covered_share") > 0.5)
-    secret = (F.col("key_format") == 1) | ((F.col("secret_word") == 1) & (F.col("assigned") == 1) & (F.col("digit_share") > 0.1))
-    return F.when(F.col("harmless_word") == 1, F.when(F.col("key_format") == 0, 0)).when(harmless & (F.col("key_format") == 0), 0).when(secret, 1).when(
-        (F.col("secret_word") == 0) & (F.col("assigned") == 0) & (F.col("transitions") < 0.15), 0
-    ).cast("double")
+    """1 for credentials beyond doubt, 0 for tokens that are surely none, null for all others.
+
+    What is assigned to a secret word is never surely harmless: keys may hold slashes and at signs, and stand in urls.
+    """
+    named, formatted = (F.col("secret_word") == 1) & (F.col("assigned") == 1), F.col("key_format") == 1
+    plain = (F.col("only_numbers") == 1) | (F.col("covered_share") > 0.5) | F.col("token").rlike(r"\.[a-z]{2,4}$")
+    harmless = plain | (F.col("has_at") == 1) | (F.col("in_path") == 1) | (F.col("harmless_word") == 1)
+    loose = (F.col("secret_word") == 0) & (F.col("assigned") == 0) & (F.col("transitions") < 0.15)
+    return (
+        F.when(named & ~plain & (F.col("digit_share") > 0.1) | formatted & (F.col("harmless_word") == 0), 1)
+        .when(~named & ~formatted & (harmless | loose), 0).cast("double")
+    )
 
 
 def _label_counts(known: DataFrame) -> dict[float, int]:
     return {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
 
 
+def _likeliest(places: DataFrame, key: str) -> DataFrame:
+    """One line for each row and token: its likeliest place, the first of several."""
+    best = F.max(F.struct("probability", (-F.col("place")).alias("order"), "before")).alias("best")
+    return places.groupBy("row", key, "token").agg(best).select(key, "token", "best.before", "best.probability")
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labelled: DataFrame | None = None, limit: int = 50_000,
                  trees: int = 20, depth: int = 6, least: float = 0.5) -> DataFrame:
     """``key, token, before, probability`` of the candidates that the forest takes for secrets.
 
+    Every place of a token is judged; a row's token is listed once, with its highest probability and the words there.
+
     ``labelled`` holds known findings as ``token, before, after, label``; without it the scan's own certain cases
     are used.  The forest is trained on about ``limit`` of them at most, drawn per label: each label may fill half of the
     limit, and what one leaves free goes to the other, so rare secrets are not thinned out.  Every candidate is judged.
@@ -106,11 +131,11 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", label
         known = staged(known.sampleBy("label", {x: min(1.0, (limit - others[x]) / n) for x, n in counts.items()}, seed=5), "secret-training")
         counts = _label_counts(known)
     if len(counts) < 2:
-        return found.where(certain_label() == 1).select(key, "token", "before", F.lit(1.0).alias("probability"))
+        return _likeliest(found.where(certain_label() == 1).withColumn("probability", F.lit(1.0)), key)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(assembler.transform(known))
     scored = forest.transform(assembler.transform(found)).withColumn("probability", vector_to_array("probability")[1])
-    return scored.where(F.col("probability") >= least).select(key, "token", "before", "probability")
+    return _likeliest(scored.where(F.col("probability") >= least), key)
 
 
 def redact_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
