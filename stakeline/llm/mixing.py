@@ -1,8 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 The tokens of every combination of source, language and topic are raked: scaled to the target shares of each dimension
-in turn until all of them hold at once.  What a combination gained or lost by that, relative to the largest gain, is
-the probability with which each of its documents stays.
+in turn until all of them hold at once and the mixture has its budget of tokens.  A combination's share of its own
+tokens in that mixture is the probability with which each of its documents stays.  Combinations that would need more
+tokens than they have are kept whole, and the others are raked again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from stakeline.sources.staging import staged
 DIMENSIONS = ("source", "lang", "topic")
 # Exponents of the natural shares: below 1 a dimension is evened out, at 1 it keeps its shares.
 POWERS = {"source": 0.9, "lang": 0.9, "topic": 1.0}
+# Share of all tokens that the mixture keeps.
+BUDGET = 0.9
 
 
 def topic_of(text: Column) -> Column:
@@ -62,15 +65,37 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells.withColumn("rate", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))
 
 
-def mixing_rates(documents: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
+def mixing_rates(documents: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET, tolerance: float = 1e-3) -> DataFrame:
     """``source, lang, topic, probability`` of every combination in ``documents``, which has ``tokens`` too.
 
-    The target shares are tempered by ``powers``.  The combination that gains most keeps all of its documents.
+    The target shares are tempered by ``powers``; the mixture has the share ``budget`` of all tokens.  Combinations
+    too small for their part stay whole, and what they lack goes to the others, until less than ``tolerance`` of the
+    budget is lacking.
     """
     cells = staged(documents.groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
-    raked = rake(cells, {x: tempered_targets(cells, x, power) for x, power in powers.items()})
-    most = raked.agg(F.max("rate").alias("most"))
-    return staged(raked.select(*DIMENSIONS, F.coalesce(F.col("rate") / most.scalar(), F.lit(1.0)).alias("probability")), "rates")
+    targets = {x: tempered_targets(cells, x, power) for x, power in powers.items()}
+    left = budget * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    most, free, done = tolerance * left, cells.where("tokens > 0"), cells.where("coalesce(tokens, 0) <= 0").withColumn("wanted", F.lit(None).cast("double"))
+    while True:
+        raked = rake(free, targets).select(*DIMENSIONS, "tokens", (F.col("weight") * left).alias("wanted"))
+        raked = staged(raked.withColumn("whole", F.col("wanted") >= F.col("tokens")), "wanted")
+        kept, lacking = raked.where("whole").agg(F.sum("tokens"), F.sum(F.col("wanted") - F.col("tokens"))).first()
+        if (lacking or 0.0) <= most:
+            break
+        done = done.unionByName(raked.where("whole").drop("whole"))
+        left -= kept
+        free = raked.where("not whole").select(*DIMENSIONS, "tokens")
+        targets = {x: _remaining_targets(raked, x) for x in targets}
+    share = F.when(F.col("wanted") < F.col("tokens"), F.col("wanted") / F.col("tokens")).otherwise(1.0)
+    return staged(done.unionByName(raked.drop("whole")).select(*DIMENSIONS, share.alias("probability")), "rates")
+
+
+def _remaining_targets(raked: DataFrame, dimension: str) -> DataFrame:
+    """``dimension, share``: what its values still want beside the combinations kept whole; values without others drop out."""
+    sums = raked.groupBy(dimension).agg(
+        F.sum(F.col("wanted") - F.when(F.col("whole"), F.col("tokens")).otherwise(0.0)).alias("wanted"), F.bool_and("whole").alias("whole")
+    ).where("not whole")
+    return sums.select(dimension, (F.col("wanted") / sums.agg(F.sum("wanted").alias("all")).scalar()).alias("share"))
 
 
 def draw(key: Column, seed: int = 17) -> Column:
@@ -91,8 +116,8 @@ def with_probability(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.join(renamed, same).drop(*[f"_{x}" for x in DIMENSIONS])
 
 
-def sample_to_targets(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
+def sample_to_targets(docs: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET) -> DataFrame:
     """Every document's topic, tokens and ``probability`` to stay in the mixture, and whether it does (``kept``)."""
     documents = staged(described(docs), "documents-described")
-    found = with_probability(documents, mixing_rates(documents, powers))
+    found = with_probability(documents, mixing_rates(documents, powers, budget))
     return found.withColumn("kept", draw(F.col("doc_id")) < F.col("probability"))
