@@ -25,10 +25,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; repeated ids are decided together."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep exactly one row of each group of near copies: the one with the smallest id, rows without an id last.
+
+    Rows with equal ids are told apart by a hash of their columns, and equal rows by their place.
+    """
+    order = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"), F.monotonically_increasing_id().alias("place")
+    )
+    rows = staged(docs.select(F.struct(*docs.columns).alias("row"), order.alias("order")), "numbered-documents")
+    groups = near_duplicates(rows.select("order", "row.text"), key="order", shingle=4, distance=4)
+    copies = groups.where("order.place != component_id.place").select("order.place")
+    return rows.join(copies, rows["order.place"] == copies["place"], "left_anti").select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

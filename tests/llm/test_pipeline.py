@@ -21,3 +21,11 @@ def test_stages_keep_columns_and_take_empty_tables(spark, odd):
             assert out.columns == docs.columns, name
             assert out.count() <= frame.count(), name
         assert corpus_pipeline.encode_texts(spark, frame, odd).count() == frame.count()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, odd):
+    one, two, three = ("".join(f"{w}{i} " for i in range(80)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, odd).collect()
+    assert sorted((x.doc_id or 0, x.text) for x in kept) == [(0, three), (1, one), (2, two)]
