@@ -1,8 +1,8 @@
 """URL filter: explicit rules first, then a tree of path templates judged by the labels of known pages.
 
-Under every host the tree follows the path's segments.  Segments that hold digits, and the segments of a branch that
-hardly repeat, become wildcards.  Branches whose share of bad pages does not differ significantly from their parent's
-are merged into the wildcard as well.  Each template's share of bad pages is smoothed towards its parent's, and
+Under every host the tree follows the path's segments down to the last.  Segments that hold digits, and the segments of a
+branch that hardly repeat, become wildcards.  Branches whose share of bad pages does not differ significantly from their
+parent's are merged into the wildcard as well.  Each template's share of bad pages is smoothed towards its parent's, and
 templates that are mostly bad are blocked.
 """
 
@@ -40,60 +40,81 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return found
 
 
-def _segments(path: Column, depth: int) -> list[Column]:
+def path_form(path: Column) -> Column:
+    """The path's segments joined by slashes, those with digits as ``*``."""
     parts = F.filter(F.split(path, "/"), lambda x: x != "")
-    names = F.transform(parts, lambda x: F.when(x.rlike(r"\d"), "*").otherwise(x))
-    return [F.coalesce(F.try_element_at(names, F.lit(i)), F.lit("")).alias(f"s{i}") for i in range(1, depth + 1)]
+    return F.array_join(F.transform(parts, lambda x: F.when(x.rlike(r"\d"), "*").otherwise(x)), "/")
 
 
-def template_shares(pages: DataFrame, depth: int = 3, strength: float = 20.0, significance: float = 3.0) -> DataFrame:
-    """``host, s1.., template, bad_share`` of every distinct path form of pages with ``host, s1.., bad``.
+def _similar(share: Column, significance: float) -> Column:
+    """Whether a branch's known pages do not tell it from its parent with ``share``; true without known pages."""
+    known = F.greatest("known", F.lit(1))
+    return (F.col("known") == 0) | (F.abs(F.col("bad") / known - share) <= significance * F.sqrt(share * (1 - share) / known))
+
+
+def _followed(forms: DataFrame, level: int, strength: float, significance: float) -> DataFrame:
+    """Templates and shares of forms that no other known form can change: the rest of each path is followed in one go."""
+    parts = F.filter(F.split("form", "/"), lambda x: x != "")
+    rest = F.when(F.size(parts) >= level, F.concat(F.slice(parts, level + 1, F.greatest(F.size(parts), F.lit(1))), F.array(F.lit("")))).otherwise(F.array().cast("array<string>"))
+
+    def step(at: Column, part: Column) -> Column:
+        name = F.when(part == "", "").when(_similar(at["share"], significance), "/*").otherwise(F.concat(F.lit("/"), part))
+        share = (F.col("bad") + strength * at["share"]) / (F.col("known") + strength)
+        return F.struct(F.concat(at["template"], name).alias("template"), share.alias("share"))
+
+    end = F.aggregate(rest, F.struct("template", "share"), step)
+    return forms.select("host", "form", end.alias("end")).select("host", "form", "end.template", F.col("end.share").alias("bad_share"))
+
+
+def template_shares(pages: DataFrame, strength: float = 20.0, significance: float = 3.0) -> DataFrame:
+    """``host, form, template, bad_share`` of every distinct path form of pages with ``host, form, bad``.
 
     ``bad`` is true, false or null for unknown pages.  Work after the first grouping is on path forms, not pages.  Each
-    level of the tree is summed up by branch first, so a host with very many forms needs no task of its own.
+    level of the tree is summed up by branch first, so a host with very many forms needs no task of its own.  Levels
+    go on until every path has ended or is alone in its branch.
     """
-    names = [f"s{i}" for i in range(1, depth + 1)]
-    forms = staged(pages.groupBy("host", *names).agg(
+    forms = staged(pages.groupBy("host", "form").agg(
         F.count("*").alias("pages"), F.count("bad").alias("known"), F.count_if("bad").alias("bad")
     ), "path-forms")
     whole = forms.agg(((F.sum("bad") + 1) / (F.sum("known") + 2)).alias("share"))
     counts = [F.sum(x).alias(x) for x in ("pages", "known", "bad")]
-    smoothed = (F.sum("bad") + strength * F.first("share")) / (F.sum("known") + strength)
-
-    hosts = forms.groupBy("host").agg(*counts).withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
-    forms = forms.join(hosts.groupBy("host").agg(smoothed.alias("share")), "host")
-    node = ["host"]
-    for i, name in enumerate(names, 1):
-        branches = staged(forms.groupBy(*node, name).agg(*counts, F.first("share").alias("share")), "branches")
-        parents = branches.groupBy(*node).agg(F.count("*").alias("kinds"), F.sum("pages").alias("all_pages"))
-        known = F.greatest("known", F.lit(1))
-        similar = F.abs(F.col("bad") / known - F.col("share")) <= significance * F.sqrt(F.col("share") * (1 - F.col("share")) / known)
+    smoothed = ((F.sum("bad") + strength * F.first("share")) / (F.sum("known") + strength)).alias("share")
+
+    hosts = forms.groupBy("host").agg(*counts, F.count("*").alias("forms")).withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
+    hosts = hosts.groupBy("host").agg(smoothed, ((F.sum("forms") == 1) | (F.sum("known") == 0)).alias("last"))
+    forms = staged(forms.join(hosts, "host").withColumn("template", F.col("host")), "path-forms")
+    level, found = 0, _followed(forms.where("last"), 0, strength, significance)
+    while not (forms := forms.where("not last")).isEmpty():
+        level += 1
+        forms = forms.withColumn("name", F.coalesce(F.try_element_at(F.split("form", "/"), F.lit(level)), F.lit("")))
+        branches = staged(forms.groupBy("template", "name").agg(*counts, F.count("*").alias("forms"), F.first("share").alias("share")), "branches")
+        parents = branches.groupBy("template").agg(F.count("*").alias("kinds"), F.sum("pages").alias("all_pages"))
         scattered = (F.col("kinds") >= 20) & (F.col("all_pages") < 3 * F.col("kinds"))
-        merged = (F.col(name) != "") & (scattered | (F.col("known") == 0) | similar)
-        branches = branches.join(parents, node).withColumn(f"t{i}", F.when(merged, "*").otherwise(F.col(name)))
-        templates = branches.groupBy(*node, f"t{i}").agg(smoothed.alias("share"))
-        found = branches.drop("share").join(templates, [*node, f"t{i}"]).select(*node, name, f"t{i}", "share")
-        forms = staged(forms.drop("share").join(found, [*node, name]), "path-forms")
-        node.append(f"t{i}")
-    template = F.concat_ws("/", "host", *[F.when(F.col(f"t{i}") != "", F.col(f"t{i}")) for i in range(1, depth + 1)])
-    return forms.select("host", *names, template.alias("template"), F.col("share").alias("bad_share"))
+        merged = F.when(F.col("name") == "", "").when(scattered | _similar(F.col("share"), significance), "/*").otherwise(F.concat(F.lit("/"), "name"))
+        branches = branches.join(parents, "template").withColumn("step", merged)
+        ended = (F.col("step") == "") | (F.sum("forms") == 1) | (F.sum("known") == 0)
+        steps = branches.groupBy("template", "step").agg(smoothed, ended.alias("last"))
+        steps = branches.select("template", "name", "step").join(steps, ["template", "step"])
+        forms = forms.drop("share", "last").join(steps, ["template", "name"])
+        forms = staged(forms.withColumn("template", F.concat("template", "step")).drop("name", "step"), "path-forms")
+        found = found.unionByName(_followed(forms.where("last"), level, strength, significance))
+    return found
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], known: DataFrame, key: str = "page_id", url: str = "url",
-               depth: int = 3, limit: float = 0.5) -> DataFrame:
+               limit: float = 0.5) -> DataFrame:
     """Key, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``bad_share`` of every row.
 
     ``known`` holds ``key, bad`` of labelled pages, one row each.  Without a fitting rule a page is blocked if its
     template's smoothed share of bad pages is above ``limit``.  Null urls and urls without ``://`` have an empty host
     and path and are judged as one template.  Other columns are not read.
     """
-    names = [f"s{i}" for i in range(1, depth + 1)]
     parts = pages.select(F.col(key).alias("id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    parts = parts.select("*", *_segments(F.col("path"), depth))
+    parts = parts.withColumn("form", path_form(F.col("path")))
     labelled = parts.join(known.select(F.col(key).alias("id"), "bad"), "id", "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (
-        parts.join(template_shares(labelled, depth), ["host", *names]).withColumn("found", rule)
+        parts.join(template_shares(labelled), ["host", "form"]).withColumn("found", rule)
         .select(
             F.col("id").alias(key), "host", "path", "found.rule",
             F.coalesce("found.verdict", F.when(F.col("bad_share") > limit, "block").otherwise("allow")).alias("verdict"),
