@@ -1,7 +1,7 @@
 """URL filter: explicit rules first, then a tree of path templates judged by the labels of known pages.
 
-Under every host the tree follows the path's segments down to the last.  Segments that hold digits, and the segments of a
-branch that hardly repeat, become wildcards.  Branches whose share of bad pages does not differ significantly from their
+Under every host the tree follows the path's segments down to the last.  Segments that hold digits, and rare ones among
+many that hardly repeat, become wildcards.  Branches whose share of bad pages does not differ significantly from their
 parent's are merged into the wildcard as well.  Each template's share of bad pages is smoothed towards its parent's, and
 templates that are mostly bad are blocked.
 """
@@ -71,7 +71,8 @@ def template_shares(pages: DataFrame, strength: float = 20.0, significance: floa
 
     ``bad`` is true, false or null for unknown pages.  Work after the first grouping is on path forms, not pages.  Each
     level of the tree is summed up by branch first, so a host with very many forms needs no task of its own.  Levels
-    go on until every path has ended or is alone in its branch.
+    go on until every path has ended or is alone in its branch.  Where 20 or more branches with fewer known pages than
+    ``strength`` hardly repeat, these are merged; branches with more known pages are judged by their share alone.
     """
     forms = staged(pages.groupBy("host", "form").agg(
         F.count("*").alias("pages"), F.count("bad").alias("known"), F.count_if("bad").alias("bad")
@@ -88,8 +89,9 @@ def template_shares(pages: DataFrame, strength: float = 20.0, significance: floa
         level += 1
         forms = forms.withColumn("name", F.coalesce(F.try_element_at(F.split("form", "/"), F.lit(level)), F.lit("")))
         branches = staged(forms.groupBy("template", "name").agg(*counts, F.count("*").alias("forms"), F.first("share").alias("share")), "branches")
-        parents = branches.groupBy("template").agg(F.count("*").alias("kinds"), F.sum("pages").alias("all_pages"))
-        scattered = (F.col("kinds") >= 20) & (F.col("all_pages") < 3 * F.col("kinds"))
+        rare = F.col("known") < strength
+        parents = branches.groupBy("template").agg(F.count_if(rare).alias("kinds"), F.sum(F.when(rare, F.col("pages"))).alias("rare_pages"))
+        scattered = rare & (F.col("kinds") >= 20) & (F.col("rare_pages") < 3 * F.col("kinds"))
         merged = F.when(F.col("name") == "", "").when(scattered | _similar(F.col("share"), significance), "/*").otherwise(F.concat(F.lit("/"), "name"))
         branches = branches.join(parents, "template").withColumn("step", merged)
         ended = (F.col("step") == "") | (F.sum("forms") == 1) | (F.sum("known") == 0)
