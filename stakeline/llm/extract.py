@@ -3,7 +3,8 @@
 Every element gets a density: its characters per tag, raised where little of its text lies in links.  The element
 whose children have the largest sum of densities holds the article.  Elements off that subtree are taken in as well
 if they are at least as dense as the thinnest element between the subtree and the body, so an article in several
-parts stays whole.  Page furniture that tags, roles or class names give away is left out before counting.
+parts stays whole.  Page furniture that tags, roles or class names give away is left out before counting, unless a
+name or form turns out to hold the article.
 """
 
 from __future__ import annotations
@@ -18,16 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DROPPED_TAGS = frozenset(
-    "head script style noscript template nav header footer aside form button select option textarea input label dialog menu "
+    "head script style noscript template nav header footer aside button select option textarea input label dialog menu "
     "iframe object embed svg canvas audio video map datalist title meta link".split()
 )
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar toolbar".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar".split())
 DROPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion nav navbar navigation "
     "menu breadcrumb breadcrumbs header masthead footer sidebar aside related recommended recommendations comment comments "
     "disqus respond reply replies discussion cookie cookies consent gdpr notice notification alert popup modal overlay newsletter "
     "subscribe subscription signup login share sharing social toolbar pagination pager widget skip hidden".split()
 )
+# Names of texts that may be longer than the article and yet are not it.
+OTHER_TEXTS = frozenset(
+    "related recommended recommendations comment comments disqus respond reply replies discussion ad ads adv advert adverts advertisement "
+    "advertising adsense sponsor sponsored promo promotion cookie cookies consent gdpr newsletter".split()
+)
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
@@ -44,10 +50,10 @@ _NAME = re.compile(r"[a-z]+")
 class Element:
     """A node of the page tree; ``parts`` are texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "names", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -63,8 +69,6 @@ def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         return False
     for name, value in attributes:
         value = (value or "").lower()
-        if name in ("class", "id") and not DROPPED_NAMES.isdisjoint(_NAME.findall(value)):
-            return True
         if name == "role" and value.strip() in DROPPED_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if name == "style" and "display:none" in value.replace(" ", ""):
@@ -72,6 +76,17 @@ def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def _furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Names that hint at furniture but may also stand on a wrapper of the article; ``no-sidebar`` gives ``-sidebar``."""
+    if tag in ("html", "body", "main", "article"):
+        return frozenset()
+    labels = [_NAME.findall(x) for name, value in attributes if name in ("class", "id") for x in (value or "").lower().split()]
+    found = {"-" * (i > 0) + x for label in labels for i, x in enumerate(label) if x in DROPPED_NAMES}
+    if tag == "form" or any(name == "role" and (value or "").strip().lower() == "form" for name, value in attributes):
+        found.add("form")
+    return frozenset(found)
+
+
 class PageTree(HTMLParser):
     """Builds the tree of a page, however broken its markup is."""
 
@@ -90,7 +105,7 @@ class PageTree(HTMLParser):
             self._close({"a"}, BLOCK_TAGS)
         if self.at.tag == "head" and tag in BLOCK_TAGS:
             self.at = self.at.parent or self.root
-        new = Element(tag, self.at, _furniture(tag, attrs))
+        new = Element(tag, self.at, _furniture(tag, attrs), _furniture_names(tag, attrs))
         self.at.parts.append(new)
         if tag not in VOID_TAGS:
             self.at = new
@@ -125,6 +140,34 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def drop_named(root: Element) -> None:
+    """Drop elements with furniture names, but for those that hold the page's article.
+
+    That is its only ``article`` or ``main`` element or, without one, most of the text outside links.  Comments, adverts
+    and the like do not count as text, unless the page has no other.
+    """
+    for others in (OTHER_TEXTS, frozenset()):
+        nodes, todo = [], [root]
+        while todo:
+            node = todo.pop()
+            nodes.append(node)
+            todo.extend(x for x in node.children() if x.names.isdisjoint(others))
+        held: dict[int, tuple[int, int]] = {}
+        for node in reversed(nodes):
+            inner = [held[id(x)] for x in node.children() if id(x) in held]
+            chars = 0 if node.tag == "a" else sum(len("".join(x.split())) for x in node.parts if isinstance(x, str)) + sum(x[0] for x in inner)
+            held[id(node)] = chars, (node.tag in ("article", "main")) + sum(x[1] for x in inner)
+        if held[id(root)][0]:
+            break
+    whole, articles = held[id(root)]
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        chars, inside = held.get(id(node), (0, 0))
+        node.dropped = node.dropped or bool(node.names) and not (inside == 1 if articles == 1 else 2 * chars > whole)
+        todo.extend(node.children() if not node.dropped else ())
+
+
 def score_densities(root: Element) -> list[Element]:
     """Composite text density of every element and the sum over its children; parents come before children."""
     nodes = _in_order(root)
@@ -154,8 +197,8 @@ def _densest(root: Element) -> Element:
     return max(_in_order(root), key=lambda x: x.sum or x.density)
 
 
-def main_element(root: Element) -> Element:
-    """The smallest element that holds every dense part of the page, widened to an enclosing article."""
+def main_element(root: Element) -> tuple[Element, set[int]]:
+    """The smallest element that holds every dense part of the page, widened to an enclosing article, and the parts' ids."""
     score_densities(root)
     best = _densest(root)
     path, least = best, best.density
@@ -180,7 +223,7 @@ def main_element(root: Element) -> Element:
     up = common
     while up is not None and up.tag not in ("article", "main"):
         up = up.parent
-    return up or common
+    return up or common, {*map(id, distinct), *([id(up)] if up is not None and up.tag == "article" else [])}
 
 
 def _link_list(node: Element) -> bool:
@@ -195,7 +238,10 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     blocks: list[list[str]] = [[]]
-    todo: list[str | Element | None] = [main_element(tree.root)]
+    drop_named(tree.root)
+    article, dense = main_element(tree.root)
+    todo: list[str | Element | None] = [article]
+    inside: set[int] = set()
     while todo:
         part = todo.pop()
         if part is None:
@@ -204,7 +250,9 @@ def main_text(html: str | None) -> str:
             blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif not part.dropped and not _link_list(part):
+        elif not part.dropped and (id(part) in dense or id(part) in inside or not _link_list(part)):
+            if id(part) in dense or id(part) in inside:
+                inside.update(map(id, part.children()))
             inner = list(reversed(part.parts))
             if part.tag in BLOCK_TAGS:
                 blocks.append([])
