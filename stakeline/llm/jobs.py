@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.llm.centroids import cluster_vectors
 from stakeline.llm.extract import extract_pages
 from stakeline.llm.lattice import near_vectors
 from stakeline.llm.likelihood import judge_texts
@@ -17,7 +18,9 @@ from stakeline.llm.quality import QualityModel, fit_quality, score_quality, stat
 from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.suffixes import repeated_passages
+from stakeline.llm.token_store import encode_ids, read_documents, write_store
 from stakeline.llm.urls import judge_urls, url_path
+from stakeline.session import scratch_dir
 from stakeline.sources.staging import staged
 from stakeline.sources.tables import read_table
 
@@ -113,3 +116,20 @@ def secret_findings(spark: SparkSession, base: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words or more that several documents share, as word ranges per document."""
     return repeated_passages(read_table(spark, base, "documents"))
+
+
+def stored_tokens(spark: SparkSession, base: str, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes the ids of all documents to a token store and reads it back: place, length and checksum of each document.
+
+    ``tokenizer`` is the path of a ``tokenizers`` model that drops white space; it defaults to the one in the folder
+    that ``TOKENIZER_DIR`` names.  ``out`` is a new folder for the store, by default one below the checkpoint folder.
+    """
+    model = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text()
+    store = out or scratch_dir(spark, "token-store")
+    write_store(encode_ids(read_table(spark, base, "documents"), model, end_id=1), store)
+    return read_documents(spark, store).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every embedding after three rounds over 16 centroids, in exact integers, with the clusters' inertia."""
+    return cluster_vectors(read_table(spark, base, "embeddings"))
