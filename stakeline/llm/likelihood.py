@@ -50,7 +50,8 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[
 def ngram_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS) -> np.ndarray:
     """``log(trusted / raw)`` of every bucket, counted over all texts and over all trusted ones.
 
-    ``trusted`` holds the keys of the trusted corpus, of any number.  Each task adds up its own counts and sends one
+    ``trusted`` holds the keys of the trusted corpus, of any number, so texts and keys meet in a shuffled join whatever
+    their sizes; the keys are the hashed side and texts are not sorted.  Each task adds up its own counts and sends one
     row per bucket; the result holds ``buckets`` numbers whatever the input's size.  Counts are smoothed towards the
     raw distribution, so that without trusted texts every ratio is zero.
     """
@@ -67,7 +68,7 @@ def ngram_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
         found = rows.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "bucket long, n double")
         return found.select("bucket", *[(F.col("n") if x == name else F.lit(0.0)).alias(x) for x in ("raw", "good")])
 
-    both = counted(docs, "raw").union(counted(docs.join(trusted.select(key), key, "left_semi"), "good"))
+    both = counted(docs, "raw").union(counted(docs.select(key, text).join(trusted.select(key).hint("shuffle_hash"), key, "left_semi"), "good"))
     counts = both.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
     raw, good = np.zeros(buckets), np.zeros(buckets)
     raw[counts.bucket], good[counts.bucket] = counts.raw, counts.good
