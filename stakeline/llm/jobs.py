@@ -18,7 +18,7 @@ from stakeline.llm.quality import QualityModel, fit_quality, score_quality, stat
 from stakeline.llm.secret_scan import find_secrets
 from stakeline.llm.simhash import near_duplicates
 from stakeline.llm.suffixes import repeated_passages
-from stakeline.llm.token_store import encode_ids, read_documents, write_store
+from stakeline.llm.token_store import read_documents, store_texts
 from stakeline.llm.urls import judge_urls, url_path
 from stakeline.session import scratch_dir
 from stakeline.sources.staging import staged
@@ -126,7 +126,7 @@ def stored_tokens(spark: SparkSession, base: str, tokenizer: str | None = None,
     """
     model = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text()
     store = out or scratch_dir(spark, "token-store")
-    write_store(encode_ids(read_table(spark, base, "documents"), model, end_id=1), store)
+    store_texts(read_table(spark, base, "documents"), model, 1, store)
     return read_documents(spark, store).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -151,12 +151,16 @@ def encode_ids(docs: DataFrame, model: str, end_id: int, key: str = "doc_id", te
     return docs.select(key, F.col(text).cast("string").alias("text")).mapInArrow(encode, f"key {docs.schema[key].dataType.simpleString()}, ids binary")
 
 
-def write_store(encoded: DataFrame, path: str, record_tokens: int = RECORD_TOKENS) -> None:
-    """Write the documents of ``encoded`` (``key, ids`` as from ``encode_ids``) to a store, in ascending order of keys.
+def store_texts(docs: DataFrame, model: str, end_id: int, path: str, key: str = "doc_id", text: str = "text",
+                record_tokens: int = RECORD_TOKENS) -> None:
+    """Write the ids of all texts (see ``encode_ids``) to a store, in ascending order of keys.
 
-    Rows without a key come first, and rows with equal keys follow each other by their ids.  Sorted runs are written in
-    parallel, so an interrupted task is repeated by itself.
+    Rows without a key come first, and rows with equal keys follow each other by a hash of their texts.  Texts are put
+    in order before they are encoded, because a sort reads its rows twice.  Sorted runs are written in parallel, so an
+    interrupted task is repeated by itself.
     """
+    order = [F.col(key), F.xxhash64(text)]
+    encoded = encode_ids(docs.select(key, text).repartitionByRange(*order).sortWithinPartitions(*order), model, end_id, key, text)
 
     kind = encoded.schema["key"].dataType.simpleString()
 
@@ -184,10 +188,7 @@ def write_store(encoded: DataFrame, path: str, record_tokens: int = RECORD_TOKEN
         if held:
             yield record()
 
-    order = ["key", F.xxhash64("ids")]
-    packed = encoded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        pack, f"shard int, first long, keys array<{kind}>, counts array<long>, codes binary"
-    )
+    packed = encoded.mapInArrow(pack, f"shard int, first long, keys array<{kind}>, counts array<long>, codes binary")
     packed.write.option("compression", "zstd").parquet(path)
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from stakeline.llm.centroids import cluster_vectors, nearest
 from stakeline.llm.negatives import RTree, hard_negatives
-from stakeline.llm.token_store import PackedIds, encode_ids, pack_ids, read_documents, read_tokens, write_store
+from stakeline.llm.token_store import PackedIds, pack_ids, read_documents, read_tokens, store_texts
 from stakeline.session import scratch_dir
 
 CLASHING = ["key", "v", "raw", "size", "part", "cluster", "hash", "target", "rank", "ids", "shard", "first"]
@@ -117,7 +117,7 @@ def test_token_store_returns_every_document_in_order(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(4).select("*", *[F.lit(1).alias(x) for x in CLASHING])
     plain = Tokenizer.from_file(str(model))
     path = scratch_dir(spark, "test-store")
-    write_store(encode_ids(docs, model.read_text(), end_id=1), path, record_tokens=5000)
+    store_texts(docs, model.read_text(), 1, path, record_tokens=5000)
     got = read_documents(spark, path).orderBy("start").collect()
     assert [x.key for x in got] == sorted((i for i, _ in rows), key=lambda x: (x is not None, x))
     found = [(x.key, np.frombuffer(x.ids, "<u4").tolist()) for x in got]
@@ -130,5 +130,5 @@ def test_token_store_returns_every_document_in_order(spark):
     assert sorted(map(tuple, read_tokens(spark, path, wanted).collect())) == sorted((k, p, ids[k][p]) for k, p in [(1, 0), (1, 2999), (2, 1)])
 
     empty = scratch_dir(spark, "test-store")
-    write_store(encode_ids(docs.limit(0), model.read_text(), end_id=1), empty)
+    store_texts(docs.limit(0), model.read_text(), 1, empty)
     assert read_documents(spark, empty).count() == 0
