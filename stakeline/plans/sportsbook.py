@@ -92,7 +92,8 @@ def _settled_aggs(has_outcome: bool, is_settled: F.Column) -> list[F.Column]:
     ]
 
 
-def _settled_finish(df: DataFrame, has_outcome: bool) -> DataFrame:
+def with_settled_rates(df: DataFrame, has_outcome: bool = True) -> DataFrame:
+    """The settled columns of the mart out of exact sums per day."""
     ggr = F.col("_settled_stake") - F.col("_settled_winnings")
     rate = (lambda c: safe_ratio(c, "_settled_stake")) if has_outcome else (lambda c: F.lit(0.0))
     return (
@@ -141,7 +142,7 @@ def settled_from_current(cur: DataFrame) -> DataFrame:
     has_outcome = "outcometype" in cur.columns
     settled = cur.where((_status(cur) == SETTLED_STATUS) & F.col("paymentdate").isNotNull())
     agg = settled.groupBy(day("paymentdate").alias("date")).agg(*_settled_aggs(has_outcome, F.lit(True)))
-    return _settled_finish(agg, has_outcome).select("date", *SETTLED_COLUMNS)
+    return with_settled_rates(agg, has_outcome).select("date", *SETTLED_COLUMNS)
 
 
 def _settled_schema() -> str:
@@ -196,7 +197,7 @@ def daily_from_current(cur: DataFrame) -> DataFrame:
         ),
         *_settled_aggs(has_outcome, settled),
     )
-    return _settled_finish(agg, has_outcome).select(*DAILY_COLUMNS)
+    return with_settled_rates(agg, has_outcome).select(*DAILY_COLUMNS)
 
 
 def daily_placement_basis(betslips: DataFrame) -> DataFrame:

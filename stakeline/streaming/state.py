@@ -1,12 +1,11 @@
-"""Streaming upkeep of the current state of a change log.
-
-New batches of the landed log arrive as files.  Each micro-batch writes the
-newest versions it brought as a part of its own, named by its epoch, beside
-all earlier parts; readers resolve versions over the parts.  So a micro-batch
-writes as much as it brought, no stored row is ever overwritten by later
-ones, and a micro-batch that is replayed after a failure rewrites its own
-part and nothing else.  Now and then the resolved state is written to a new
-base folder, and only a last small write switches readers over to it.
+"""Streaming upkeep of the current state of a change log, held in Spark's own state store.
+
+New batches of the landed log arrive as files.  A stateful aggregation keeps the greatest version of every key, so a
+late older version changes nothing and a restart resumes from the checkpoint.  The table is read straight from the
+state of the last committed micro-batch.
+
+The state lies in the executors' memory by default.  For states beyond it, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider before the first start.
 """
 
 from __future__ import annotations
@@ -14,104 +13,62 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
-from stakeline.operators.versions import current_state
-from stakeline.sources.staging import staged
-from stakeline.sources.tables import read_if_present
-
-EPOCH = "_epoch"
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class StateSpec:
-    """Key, canonical version order and kept columns of a current-state table.
-
-    Every ``compact_every`` micro-batches the state is written anew as a base.
-    A state folder belongs to one stream checkpoint, whose epochs name its parts.
-    """
+    """Key, canonical version order and kept columns of a current-state table."""
 
     key: str
     order: Sequence[str]
     columns: Sequence[str]
-    compact_every: int = 50
-
-
-def read_state(spark: SparkSession, state_path: str, schema: StructType, spec: StateSpec,
-               before: int | None = None) -> DataFrame:
-    """The current rows after all micro-batches, or after those before the epoch ``before``."""
-    bases = read_if_present(spark, f"{state_path}/bases", f"{EPOCH} long")
-    parts = read_if_present(spark, f"{state_path}/changes", StructType([*schema, StructField(EPOCH, LongType())]))
-    if before is not None:
-        bases, parts = bases.where(F.col(EPOCH) < before), parts.where(F.col(EPOCH) < before)
-    base = bases.agg(F.max(EPOCH)).first()[0]
-    if base is None:
-        rows = parts.drop(EPOCH)
-    else:
-        rows = parts.where(F.col(EPOCH) > base).drop(EPOCH)
-        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{state_path}/base-{base}"))
-    return current_state(rows, spec.key, spec.order)
-
-
-def merge_batch(batch: DataFrame, epoch: int, state_path: str, spec: StateSpec,
-                on_change: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None) -> None:
-    """Add one batch of landed versions to the state as the part ``epoch``.
-
-    ``on_change(old_rows, new_rows, state)`` is called after the write with
-    the rows of the batch's keys before and after it, and the whole state.
-    """
-    spark = batch.sparkSession
-    incoming = staged(current_state(batch.select(*spec.columns), spec.key, spec.order), "micro-batch")
-    if incoming.isEmpty():
-        return
-    schema = incoming.schema
-    (
-        incoming.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(f"{state_path}/changes")
-    )
-    if on_change is not None:
-        keys = incoming.select(spec.key)
-        old = staged(read_state(spark, state_path, schema, spec, before=epoch).join(keys, spec.key, "left_semi"), "old-rows")
-        new = current_state(old.unionByName(incoming), spec.key, spec.order)
-        on_change(old, new, read_state(spark, state_path, schema, spec, before=epoch + 1))
-    switched = read_if_present(spark, f"{state_path}/bases", f"{EPOCH} long").where(F.col(EPOCH) == epoch)
-    if (epoch + 1) % spec.compact_every == 0 and switched.isEmpty():
-        read_state(spark, state_path, schema, spec, before=epoch + 1).write.mode("overwrite").parquet(f"{state_path}/base-{epoch}")
-        spark.createDataFrame([(epoch,)], f"{EPOCH} long").coalesce(1).write.mode("append").parquet(f"{state_path}/bases")
-
-
-def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructType, spec: StateSpec,
-                         state_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         on_change: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None
-                         ) -> StreamingQuery:
-    """Start a stream that keeps ``state_path`` equal to the current state of the landed log.
-
-    Runs with ``availableNow``: it processes everything landed so far and
-    stops; started again on the same ``checkpoint`` it resumes after the last
-    committed micro-batch without losing or repeating one.
-    """
+
+    def version(self, *more: Column) -> Column:
+        """All kept columns but the key as one value that compares as versions do; a null loses."""
+        first = [c for c in self.order if c in self.columns and c != self.key]
+        rest = [c for c in self.columns if c not in first and c != self.key]
+        return F.struct(*first, *rest, *more)
+
+
+def read_changes(spark: SparkSession, log_path: str, log_schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed log as a stream of its files."""
     reader = spark.readStream.schema(log_schema).option("basePath", log_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(log_path)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, epoch_id, state_path, spec, on_change)
+    return reader.parquet(log_path)
 
-    return (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
 
+def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructType, spec: StateSpec, checkpoint: str,
+                         max_files_per_trigger: int | None = None,
+                         publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start a stream that keeps the newest version of every key of the landed log.
 
-def current_table(spark: SparkSession, state_path: str, log_schema: StructType, spec: StateSpec) -> DataFrame:
-    """The maintained state; empty before the first micro-batch."""
-    return read_state(spark, state_path, StructType([log_schema[c] for c in spec.columns]), spec)
+    It processes everything landed so far and stops; started again on the same ``checkpoint`` it resumes after the last
+    committed micro-batch without losing or repeating one.  ``publish(rows, epoch)``, if given, receives the current
+    rows of the keys that a micro-batch brought; after a failure it can receive the same ones again.
+    """
+    log = read_changes(spark, log_path, log_schema, max_files_per_trigger)
+    newest = log.groupBy(spec.key).agg(F.max(spec.version()).alias("newest"))
+    current = newest.select(spec.key, "newest.*").select(*spec.columns)
+    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return (writer.foreachBatch(publish) if publish else writer.format("noop")).start()
+
+
+def current_table(spark: SparkSession, checkpoint: str, log_schema: StructType, spec: StateSpec) -> DataFrame:
+    """The maintained table, as of the last committed micro-batch; empty before the first."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith("STDS_"):
+            raise
+        return spark.createDataFrame([], StructType([log_schema[c] for c in spec.columns]))
+    # The value holds one column, the greatest version.
+    return state.select("key.*", "value.*").toDF(spec.key, "newest").select(spec.key, "newest.*").select(*spec.columns)
 
 
 def feed_spec(feed: str, columns: Sequence[str]) -> StateSpec:

@@ -40,24 +40,38 @@ def _land(spark, log, waves, first=0):
         landing.append_increment(spark.createDataFrame(rows, SCHEMA), log, f"b{i}")
 
 
-def test_stream_current_state_and_daily_mart_equal_batch_after_restart(spark):
-    root = tempfile.mkdtemp(prefix="stakeline-stream-")
-    log, state, mart, ckpt = f"{root}/log", f"{root}/state", f"{root}/mart", f"{root}/ckpt"
-    schema = spark.createDataFrame([], SCHEMA).withColumn("batch_id", F.lit("")).schema
-    _land(spark, log, WAVES[:1])
-    stream_marts.stream_betslips_daily(spark, log, schema, state, mart, ckpt).awaitTermination()
-    _land(spark, log, [WAVES[1]], first=1)
-    stream_marts.stream_betslips_daily(spark, log, schema, state, mart, ckpt).awaitTermination()
-
-    everything = spark.createDataFrame([r for w in WAVES for r in w], SCHEMA)
-    got_state = stream_state.current_table(spark, state, schema, stream_marts.BETSLIP_STATE)
-    expected_state = current_betslips(everything).select(*got_state.columns)
-    assert sorted(tuple(r) for r in got_state.collect()) == sorted(tuple(r) for r in expected_state.collect())
-    assert got_state.count() == 3
-
-    expected = sorted(tuple(r) for r in betslips_daily(everything).collect())
-    got = sorted(tuple(r) for r in stream_marts.read_daily_mart(spark, mart).collect())
-    assert got == expected
+def _log_schema(frame):
+    return frame.withColumn("batch_id", F.lit("")).schema
+
+
+def _rows(frame):
+    return sorted(map(tuple, frame.collect()), key=str)
+
+
+def _stream_both(spark, root, waves):
+    schema = _log_schema(spark.createDataFrame([], SCHEMA))
+    spec = stream_state.feed_spec("betslips", schema.fieldNames()[:-1])
+    for i, wave in enumerate(waves):
+        _land(spark, f"{root}/log", [wave], first=i)
+        stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/state").awaitTermination()
+        stream_marts.stream_betslips_daily(spark, f"{root}/log", schema, root, f"{root}/days").awaitTermination()
+    return _rows(stream_state.current_table(spark, f"{root}/state", schema, spec)), _rows(stream_marts.read_daily_mart(spark, root))
+
+
+def test_streams_equal_batch_after_restarts_and_late_versions(spark):
+    for waves in (WAVES, WAVES[::-1], [WAVES[0], WAVES[0], WAVES[1]], [[WAVES[0][1]], [WAVES[1][1]]]):
+        everything = spark.createDataFrame([r for w in waves for r in w], SCHEMA)
+        state, mart = _stream_both(spark, tempfile.mkdtemp(prefix="stakeline-stream-"), waves)
+        assert state == _rows(current_betslips(everything))
+        assert mart == _rows(betslips_daily(everything))
+
+
+def test_a_slip_that_changes_its_player_and_day_leaves_no_trace(spark):
+    first = [_row(1, 7, T(2024, 3, 1), None, T(2024, 3, 1), 10, 0, "In Progress", "In Progress")]
+    moved = [_row(1, 8, T(2024, 3, 2), T(2024, 3, 2), T(2024, 3, 2), 11, 0, "Paid - Closed", "Losing")]
+    _, mart = _stream_both(spark, tempfile.mkdtemp(prefix="stakeline-stream-move-"), [first, moved])
+    assert mart == _rows(betslips_daily(spark.createDataFrame(first + moved, SCHEMA)))
+    assert len(mart) == 1
 
 
 def test_any_feed_state_streams_to_its_batch_current_state(spark, sf001):
@@ -70,51 +84,25 @@ def test_any_feed_state_streams_to_its_batch_current_state(spark, sf001):
     for b in (2, 0, 1):
         landing.append_increment(transfers.where(part == b), f"{root}/log", f"b{b}")
     spec = stream_state.feed_spec("transfers", transfers.columns)
-    schema = transfers.withColumn("batch_id", F.lit("")).schema
-    stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/state", f"{root}/ckpt", 1
-                                      ).awaitTermination()
-    got = stream_state.current_table(spark, f"{root}/state", schema, spec)
-    expected = current_transfers(transfers)
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
-
-
-def _stream_daily(spark, root, spec_waves):
-    schema = spark.createDataFrame([], SCHEMA).withColumn("batch_id", F.lit("")).schema
-    for i, wave in enumerate(spec_waves):
-        _land(spark, f"{root}/log", [wave], first=i)
-        stream_marts.stream_betslips_daily(
-            spark, f"{root}/log", schema, f"{root}/state", f"{root}/mart", f"{root}/ckpt"
-        ).awaitTermination()
-    return sorted(tuple(r) for r in stream_marts.read_daily_mart(spark, f"{root}/mart").collect())
-
-
-def test_first_batch_may_hold_only_open_slips(spark):
-    root = tempfile.mkdtemp(prefix="stakeline-stream-open-")
-    waves = [[WAVES[0][1]], [WAVES[1][1]]]
-    expected = sorted(tuple(r) for r in betslips_daily(spark.createDataFrame([r for w in waves for r in w], SCHEMA)).collect())
-    assert _stream_daily(spark, root, waves) == expected
-
-
-def test_a_failed_and_replayed_batch_loses_nothing_and_compaction_keeps_the_state(spark):
-    root = tempfile.mkdtemp(prefix="stakeline-stream-fail-")
-    spec = stream_state.StateSpec("betslipid", stream_marts.BETSLIP_STATE.order, stream_marts.BETSLIP_STATE.columns, compact_every=2)
-    waves = [spark.createDataFrame(w, SCHEMA) for w in WAVES]
-
-    def fail(*_):
-        raise RuntimeError("lost in the middle of a micro-batch")
-
-    stream_state.merge_batch(waves[0], 0, root, spec)
-    for _ in range(2):
-        try:
-            stream_state.merge_batch(waves[1], 1, root, spec, fail)
-        except RuntimeError:
-            pass
-    for _ in range(2):
-        stream_state.merge_batch(waves[1], 1, root, spec)
-    stream_state.merge_batch(waves[0], 2, root, spec)
-    got = stream_state.current_table(spark, root, waves[0].schema, spec)
-    expected = current_betslips(waves[0].union(waves[1])).select(*got.columns)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    schema = _log_schema(transfers)
+    assert stream_state.current_table(spark, f"{root}/ckpt", schema, spec).count() == 0
+    stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/ckpt", 1).awaitTermination()
+    got = stream_state.current_table(spark, f"{root}/ckpt", schema, spec)
+    assert _rows(got) == _rows(current_transfers(transfers))
+
+
+def test_a_replayed_micro_batch_counts_once_and_reads_only_its_days(spark):
+    root = tempfile.mkdtemp(prefix="stakeline-stream-replay-")
+    spec = stream_marts.BETSLIP_VERSIONS
+    slips = [current_betslips(spark.createDataFrame(w, SCHEMA)) for w in WAVES]
+    brought = [s.select(spec.key, F.lit(None).cast(s.select(spec.version().alias("v")).schema["v"].dataType).alias("old"), spec.version().alias("new")) for s in slips]
+    other_days = brought[0].where("betslipid = 1")
+    stream_marts.apply_changes(other_days, 0, root)
+    before = _rows(stream_marts.read_daily_mart(spark, root))
+    for _ in range(3):
+        stream_marts.apply_changes(brought[1].where("betslipid = 3"), 1, root)
+    after = _rows(stream_marts.read_daily_mart(spark, root))
+    assert len(after) == len(before) + 1 and set(before) < set(after)
 
 
 def test_an_unreadable_table_is_not_taken_for_a_new_one(spark):
