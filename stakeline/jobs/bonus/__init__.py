@@ -51,3 +51,9 @@ def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
 def freebet_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Free bets issued, used, expired and pending."""
     return B.freebet_funnel(Tables(spark, base).freebets)
+
+
+def campaign_return(spark: SparkSession, base: str, today: str = "2024-06-30") -> DataFrame:
+    """Revenue of each campaign's players in the 30 days from their first bonus against the 30 before, less the cost."""
+    t = Tables(spark, base)
+    return B.campaign_return(t.campaigns, t.bonus_grants, t.betslips, t.casino_play, today)

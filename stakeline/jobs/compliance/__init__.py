@@ -39,3 +39,9 @@ def import_status(spark: SparkSession, base: str, as_of: str | None = None) -> D
     runs = Tables(spark, base).import_runs.distinct()
     newest = as_of or str(runs.agg(F.max("started_at")).first()[0])
     return profiles.import_status(runs, newest)
+
+
+def unplayed_withdrawals(spark: SparkSession, base: str) -> DataFrame:
+    """Deposited money that players withdraw again without having played it, per player and day."""
+    t = Tables(spark, base)
+    return C.unplayed_withdrawals(t.transfers, t.betslips, t.casino_play)

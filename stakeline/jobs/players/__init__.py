@@ -65,3 +65,9 @@ def conversion_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Registration-day cohorts with 7- and 30-day deposit conversion."""
     t = Tables(spark, base)
     return P.conversion_cohorts(t.players, t.first_deposits)
+
+
+def first_deposit_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each monthly registration cohort that has deposited n days after registering."""
+    t = Tables(spark, base)
+    return P.first_deposit_curve(t.players, t.first_deposits)

@@ -99,14 +99,13 @@ class WordEncoder:
         self.begin, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words; ``hashes`` are in ascending order."""
         found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begin = np.cumsum(sizes) - sizes + len(self.ids)
         self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))))
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known)
-        self.known = known[order]
-        self.begin, self.size = np.concatenate((self.begin, begin))[order], np.concatenate((self.size, sizes))[order]
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.begin, self.size = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.begin, begin), (self.size, sizes)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and the n + 1 offsets of each text's ids."""

@@ -7,10 +7,11 @@ credit.  The status filter runs after versions are collapsed, never before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.columns import (
+    SETTLED_STATUS,
     SPEND_BONUS_STATUS_IDS,
     SPEND_BONUS_STATUS_TEXTS,
     as_double,
@@ -21,6 +22,8 @@ from stakeline.functions.columns import (
 )
 from stakeline.operators.scalars import side_by_side
 from stakeline.operators.versions import current_state
+from stakeline.plans.casino import current_casino
+from stakeline.plans.sportsbook import current_betslips
 
 KEY = "bonusid"
 # Version order of a bonus grant: landing cursor, change time, then status and amount.
@@ -230,3 +233,39 @@ def freebet_funnel(freebets: DataFrame) -> DataFrame:
     return stages.select(
         F.col("s.stage").alias("stage"), F.col("s.count").alias("count"), pct("s.count", "issued").alias("pct")
     ).orderBy(F.col("s.ord"))
+
+
+def campaign_return(campaigns: DataFrame, bonuses: DataFrame, betslips: DataFrame, casino: DataFrame, today: str, days: int = 30) -> DataFrame:
+    """Whether each campaign pays: its players' revenue in the ``days`` from their first bonus and in those before it.
+
+    Revenue is GGR of settled slips by payment day and of casino play.  Players whose days are not over by ``today``
+    count as running and nowhere else.  A player counts in each of their campaigns.
+    """
+    grants = spend_bonuses(bonuses, ["userid", "campaignid", "insertdate", "amount"]).where("insertdate is not null and campaignid is not null").groupBy(
+        "campaignid", "userid", day("insertdate").alias("date")
+    ).agg(F.sum(money("amount")).alias("amount"))
+    first = F.min("date").over(Window.partitionBy("campaignid", "userid"))
+    granted = grants.withColumn("day", F.datediff("date", first)).withColumn("first", first)
+    running = F.date_add("first", days - 1) > F.to_date(F.lit(today))
+    members = granted.groupBy("campaignid", "userid", "first").agg(F.sum(F.when(F.col("day") < days, F.col("amount"))).alias("cost")).withColumn("running", running)
+
+    slips = current_betslips(betslips, ["userid", "paymentdate", "stake", "winnings", "betslipstatus"]).where(F.col("betslipstatus") == SETTLED_STATUS)
+    rounds = current_casino(casino, ["userid", "placementdate", "stake", "winnings"])
+    won = (money("stake") - money("winnings")).alias("ggr")
+    # At most one row per player and day meets the campaigns.
+    revenue = slips.select("userid", day("paymentdate").alias("date"), won).unionByName(rounds.select("userid", day("placementdate").alias("date"), won)).where(
+        "userid is not null and date is not null"
+    ).groupBy("userid", "date").agg(F.sum("ggr").alias("ggr"))
+    since = F.datediff("date", "first")
+    earned = members.where("not running").join(revenue, "userid").where(since.between(-days, days - 1)).groupBy("campaignid").agg(
+        F.sum(F.when(since < 0, F.col("ggr"))).alias("before"), F.sum(F.when(since >= 0, F.col("ggr"))).alias("after")
+    )
+    counts = members.groupBy("campaignid").agg(
+        F.count_if(~F.col("running")).alias("players"), F.count_if("running").alias("running"), F.sum(F.when(~F.col("running"), F.col("cost"))).alias("cost")
+    )
+    none = F.lit(0).cast("decimal(38,4)")
+    cost, before, after = (F.coalesce(F.col(x).cast("decimal(38,4)"), none) for x in ("cost", "before", "after"))
+    return campaigns.select("campaignid").join(counts, "campaignid", "left").join(earned, "campaignid", "left").select(
+        "campaignid", F.coalesce("players", F.lit(0)).alias("players"), F.coalesce("running", F.lit(0)).alias("running"), as_double(cost).alias("bonus_cost"),
+        as_double(before).alias("ggr_before"), as_double(after).alias("ggr_after"), as_double(after - before - cost).alias("net_return"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.functions.columns import as_double, clean_label, day, money, norm_text
+from stakeline.functions.columns import CANCELLED_OUTCOME, as_double, clean_label, day, money, norm_text
 from stakeline.plans.casino import current_casino
 from stakeline.plans.payments import classify_transfers, current_transfers
 from stakeline.plans.sportsbook import current_betslips
@@ -78,3 +78,37 @@ def upcoming_events(program: DataFrame, as_of: str, limit: int = 20) -> DataFram
     """The next ``limit`` enabled events that start at ``as_of`` or later, soonest first."""
     enabled = F.coalesce(norm_text("status"), F.lit("enabled")) == "enabled"
     return program.where((F.col("startdate") >= F.lit(as_of).cast("timestamp_ntz")) & enabled).orderBy("startdate", "eventid").limit(limit)
+
+
+def unplayed_withdrawals(transfers: DataFrame, betslips: DataFrame, casino: DataFrame) -> DataFrame:
+    """Per player and day: withdrawn money that was deposited but never played.
+
+    Within a day deposits come first, then play, then withdrawals.  Unplayed money grows by deposits, falls by stakes and
+    withdrawals and never below 0, so it is the running balance less the lowest it ever was: two window sums over one row
+    per player and day, and no state carried from row to row.  Only accepted transfers count, and no cancelled slips.
+    """
+    moves = classify_transfers(current_transfers(transfers, [
+        "date", "userid", "amount", "transactionamounttypeid", "transactionamounttype", "transactionmanagementstatus"
+    ])).where(F.col("status_bucket").isin("accepted", "system"))
+    slips = current_betslips(betslips, ["userid", "placementdate", "stake", "betslipstatus", "outcometype"]).where(
+        ~(F.col("betslipstatus").eqNullSafe(CANCELLED_OUTCOME) | F.col("outcometype").eqNullSafe(CANCELLED_OUTCOME))
+    )
+    rounds = current_casino(casino, ["userid", "placementdate", "stake"])
+    stakes = slips.select("userid", "placementdate", "stake").unionByName(rounds.select("userid", "placementdate", "stake"))
+    paid = {"deposits": "is_deposit", "withdrawals": "is_withdrawal"}
+    facts = moves.select("userid", day("date").alias("date"), *[F.when(F.col(mark), F.col("amount_abs")).alias(x) for x, mark in paid.items()]).unionByName(
+        stakes.select("userid", day("placementdate").alias("date"), money("stake").alias("stake")), allowMissingColumns=True
+    )
+    none = F.lit(0).cast("decimal(28,4)")
+    days = facts.where("userid is not null and date is not null").groupBy("userid", "date").agg(
+        *[F.coalesce(F.sum(x).cast("decimal(28,4)"), none).alias(x) for x in ("deposits", "stake", "withdrawals")]
+    )
+    order = Window.partitionBy("userid").orderBy("date")
+    balance = days.withColumn("left", F.sum(F.col("deposits") - F.col("stake") - F.col("withdrawals")).over(order))
+    lowest = F.min("left").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    played = F.col("left") + F.col("withdrawals")
+    unplayed = balance.withColumn("unplayed", played - F.least(none, F.coalesce(lowest, none), played))
+    returned = F.least("unplayed", "withdrawals")
+    return unplayed.where(returned > 0).select(
+        "userid", "date", *[as_double(x).alias(x) for x in ("deposits", "stake", "withdrawals", "unplayed")], as_double(returned).alias("returned")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions.columns import clean_label, day, norm_text, not_test_user, pct
@@ -255,3 +255,25 @@ def conversion_cohorts(players: DataFrame, first_deposits: DataFrame, start: str
     if end is not None:
         out = out.where(F.col("date") <= F.to_date(F.lit(end)))
     return out
+
+
+def first_deposit_curve(players: DataFrame, first_deposits: DataFrame) -> DataFrame:
+    """Per monthly registration cohort and day after registration: the share that has deposited by then, in percent.
+
+    A product-limit (Kaplan-Meier) estimate: a player counts as at risk only as long as the data reaches, so recent
+    registrations are not taken for players who never deposit.  Days without a first deposit have no row.  Players
+    registered after the newest first deposit are left out.
+    """
+    lag = registration_deposit_lag(players, first_deposits)
+    newest = first_deposit_times(first_deposits).agg(day(F.max("first_deposit")).alias("newest"))
+    observed = F.datediff("newest", "date")
+    users = with_values(lag, newest).where(observed >= 0)
+    leaves = users.groupBy(F.trunc("date", "month").alias("cohort_month"), F.coalesce("lag_days", observed).alias("day")).agg(
+        F.count("*").alias("players"), F.count("lag_days").alias("deposits")
+    )
+    # One row per cohort and day from here on.
+    later = Window.partitionBy("cohort_month").orderBy(F.desc("day"))
+    until = Window.partitionBy("cohort_month").orderBy("day")
+    steps = leaves.withColumn("at_risk", F.sum("players").over(later)).where("deposits > 0")
+    stay = F.product(1 - F.col("deposits") / F.col("at_risk")).over(until)
+    return steps.select("cohort_month", F.col("day").cast("int").alias("day"), "at_risk", "deposits", (100 * (1 - stay)).alias("converted_pct"))
