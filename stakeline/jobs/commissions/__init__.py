@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.plans import commissions as K
-from stakeline.plans import players as P
+from stakeline.plans import network as N
 from stakeline.sources.tables import Tables
 
 
@@ -30,7 +30,12 @@ def top_agents(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def agent_hierarchy(spark: SparkSession, base: str) -> DataFrame:
-    """Agents by role level with their direct and network stake and commission, and players per agent."""
+    """Agents by role with their direct players, the stake of these and the agents' own commissions."""
     t = Tables(spark, base)
-    accounts = P.current_players(t.players.select("userid", "usertype", "testuser", *P.VERSION_ORDER))
-    return K.agent_hierarchy(K.tagged_commissions(t.commissions), accounts)
+    return N.agent_hierarchy(t.hierarchy, t.betslips, t.casino_play, t.commissions)
+
+
+def commission_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every commission with its reported stake and what the agent's accounts played in its period."""
+    t = Tables(spark, base)
+    return N.commission_audit(t.commissions, t.hierarchy, t.betslips, t.casino_play)

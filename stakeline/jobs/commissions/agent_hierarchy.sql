@@ -1,39 +1,32 @@
--- Agents by role level: agents earning any network commission are master agents, other agents sub-agents,
--- shop accounts shops; per agent its direct and network stake and commission (casino network stake is in
--- played), the number of agents in its level, and current players per agent over the whole network.
-WITH acc AS (
-  SELECT userid, lower(trim(usertype)) AS t FROM (
-    SELECT *, row_number() OVER (PARTITION BY userid ORDER BY dateversion DESC NULLS LAST,
-             detaildateversion DESC NULLS LAST, creationdate DESC NULLS LAST, lastlogin DESC NULLS LAST,
-             usertype DESC NULLS LAST, testuser DESC NULLS LAST) AS rn
-    FROM (SELECT userid, usertype, testuser, dateversion, detaildateversion, creationdate, lastlogin
-          FROM players WHERE coalesce(CAST(testuser AS INTEGER), 0) <> 1))
-  WHERE rn = 1),
+-- Agents by role with their direct players, the stake of these and the agents' own commissions.
+WITH slips AS (
+  SELECT * FROM betslips QUALIFY row_number() OVER (
+    PARTITION BY betslipid
+    ORDER BY __cursor__ DESC NULLS LAST, dateversion DESC NULLS LAST, detaildateversion DESC NULLS LAST, paymentdate DESC NULLS LAST,
+             placementdate DESC NULLS LAST, betslipstatus DESC NULLS LAST, outcometype DESC NULLS LAST, stake DESC NULLS LAST,
+             winnings DESC NULLS LAST, userid DESC NULLS LAST, betsliptype DESC NULLS LAST) = 1),
+rounds AS (
+  SELECT * FROM casino_play QUALIFY row_number() OVER (
+    PARTITION BY casinoid
+    ORDER BY __cursor__ DESC NULLS LAST, insertdate DESC NULLS LAST, placementdate DESC NULLS LAST, stake DESC NULLS LAST,
+             winnings DESC NULLS LAST, betsnumber DESC NULLS LAST, userid DESC NULLS LAST) = 1),
+play AS (
+  SELECT userid, 'sport' AS product, paymentdate AS t, coalesce(stake, 0) AS stake, coalesce(stake, 0) - coalesce(winnings, 0) AS ggr
+  FROM slips WHERE betslipstatus = 'Paid - Closed' AND paymentdate IS NOT NULL
+  UNION ALL SELECT userid, 'casino', placementdate, coalesce(stake, 0), coalesce(stake, 0) - coalesce(winnings, 0)
+  FROM rounds WHERE placementdate IS NOT NULL),
+roles AS (SELECT userid, lower(trim(role)) AS role, parentid FROM hierarchy),
+direct AS (
+  SELECT parentid AS agent_id, count(*) AS n, sum(s) AS stake
+  FROM roles LEFT JOIN (SELECT userid, sum(stake) AS s FROM play GROUP BY 1) USING (userid)
+  WHERE role = 'player' AND parentid <> userid GROUP BY 1),
 earned AS (
-  SELECT userid,
-    sum(CASE WHEN source_view LIKE '%direct'
-             THEN coalesce(CASE WHEN source_view = 'casino_network' THEN played ELSE stake END, 0) ELSE 0 END) AS ds,
-    sum(CASE WHEN source_view LIKE '%network'
-             THEN coalesce(CASE WHEN source_view = 'casino_network' THEN played ELSE stake END, 0) ELSE 0 END) AS ns,
-    sum(CASE WHEN source_view LIKE '%direct' THEN coalesce(commissions, 0) ELSE 0 END) AS dc,
-    sum(CASE WHEN source_view LIKE '%network' THEN coalesce(commissions, 0) ELSE 0 END) AS nc,
-    bool_or(source_view LIKE '%network') AS has_network
-  FROM commissions WHERE userid IS NOT NULL GROUP BY userid),
-roles AS (
-  SELECT coalesce(a.userid, e.userid) AS agent_id, a.t,
-         coalesce(e.ds, 0) AS ds, coalesce(e.ns, 0) AS ns, coalesce(e.dc, 0) AS dc, coalesce(e.nc, 0) AS nc,
-         CASE WHEN a.t = 'shop' THEN 'Shop' WHEN coalesce(e.has_network, false) THEN 'Master Agent'
-              ELSE 'Sub-Agent' END AS role_level
-  FROM acc a FULL JOIN earned e ON a.userid = e.userid
-  WHERE a.t IN ('agent', 'shop') OR e.has_network IS NOT NULL),
-levels AS (
-  SELECT role_level, count(*) AS n
-  FROM (SELECT role_level FROM roles UNION ALL SELECT 'Player' FROM acc WHERE t = 'player') GROUP BY 1),
-tot AS (
-  SELECT sum(n) FILTER (WHERE role_level = 'Player') AS np, sum(n) FILTER (WHERE role_level <> 'Player') AS na
-  FROM levels)
-SELECT r.agent_id, r.role_level, coalesce(upper(left(r.t, 1)) || lower(substr(r.t, 2)), 'Unknown') AS account_type,
-       CAST(l.n AS BIGINT) AS level_agents, CAST(r.ds AS DOUBLE) AS direct_stake, CAST(r.ns AS DOUBLE) AS network_stake,
-       CAST(r.dc AS DOUBLE) AS direct_commissions, CAST(r.nc AS DOUBLE) AS network_commissions,
-       CASE WHEN tot.na > 0 THEN CAST(coalesce(tot.np, 0) AS DOUBLE) / tot.na END AS players_per_agent
-FROM roles r JOIN levels l USING (role_level), tot
+  SELECT userid AS agent_id, sum(commissions) FILTER (WHERE source_view LIKE '%direct') AS d, sum(commissions) FILTER (WHERE source_view LIKE '%network') AS w
+  FROM commissions GROUP BY 1),
+agents AS (
+  SELECT r.userid AS agent_id, CASE role WHEN 'master agent' THEN 'Master Agent' ELSE 'Sub-Agent' END AS role_level, coalesce(n, 0) AS n, stake, d, w
+  FROM roles r LEFT JOIN direct ON direct.agent_id = r.userid LEFT JOIN earned ON earned.agent_id = r.userid WHERE role IN ('master agent', 'sub-agent'))
+SELECT agent_id, role_level, CAST(count(*) OVER (PARTITION BY role_level) AS BIGINT) AS level_agents, CAST(avg(n) OVER () AS DOUBLE) AS players_per_agent,
+       CAST(n AS BIGINT) AS direct_players, CAST(coalesce(stake, 0) AS DOUBLE) AS direct_stake, CAST(coalesce(d, 0) AS DOUBLE) AS direct_commissions,
+       CAST(coalesce(w, 0) AS DOUBLE) AS network_commissions
+FROM agents

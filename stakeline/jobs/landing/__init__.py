@@ -16,29 +16,41 @@ from stakeline.plans import sportsbook as S
 from stakeline.plans.marts import DailyMarts
 from stakeline.session import scratch_dir
 from stakeline.sources import exports, snapshots
-from stakeline.sources.tables import Tables, require_columns
+from stakeline.sources.landing import scan_snapshot
+from stakeline.sources.tables import Tables
 
 
 def _today() -> str:
     return dt.date.today().isoformat()
 
 
-def _checked(source: DataFrame, name: str, required: list[str]) -> DataFrame:
-    require_columns(source, required, name)
-    return source
+# Columns that each snapshot pull takes from its source.
+SNAPSHOT_COLUMNS = {
+    "balances": "userid balance credit lasttransactiondate",
+    "campaigns": "campaignid bookmakerid mastercampaignid bonustypeid withdrawaltypeid campaignstatusid manualbonusenabled "
+                 "automaticbalancetransfer automaticbonuscredit bonustype withdrawaltype campaignstatus name code insertdate "
+                 "validitystartdate validityenddate",
+    "freebets": "freebetid userid campaignid creationcouponid freebetstatusid freebetstatus amount insertdate expirydate",
+    "commissions": "source_view commissionid userid stake played winnings commissions paidbs paidnetwork creationdate datestart "
+                   "dateend commissionproduct commissiontype commissioncategory commissionstatus",
+}
+
+
+def _pulled(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return scan_snapshot(getattr(Tables(spark, base), name), SNAPSHOT_COLUMNS[name].split(), name)
 
 
 def snapshot_balances(spark: SparkSession, base: str, snapshot_id: str | None = None, out: str | None = None) -> DataFrame:
     """Dated and latest copy of the wallet balances; an empty pull keeps the old latest copy."""
     return snapshots.write_snapshot(
-        _checked(Tables(spark, base).balances, "balances", ["userid", "balance", "credit", "lasttransactiondate"]), out or scratch_dir(spark, "balances"), snapshot_id or _today()
+        _pulled(spark, base, "balances"), out or scratch_dir(spark, "balances"), snapshot_id or _today()
     )
 
 
 def snapshot_campaigns(spark: SparkSession, base: str, snapshot_id: str | None = None, out: str | None = None) -> DataFrame:
     """Dated and latest copy of the campaign catalogue."""
     return snapshots.write_snapshot(
-        _checked(Tables(spark, base).campaigns, "campaigns", ["campaignid", "campaignstatusid", "bonustype", "name"]), out or scratch_dir(spark, "campaigns"), snapshot_id or _today(),
+        _pulled(spark, base, "campaigns"), out or scratch_dir(spark, "campaigns"), snapshot_id or _today(),
         keep_on_empty=False,
     )
 
@@ -46,7 +58,7 @@ def snapshot_campaigns(spark: SparkSession, base: str, snapshot_id: str | None =
 def snapshot_freebets(spark: SparkSession, base: str, snapshot_id: str | None = None, out: str | None = None) -> DataFrame:
     """Dated and latest copy of the free-bet catalogue."""
     return snapshots.write_snapshot(
-        _checked(Tables(spark, base).freebets, "freebets", ["freebetid", "userid", "freebetstatusid", "amount"]), out or scratch_dir(spark, "freebets"), snapshot_id or _today(),
+        _pulled(spark, base, "freebets"), out or scratch_dir(spark, "freebets"), snapshot_id or _today(),
         keep_on_empty=False,
     )
 
@@ -55,7 +67,7 @@ def snapshot_commissions(spark: SparkSession, base: str, snapshot_id: str | None
                          out: str | None = None) -> DataFrame:
     """Dated and latest copy of the four commission views, one latest copy per view."""
     return snapshots.write_snapshot(
-        _checked(Tables(spark, base).commissions, "commissions", ["source_view", "commissionid", "userid", "commissions"]), out or scratch_dir(spark, "commissions"), snapshot_id or _today(),
+        _pulled(spark, base, "commissions"), out or scratch_dir(spark, "commissions"), snapshot_id or _today(),
         by=["source_view"], keep_on_empty=False,
     )
 

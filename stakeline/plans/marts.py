@@ -89,7 +89,7 @@ class DailyMarts:
 
     @cached_property
     def bonus(self) -> DataFrame:
-        return bonus.bonus_daily(self.t.bonus_grants, self.t.campaigns)
+        return bonus.bonus_daily(self.t.bonus_grants, self.t.get("campaigns"))
 
     @cached_property
     def ftd(self) -> DataFrame:
@@ -129,7 +129,7 @@ class DailyMarts:
                 marts["rfm_users"] = scored.orderBy("segment", F.desc("rfm_score"), "userid")
         if "transfers" in have:
             marts["transactions_daily"] = self.transactions
-        if "bonus_grants" in have and "campaigns" in have:
+        if "bonus_grants" in have:
             marts["bonus_daily"] = self.bonus
         if "first_deposits" in have:
             marts["ftd_daily"] = self.ftd

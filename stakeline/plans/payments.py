@@ -89,6 +89,17 @@ def classify_transfers(current: DataFrame, rule: str = "auto") -> DataFrame:
     return out.withColumn("amount_abs", F.abs(amount)).withColumn("status_bucket", status_bucket(status))
 
 
+def chosen_rule(transfers: DataFrame) -> str:
+    """The rule that ``classify_transfers`` chooses from the whole current table."""
+    current = current_transfers(transfers, ["transactionamounttypeid", "transactionamounttype"])
+    text = norm_text("transactionamounttype")
+    found = current.agg(
+        F.bool_or(F.col("transactionamounttypeid").isin(DEPOSIT_TYPE_ID, WITHDRAWAL_TYPE_ID)).alias("type_id"),
+        F.bool_or(text.rlike(DEPOSIT_PATTERN) | text.rlike(WITHDRAWAL_PATTERN)).alias("text"),
+    ).first()
+    return "type_id" if found["type_id"] else "text" if found["text"] else "sign"
+
+
 def classified_transfers(transfers: DataFrame) -> DataFrame:
     """Every current transfer with its deposit/withdrawal marks, absolute amount and status bucket."""
     return classify_transfers(current_transfers(transfers))

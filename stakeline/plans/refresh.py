@@ -29,7 +29,7 @@ DAILY_MEASURES = {
 COUNTS = ("registrations", "ftds")
 MART_TABLES = {
     "registrations": ["players"], "ftd": ["first_deposits"], "betslips": ["betslips"], "casino": ["casino_play"],
-    "transactions": ["transfers"], "bonus": ["bonus_grants", "campaigns"],
+    "transactions": ["transfers"], "bonus": ["bonus_grants"],
 }
 
 

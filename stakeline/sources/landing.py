@@ -54,8 +54,9 @@ def recorded_interval(spark: SparkSession, log_path: str, batch_id: str) -> Row
     return known.orderBy("recorded_at").select("after", "inclusive", "cursor").first()
 
 
-def _record_cursor(spark: SparkSession, log_path: str, value: dt.datetime, batch_id: str, after: dt.datetime | None,
-                   inclusive: bool) -> None:
+def record_cursor(spark: SparkSession, log_path: str, value: dt.datetime, batch_id: str, after: dt.datetime | None,
+                  inclusive: bool) -> None:
+    """Record that a batch holds the changes after ``after`` (with it if ``inclusive``) up to ``value``."""
     row = spark.createDataFrame([(value, batch_id, _now(), after, inclusive)], CURSOR_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(cursor_path(log_path))
 
@@ -152,7 +153,7 @@ def _land(source: DataFrame, log_path: str, cursor: str, batch_id: str, after: d
         landed = append_increment(batch, log_path, batch_id)
         stats = landed.agg(F.max(CURSOR).alias("c"), F.count(F.lit(1)).alias("n")).first()
         if known is None:
-            _record_cursor(spark, log_path, stats["c"], batch_id, after, inclusive)
+            record_cursor(spark, log_path, stats["c"], batch_id, after, inclusive)
     except Exception:
         if run_log:
             record_run(spark, run_log, feed, batch_id, started, "failed", 0)

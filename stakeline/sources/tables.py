@@ -129,33 +129,3 @@ def conform_table(df: DataFrame, schema: dict[str, str], required: Iterable[str]
     out = conformed.select(*cols)
     require_columns(out, required, table)
     return out
-
-
-def read_preferred(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Read the first layout of a table that exists under ``folder``.
-
-    In order: the landed increments ``<prefix>/``; the newest (by name)
-    ``<prefix>_latest*.parquet``; ``<prefix>_full*.parquet``; any Parquet file
-    in the folder.  Columns are aligned by name across files.
-    """
-    base = folder.rstrip("/")
-    reader = spark.read.option("mergeSchema", True)
-    try:
-        return reader.parquet(f"{base}/{prefix}")
-    except AnalysisException:
-        pass
-    try:
-        latest = reader.parquet(f"{base}/{prefix}_latest*.parquet")
-        # The newest layout by name: the matched file or folder name, whatever part files it holds.
-        name = F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}_latest[^/]*", 0)
-        tagged = latest.withColumn("_layout", name)
-        newest = tagged.select(F.max("_layout").alias("_newest"))
-        return tagged.join(F.broadcast(newest), F.col("_layout") == F.col("_newest"), "left_semi").drop("_layout")
-    except AnalysisException:
-        pass
-    for pattern in (f"{base}/{prefix}_full*.parquet", f"{base}/*.parquet"):
-        try:
-            return reader.parquet(pattern)
-        except AnalysisException:
-            continue
-    return spark.createDataFrame([], "value string").limit(0)

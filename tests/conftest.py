@@ -11,7 +11,7 @@ from stakeline.session import local_session
 
 TABLES = [
     "players", "betslips", "transfers", "casino_play", "bonus_grants", "first_deposits",
-    "campaigns", "freebets", "balances", "commissions", "logins",
+    "campaigns", "freebets", "balances", "commissions", "logins", "hierarchy",
 ]
 
 

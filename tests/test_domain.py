@@ -72,29 +72,6 @@ def test_union_commissions_aligns_views_with_different_columns(spark):
     assert (summary.sport_commissions, summary.casino_commissions, summary.total_agents) == (1.0, 2.0, 2)
 
 
-def test_agent_hierarchy_roles_stakes_and_players_per_agent(spark):
-    accounts = spark.createDataFrame(
-        [(1, "Agent"), (2, " agent "), (3, "SHOP"), (4, "Player"), (5, "player"), (6, "Player"), (7, None)],
-        "userid long, usertype string",
-    )
-    d = Decimal
-    union = spark.createDataFrame(
-        [("sport_direct", 1, d(100), None, d(5)), ("casino_network", 1, None, d(40), d(2)),
-         ("sport_direct", 2, d(30), None, d(1)), ("casino_direct", 2, None, None, None),
-         ("sport_direct", 3, d(7), None, d("0.5")), ("sport_network", 9, d(11), None, d(3)),
-         ("sport_direct", None, d(99), None, d(9))],
-        "_source string, userid long, stake decimal(19,4), played decimal(19,4), commissions decimal(19,4)",
-    )
-    rows = {r.agent_id: r for r in commissions.agent_hierarchy(union, accounts).collect()}
-    assert set(rows) == {1, 2, 3, 9}          # agents, the shop and a commission earner unknown to the accounts
-    assert (rows[1].role_level, rows[1].direct_stake, rows[1].network_stake) == ("Master Agent", 100.0, 40.0)
-    assert (rows[2].role_level, rows[2].direct_stake, rows[2].direct_commissions) == ("Sub-Agent", 30.0, 1.0)
-    assert (rows[3].role_level, rows[3].account_type) == ("Shop", "Shop")
-    assert (rows[9].role_level, rows[9].account_type, rows[9].network_commissions) == ("Master Agent", "Unknown", 3.0)
-    assert {r.role_level: r.level_agents for r in rows.values()} == {"Master Agent": 2, "Sub-Agent": 1, "Shop": 1}
-    assert {r.players_per_agent for r in rows.values()} == {3 / 4}
-
-
 def test_status_buckets_add_up_to_transfer_counts(spark, sf001):
     bad = payment_jobs.transactions_daily(spark, sf001).where(
         F.col("tx_count") != F.col("tx_count_accepted") + F.col("tx_count_pending") + F.col("tx_count_system")

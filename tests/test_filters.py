@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from stakeline.plans.filters import DIMENSION_LABELS, filter_date_range, filter_dimensions, filter_month_range
 from stakeline.plans.sportsbook import dimension_breakdown
-from stakeline.sources.tables import conform_table, read_preferred
+from stakeline.sources.tables import conform_table
 
 D = dt.date
 
@@ -57,13 +56,6 @@ def test_conform_table_aliases_casts_and_required(spark):
     assert rows[1][0] is None and rows[1][1] is None and float(rows[1][2]) == 0.0
 
 
-def test_read_preferred_picks_the_newest_latest_file(spark):
-    folder = tempfile.mkdtemp(prefix="stakeline-layout-")
-    spark.createDataFrame([(1,)], "v long").coalesce(1).write.parquet(f"{folder}/bonus_latest_20240101.parquet")
-    spark.createDataFrame([(2,), (3,)], "v long").repartition(2).write.parquet(f"{folder}/bonus_latest_20240201.parquet")
-    assert sorted(r.v for r in read_preferred(spark, folder, "bonus").collect()) == [2, 3]
-
-
 def test_dimension_breakdown_shares_margin_and_top_k(spark):
     rows = spark.createDataFrame(
         [("Live", 10.0, 4.0, "Paid - Closed"), ("Live", 5.0, 0.0, "In Progress"), ("Normal", 2.0, 3.0, "Paid - Closed"),

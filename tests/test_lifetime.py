@@ -9,7 +9,8 @@ import pytest
 
 from stakeline.plans.compliance import exclusion_spans, self_exclusion_breaches
 from stakeline.plans.lifetime import retention_cohorts, revenue_by_player_history, revenue_cube
-from stakeline.plans.network import agent_network
+from stakeline.plans import network
+from stakeline.plans.network import agent_network, downlines
 from stakeline.plans.text_export import cash_flow_from_text, unreadable_values
 from tests.test_reports_by_hand import PLAYERS, SLIPS, _slip
 
@@ -92,3 +93,12 @@ def test_text_export_lists_what_it_cannot_read(spark):
     assert _rows(unreadable_values(export), "column") == [("2", "amount", "n/a"), ("2", "date", "unknown")]
     with pytest.raises(ValueError, match="amount.*found"):
         cash_flow_from_text(export.drop("AMOUNT"))
+
+
+def test_a_deep_chain_takes_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(network, "staged", lambda df, label, real=network.staged: written.append(label) or real(df, label))
+    chain = spark.createDataFrame([(i, i - 1, "Player") for i in range(1, 200)], "userid long, parentid long, role string")
+    below = downlines(chain)
+    assert below.count() == 199 * 200 // 2 and below.where("distance != userid - ancestor").count() == 0
+    assert written.count("downlines") <= 9
