@@ -1,123 +1,136 @@
-"""Exact global positions and quintile scores without a single-task window.
-
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned on the full ordering (value, then key, so
-that mass ties such as thousands of inactive players at zero still split
-evenly) and sorted inside each partition.  A row's position is its index
-inside its partition plus the sizes of all partitions before it.  The
-partition sizes are one row per partition, so the offset table is bounded by
-the partition count, not by the data, and is broadcast.
-
-The index inside a partition comes from ``monotonically_increasing_id()``,
-whose documented layout keeps the partition index in the upper 31 bits and
-the record number in the lower 33.  Range bounds come from sampling, so a
-recomputation could place a row differently; the numbered rows are therefore
-checkpointed once (to the shared ``spark.checkpoint.dir``) before partition
-sizes are counted from them.
+"""Exact quintile scores without sorting or shuffling the rows.
+
+A score depends only on where a row stands among four cut positions, so it is enough to find the four rows that stand
+there.  Each is found by narrowing: count the rows of an interval in many bins, go on with the bin that holds the wanted
+position, and when it holds a single value, narrow the rows of that value by their key in the same way.  Every round is
+one aggregation that combines map-side into a few counts per bin, and all measures and cuts share it.  Once the intervals
+hold few rows together, these are ranked directly.  The scores follow by comparison with the four rows, in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions.columns import quintile_score
-from stakeline.operators.scalars import with_values
-from stakeline.session import checkpoint_root
+from stakeline.sources.staging import staged
 
-_PART = "__range_part"
-_ROW = "__range_row"
-_RECORD_BITS = 33
-_MEASURE = "__measure"
+BINS = 4096
+FEW = 20_000
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
-    """Adds the 1-based position of each row in ``order`` (which must be a total order)."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id().cast("long"))
-        .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART), _RECORD_BITS))
-    )
-    pinned = numbered.checkpoint(eager=True)
-    sizes = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a running total over it is tiny and safe to broadcast.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (
-        pinned.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col("_offset") + F.col(_ROW) + 1).cast("long"))
-        .drop(_PART, _ROW, "_offset")
-    )
-
-
-def quintile_scores(df: DataFrame, key: str, measures: dict[str, tuple[str, bool]]) -> DataFrame:
-    """Adds one 1..5 score column per measure.
-
-    ``measures`` maps an output name to ``(column, larger_is_better)``.  Rows
-    are sorted from worst to best, ties by ``key`` ascending (``key`` must be
-    unique); position r of n scores ``greatest(1, (5(r-1) + n - 2) div (n-1))``,
-    i.e. equal-frequency quintiles of the positions with the best scoring 5.
-    A measure with a single distinct value, or a table of one row, scores 3
-    everywhere.
-
-    All measures are ranked in one pass: each row becomes one narrow row per
-    measure (measure index, its value, the key), and a single ordering on
-    (measure, values, key) puts measure i's rows in the i-th block of n
-    positions.  Only the row's own measure column is set, so each block sorts
-    by its own column in its own direction.  A position inside measure i is
-    then the global position minus i*n.  That is one range shuffle and one
-    checkpoint of narrow rows for all measures, then one grouping on the key
-    to turn the scores back into columns.
+@dataclass(frozen=True)
+class _Cut:
+    """A wanted position: its group, measure and score, and the interval of values, then of keys, that holds it.
+
+    ``rank`` counts within the interval, which holds ``size`` rows.
+    """
+
+    group: object
+    measure: int
+    score: int
+    rank: int
+    low: float
+    high: float
+    size: int
+    value: float | None = None
+
+    @property
+    def interval(self) -> tuple:
+        return self.group, self.measure, self.value, self.low, self.high
+
+
+def _bin(x: Column) -> Column:
+    width = F.col("high") - F.col("low")
+    return F.when(width > 0, F.least(F.lit(BINS - 1), F.floor((x - F.col("low")) / width * BINS))).otherwise(0)
+
+
+def _narrowed(cuts: list[_Cut], bins: pd.DataFrame, keys: dict) -> list[_Cut]:
+    """The cuts with the bin that holds each position; a cut whose value is found goes on over all keys."""
+    by_interval = {i: x.sort_values("bin") for i, x in bins.groupby("interval")}
+    order = list(dict.fromkeys(c.interval for c in cuts))
+    out = []
+    for cut in cuts:
+        held = by_interval[order.index(cut.interval)]
+        total = np.cumsum(held["n"].to_numpy())
+        at = int(np.searchsorted(total, cut.rank))
+        low, high = float(held["least"].iloc[at]), float(held["most"].iloc[at])
+        size = int(held["n"].iloc[at])
+        cut = replace(cut, rank=cut.rank - int(total[at]) + size, low=low, high=high, size=size)
+        out.append(replace(cut, value=low, low=keys[cut.group][0], high=keys[cut.group][1]) if cut.value is None and low == high else cut)
+    return out
+
+
+def _ranked(cuts: list[_Cut], rows: pd.DataFrame) -> list[_Cut]:
+    """The cuts with the value and key of the row at each position, out of all rows of their intervals."""
+    by_interval = {i: x.sort_values(["at", "key"]) for i, x in rows.groupby("interval")}
+    order = list(dict.fromkeys(c.interval for c in cuts))
+    found = [by_interval[order.index(c.interval)].iloc[c.rank - 1] for c in cuts]
+    return [replace(c, value=float(x["at"]), low=float(x["key"]), high=float(x["key"])) for c, x in zip(cuts, found)]
+
+
+def quintile_scores(df: DataFrame, key: str, measures: dict[str, tuple[str, bool]], by: str | None = None) -> DataFrame:
+    """Adds one 1..5 score column per measure; with ``by``, every group of that column is scored by itself.
+
+    ``measures`` maps an output name to ``(column, larger_is_better)``.  Rows stand from worst to best, ties by ``key``
+    ascending; ``key`` is an integer below 2**53 and unique, within its group if there is one.  Position r of n scores
+    ``greatest(1, (5(r-1) + n - 2) div (n-1))``, i.e. equal-frequency quintiles of the positions with the best scoring 5.  A
+    null stands before all values if larger ones are better and after them if not.  A measure with a single distinct
+    value, or a group of one row, scores 3 everywhere.
+
+    The Spark driver holds up to ``BINS`` counts per cut and ``FEW`` rows, so groups are meant to be few, such as the dates of a history.
     """
-    checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    items = list(measures.items())
-    stats = base.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[(F.min(col) == F.max(col)).alias(f"_const_{out}") for out, (col, _) in items],
-    )
-    types = dict(base.dtypes)
-    value_cols = [f"_v{i}" for i in range(len(items))]
-
-    def narrow(i: int) -> Column:
-        values = [
-            (F.col(col) if j == i else F.lit(None)).cast(types[col]).alias(value_cols[j])
-            for j, (_, (col, _)) in enumerate(items)
-        ]
-        return F.struct(F.lit(i).alias(_MEASURE), *values)
-
-    rows = base.select(F.col(key), F.explode(F.array(*[narrow(i) for i in range(len(items))])).alias("_r")).select(
-        key, f"_r.{_MEASURE}", *[f"_r.{c}" for c in value_cols]
-    )
-    order = [F.col(_MEASURE).asc()]
-    for j, (_, (_, larger_is_better)) in enumerate(items):
-        v = F.col(value_cols[j])
-        order.append(v.asc_nulls_first() if larger_is_better else v.desc_nulls_last())
-    order.append(F.col(key).asc())
-    ranked = with_values(global_positions(rows, order, name="_pos"), stats)
-    n = F.col("_n")
-    scored = ranked.select(
-        key,
-        _MEASURE,
-        *[
-            F.when(F.col(_MEASURE) == i, F.col(f"_const_{name}")).alias(f"_c{i}")
-            for i, (name, _) in enumerate(items)
-        ],
-        quintile_score(F.col("_pos") - F.col(_MEASURE).cast("long") * n, n).alias("_score"),
-        n,
-    )
-    single = (n <= 1) | F.coalesce(
-        F.coalesce(*[F.col(f"_c{i}") for i in range(len(items))]), F.lit(True)
-    )
-    scored = scored.withColumn("_score", F.when(single, F.lit(3)).otherwise(F.col("_score")))
-    wide = scored.groupBy(key).agg(
-        *[F.max(F.when(F.col(_MEASURE) == i, F.col("_score"))).alias(name) for i, (name, _) in enumerate(items)]
-    )
-    return base.join(wide, key, "left")
+    spark = df.sparkSession
+    base = staged(df, "scored-rows")
+    group = F.lit("") if by is None else F.col(by)
+    values = [F.col(x).cast("double") * (1 if better else -1) for x, better in measures.values()]
+    stats = base.groupBy(group.alias("of")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.col(key).cast("double")).alias("first"), F.max(F.col(key).cast("double")).alias("last"),
+        *[f(v).alias(f"{name}{i}") for i, v in enumerate(values) for name, f in (("low", F.min), ("high", F.max))],
+    ).collect()
+    cuts, keys = [], {s["of"]: (s["first"], s["last"]) for s in stats}
+    for s in stats:
+        for i in range(len(values)):
+            low, high, n = s[f"low{i}"], s[f"high{i}"], s["n"]
+            if n > 1 and low is not None and low != high:
+                # Nulls stand one below the least value or, where smaller ones are better, one above the greatest.
+                cuts += [_Cut(s["of"], i, score, math.ceil((score * (n - 1) - n + 2) / 5) + 1, low - 1, high + 1, n) for score in range(2, 6)]
+    bounds = {(c.group, c.measure): (c.low, c.high) for c in cuts}
+    filled = [F.coalesce(v, _of_group(group, {g: x[0 if better else 1] for (g, m), x in bounds.items() if m == i})) for i, (v, (_, better)) in enumerate(zip(values, measures.values()))]
+    rows = base.select(group.alias("of"), F.col(key).cast("double").alias("key"), F.array(*filled).alias("values"))
+    while any(c.value is None or c.low != c.high for c in cuts):
+        intervals = list(dict.fromkeys(c.interval for c in cuts))
+        kind = next(t for n, t in rows.dtypes if n == "of")
+        wanted = spark.createDataFrame([(i, *x) for i, x in enumerate(intervals)], f"interval int, of {kind}, measure int, value double, low double, high double")
+        value = F.col("values")[F.col("measure")]
+        x = F.when(F.col("value").isNull(), value).otherwise(F.col("key"))
+        inside = x.between(F.col("low"), F.col("high")) & (F.col("value").isNull() | (value == F.col("value")))
+        found = rows.join(F.broadcast(wanted), "of").where(inside)
+        if sum({c.interval: c.size for c in cuts}.values()) <= FEW:
+            cuts = _ranked(cuts, found.select("interval", value.alias("at"), "key").toPandas())
+            break
+        found = found.select("interval", _bin(x).alias("bin"), x.alias("x"))
+        cuts = _narrowed(cuts, found.groupBy("interval", "bin").agg(F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("most")).toPandas(), keys)
+
+    scores = {}
+    for i, name in enumerate(measures):
+        reached = F.lit(1)
+        for score in range(2, 6):
+            of_cut = {c.group: c for c in cuts if c.measure == i and c.score == score}
+            cut_value, cut_key = (_of_group(group, {g: getattr(c, x) for g, c in of_cut.items()}) for x in ("value", "low"))
+            reached += F.when((filled[i] > cut_value) | ((filled[i] == cut_value) & (F.col(key) >= cut_key)), 1).otherwise(0)
+        scores[name] = F.when(_of_group(group, {g: 1.0 for g, m in bounds if m == i}).isNull(), 3).otherwise(reached).cast("int")
+    return base.withColumns(scores)
+
+
+def _of_group(group: Column, values: dict) -> Column:
+    """The value of each row's group as a literal; null for groups without one."""
+    if list(values) == [""]:
+        return F.lit(values[""])
+    if not values:
+        return F.lit(None).cast("double")
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[group]

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeline.functions.columns import quintile_score
+from stakeline.operators import ranking
 from stakeline.operators.calendar import day_range, regrain
-from stakeline.operators.ranking import global_positions, quintile_scores
+from stakeline.operators.ranking import quintile_scores
 from stakeline.operators.rolling import rolling_distinct
 from stakeline.operators.scalars import side_by_side, with_values
 from stakeline.operators.versions import current_state, earliest_by_key, latest_by_key
@@ -53,15 +54,17 @@ def _ranked_python(rows, larger_is_better):
     return {r[0]: i + 1 for i, r in enumerate(ordered)}
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_global_positions_are_exact_with_mass_ties(spark, parts):
-    rng = random.Random(7)
-    # Most values tie at zero, as inactive players do; the rest are spread out.
-    rows = [(uid, 0.0 if rng.random() < 0.6 else float(rng.randint(1, 50))) for uid in range(1, 400)]
-    df = spark.createDataFrame(rows, "userid long, v double")
-    got = global_positions(df, [F.col("v").asc(), F.col("userid").asc()], partitions=parts)
-    positions = {r.userid: r.position for r in got.collect()}
-    assert positions == _ranked_python(rows, True)
+@pytest.mark.parametrize("few", [0, 30, 20_000])
+def test_scores_within_groups_equal_scores_of_each_group(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "FEW", few)
+    rng = random.Random(8)
+    rows = [(T(2024, 1, d), uid, rng.choice([0, 0, 0, 1, rng.randint(0, 10**6)]) / 4, 7 if d == 2 else uid % 5) for d in (1, 2, 3) for uid in range(1, 40 * d)]
+    rows.append((T(2024, 1, 4), 1, 5.0, 5))
+    df = spark.createDataFrame(rows, "day timestamp_ntz, userid long, m double, r int")
+    measures = {"ms": ("m", True), "rs": ("r", False)}
+    together = quintile_scores(df, "userid", measures, by="day").collect()
+    alone = [x for d in (1, 2, 3, 4) for x in quintile_scores(df.where(F.col("day") == T(2024, 1, d)), "userid", measures).collect()]
+    assert sorted(map(tuple, together)) == sorted(map(tuple, alone)) and len(together) == len(rows)
 
 
 def test_quintile_scores_match_the_formula_and_constant_columns_score_three(spark):
@@ -80,7 +83,9 @@ def test_quintile_scores_match_the_formula_and_constant_columns_score_three(spar
     assert max(sizes) - min(sizes) <= 1
 
 
-def test_quintile_scores_rank_mixed_types_directions_and_nulls_in_one_pass(spark):
+@pytest.mark.parametrize("few", [0, 20_000])
+def test_quintile_scores_rank_mixed_types_directions_and_nulls_in_one_pass(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "FEW", few)
     from decimal import Decimal
 
     rng = random.Random(5)
