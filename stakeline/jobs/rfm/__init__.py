@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.jobs import DEFAULT_AS_OF
 from stakeline.plans import rfm as R
 from stakeline.plans import marts as M
+from stakeline.plans import segment_history as H
 from stakeline.sources.tables import Tables
 
 
@@ -54,3 +57,12 @@ def latest_segment_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Segment mix on the newest KPI-mart day that carries segment counts."""
     t = Tables(spark, base)
     return R.latest_segment_distribution(M.daily_kpis(t.players, t.betslips, t.logins))
+
+
+MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31", "2024-06-30")
+
+
+def segment_migration(spark: SparkSession, base: str, dates: Sequence[str] = MONTH_ENDS) -> DataFrame:
+    """Players who moved between segments from one month-end to the next, with their revenue before and after."""
+    t = Tables(spark, base)
+    return H.segment_migration(t.players, t.betslips, t.logins, dates)

@@ -167,9 +167,11 @@ def segment_of(r: F.Column, f: F.Column, m: F.Column) -> F.Column:
     )
 
 
-def rfm_rescore(features: DataFrame, compat: bool = False) -> DataFrame:
+def rfm_rescore(features: DataFrame, compat: bool = False, by: str | None = None) -> DataFrame:
     """Scores, combined score and segment from a feature table; any old scores are replaced.
 
+    ``by`` names a column, such as the date of a history, whose values are scored each by itself.
+
     Recency: fewer days is better.  Frequency and monetary: larger is better.
     ``compat=True`` ranks in the opposite direction, so the best players
     score 1 (and the segment names then describe the least active players
@@ -184,6 +186,7 @@ def rfm_rescore(features: DataFrame, compat: bool = False) -> DataFrame:
             "f_score": ("frequency_30d", not compat),
             "m_score": ("monetary_30d", not compat),
         },
+        by,
     )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
