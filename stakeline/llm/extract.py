@@ -4,13 +4,14 @@ Every element gets a density: its characters per tag, raised where little of its
 whose children have the largest sum of densities holds the article.  Elements off that subtree are taken in as well
 if they are at least as dense as the thinnest element between the subtree and the body, so an article in several
 parts stays whole.  Page furniture that tags, roles or class names give away is left out before counting, unless a
-name or form turns out to hold the article.
+name or form turns out to hold the article.  Inside the article a name alone is not enough: headings, inline texts and
+elements whose names say anything beside furniture stay.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from math import e, log
 
@@ -34,6 +35,14 @@ OTHER_TEXTS = frozenset(
     "related recommended recommendations comment comments disqus respond reply replies discussion ad ads adv advert adverts advertisement "
     "advertising adsense sponsor sponsored promo promotion cookie cookies consent gdpr newsletter".split()
 )
+# Words that name the form or place of an element and not its subject.
+FRAME_WORDS = frozenset(
+    "area article bar block body bottom box button buttons col column container content entry fixed form global group header icon icons id inner "
+    "item items label left link links list main module outer page panel post primary right row secondary section site slot sticky text title "
+    "top unit wrap wrapper".split()
+)
+# Elements that can be furniture by their name inside an article.
+FRAME_TAGS = frozenset("div section ul ol dl table form figure p".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
@@ -48,12 +57,17 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Element:
-    """A node of the page tree; ``parts`` are texts and child elements in page order."""
+    """A node of the page tree; ``parts`` are texts and child elements in page order.
+
+    ``hard`` marks furniture by tag or role.  ``names`` hint at furniture; they are ``plain`` if they say so even inside an
+    article.
+    """
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "names", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "names", "plain", "hard", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, names: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, names: frozenset[str] = frozenset(), plain: bool = True):
+        self.tag, self.parent, self.dropped, self.names, self.plain = tag, parent, dropped, names, plain
+        self.hard = dropped
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -76,15 +90,21 @@ def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-def _furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
-    """Names that hint at furniture but may also stand on a wrapper of the article; ``no-sidebar`` gives ``-sidebar``."""
+def _furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[frozenset[str], bool]:
+    """Names that hint at furniture but may also stand on a wrapper of the article, and whether they are plain.
+
+    ``no-sidebar`` gives ``-sidebar``.  Names are plain if a class or id names furniture and nothing else, as ``ad-box``
+    does and ``share-price`` does not.
+    """
     if tag in ("html", "body", "main", "article"):
-        return frozenset()
+        return frozenset(), False
     labels = [_NAME.findall(x) for name, value in attributes if name in ("class", "id") for x in (value or "").lower().split()]
     found = {"-" * (i > 0) + x for label in labels for i, x in enumerate(label) if x in DROPPED_NAMES}
+    plain = any(not DROPPED_NAMES.isdisjoint(label) and DROPPED_NAMES.union(FRAME_WORDS).issuperset(label) for label in labels)
     if tag == "form" or any(name == "role" and (value or "").strip().lower() == "form" for name, value in attributes):
         found.add("form")
-    return frozenset(found)
+        plain = True
+    return frozenset(found), plain and tag in FRAME_TAGS
 
 
 class PageTree(HTMLParser):
@@ -92,7 +112,16 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None)
+        self.root = Element("html", None)
+        self.path = [self.root]
+        self.places: dict[str, list[int]] = {}  # by tag, the places of its open elements in the path
+
+    def _leave(self, place: int) -> None:
+        while len(self.path) > place:
+            self.places[self.path.pop().tag].pop()
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        return max((places[-1] for x in tags if (places := self.places.get(x))), default=0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and not _furniture(tag, attrs):
@@ -103,12 +132,13 @@ class PageTree(HTMLParser):
             self._close(*CLOSED_BY[tag])
         if tag == "a":
             self._close({"a"}, BLOCK_TAGS)
-        if self.at.tag == "head" and tag in BLOCK_TAGS:
-            self.at = self.at.parent or self.root
-        new = Element(tag, self.at, _furniture(tag, attrs), _furniture_names(tag, attrs))
-        self.at.parts.append(new)
+        if self.path[-1].tag == "head" and tag in BLOCK_TAGS:
+            self._leave(len(self.path) - 1)
+        new = Element(tag, self.path[-1], _furniture(tag, attrs), *_furniture_names(tag, attrs))
+        new.parent.parts.append(new)
         if tag not in VOID_TAGS:
-            self.at = new
+            self.places.setdefault(tag, []).append(len(self.path))
+            self.path.append(new)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,17 +148,13 @@ class PageTree(HTMLParser):
             self._close({tag}, {"article", "main"} if tag in ("p", "a", "b", "i", "em", "span", "strong", "li") else set())
 
     def handle_data(self, data: str) -> None:
-        self.at.parts.append(data)
+        self.path[-1].parts.append(data)
 
-    def _close(self, tags: set[str], limits: frozenset[str] | set[str]) -> None:
-        node: Element | None = self.at
-        while node is not None and node.parent is not None:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            if node.tag in limits:
-                return
-            node = node.parent
+    def _close(self, tags: Iterable[str], limits: Iterable[str]) -> None:
+        """Close the nearest open element of ``tags``, unless one of ``limits`` is nearer."""
+        place = self._nearest(tags)
+        if place > self._nearest(limits):
+            self._leave(place)
 
 
 def _in_order(root: Element) -> list[Element]:
@@ -193,37 +219,29 @@ def score_densities(root: Element) -> list[Element]:
     return nodes
 
 
-def _densest(root: Element) -> Element:
-    return max(_in_order(root), key=lambda x: x.sum or x.density)
-
-
 def main_element(root: Element) -> tuple[Element, set[int]]:
     """The smallest element that holds every dense part of the page, widened to an enclosing article, and the parts' ids."""
-    score_densities(root)
-    best = _densest(root)
+    nodes = score_densities(root)
+    densest: dict[int, Element] = {}
+    for node in reversed(nodes):
+        inner = [densest[id(x)] for x in node.children()]
+        densest[id(node)] = max([node, *reversed(inner)], key=lambda x: x.sum or x.density)
+    best = densest[id(root)]
     path, least = best, best.density
     while path.parent is not None:
         path = path.parent
         least = min(least, path.density)
-    chosen, todo = [best], [root]
-    while todo:
-        node = todo.pop()
-        if node.density >= least and node.density > 0:
-            chosen.append(_densest(node))
-        todo.extend(node.children())
-    above: dict[int, int] = {}
-    for node in (distinct := list({id(x): x for x in chosen}.values())):
-        up: Element | None = node
-        while up is not None:
-            above[id(up)] = above.get(id(up), 0) + 1
-            up = up.parent
-    common: Element = distinct[0]
-    while above[id(common)] < len(distinct):
-        common = common.parent or root
+    dense = {id(best), *(id(densest[id(x)]) for x in nodes if x.density >= least and x.density > 0)}
+    held: dict[int, int] = {}
+    for node in reversed(nodes):
+        held[id(node)] = (id(node) in dense) + sum(held[id(x)] for x in node.children())
+    common: Element | None = root
+    while id(common) not in dense and (inner := next((x for x in common.children() if held[id(x)] == len(dense)), None)):
+        common = inner
     up = common
     while up is not None and up.tag not in ("article", "main"):
         up = up.parent
-    return up or common, {*map(id, distinct), *([id(up)] if up is not None and up.tag == "article" else [])}
+    return up or common, dense | ({id(up)} if up is not None and up.tag == "article" else set())
 
 
 def _link_list(node: Element) -> bool:
@@ -250,9 +268,9 @@ def main_text(html: str | None) -> str:
             blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif not part.dropped and (id(part) in dense or id(part) in inside or not _link_list(part)):
+        elif id(part) in dense or id(part) in inside or not part.dropped and not _link_list(part):
             if id(part) in dense or id(part) in inside:
-                inside.update(map(id, part.children()))
+                inside.update(id(x) for x in part.parts if not isinstance(x, str) and (not x.dropped or x.names and not x.plain and not x.hard))
             inner = list(reversed(part.parts))
             if part.tag in BLOCK_TAGS:
                 blocks.append([])
