@@ -1,7 +1,7 @@
 """Secret scans: candidate tokens found by pattern, false positives removed by a random forest.
 
-A candidate is a run of letters, digits and a few signs that is long enough and holds a digit or many capitals.  The forest sees its
-length, how its characters change between kinds, how much of it dictionary words cover, whether it stands in a path,
+A candidate is a private key block, a password within a url, a value assigned to a word like "password", or a run of
+letters, digits and a few signs that is long enough and holds a digit or many capitals.  The forest sees its length, how its characters change between kinds, how much of it dictionary words cover, whether it stands in a path,
 and the words around it.  It learns from findings that are labelled: by people, or by ``certain_label``, which decides
 only the cases that a format or a neighbouring word leaves beyond doubt.
 """
@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 from stakeline.sources.staging import staged
 
-TOKEN = r"(?<![\w+/.@-])(?=[A-Za-z_+/.@-]{0,80}\d|[A-Z]{16})[\w+/.@-]{12,}+={0,2}"
+PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[\w+/=\s:,.-]*?-----END [A-Z ]{0,30}PRIVATE KEY-----"
+# What stands before a password in a url and before an assigned value; both belong to the match and not to the token.
+URL_USER = r"://[^\s:/@]{1,64}:"
+ASSIGNED_NAME = r"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential)["']?\s{0,3}[:=]\s{0,3}["']?"""
+TOKEN = (
+    rf"""{PRIVATE_KEY}|{URL_USER}[^\s/@]{{6,}}+@|{ASSIGNED_NAME}(?=[^\s"'<>,;\d]*+\d)[^\s"'<>,;]{{8,}}+"""
+    r"|(?<![\w+/.@-])(?=[A-Za-z_+/.@-]*+\d|[A-Z]{16})[\w+/.@-]{12,}+={0,2}"
+)
 AROUND = 40
 # Formats that only credentials have.
 KEY_FORMATS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_\w{36}|^xox[abprs]-[\w-]{10,}|^eyJ[\w-]{10,}\.[\w.-]+$|^AIza[\w-]{35}$|^sk_live_\w{16,}"
-SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|auth|bearer|credential)"
+SECRET_WORDS = r"(?i)(password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|auth|bearer|credential)"
 HARMLESS_WORDS = (
     r"(?i)(?<![a-z])(example|sample|dummy|placeholder|changeme|commit|revision|checksum|sha1|sha256|md5|isbn|version|order|invoice)s?(?![a-z])"
 )
@@ -52,13 +59,17 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         return [F.coalesce(x, F.lit("")) for pair in parts for x in pair]
 
     def placed(match: Column, i: Column) -> Column:
-        token = F.rtrim(match, F.lit(".@/+-"))
+        lead = F.regexp_extract(match, f"^(?:{URL_USER}|{ASSIGNED_NAME})", 0)
+        value = F.substring(match, F.length(lead) + 1, F.length(match))
+        token = F.when(match.startswith("-----"), match).otherwise(F.rtrim(value, F.lit(".@/+-")))
         return F.struct(
-            i.alias("place"), token.alias("token"), F.right(F.concat(*near(i, range(-4, 0)), F.get("gaps", i)), F.lit(AROUND)).alias("before"),
-            F.left(F.concat(F.substring(match, F.length(token) + 1, F.length(match)), *near(i + 1, range(4))), F.lit(AROUND)).alias("after"),
+            i.alias("place"), token.alias("token"), F.right(F.concat(*near(i, range(-4, 0)), F.get("gaps", i), lead), F.lit(AROUND)).alias("before"),
+            F.left(F.concat(F.substring(value, F.length(token) + 1, F.length(value)), *near(i + 1, range(4))), F.lit(AROUND)).alias("after"),
+            (lead != "").alias("led"),
         )
 
-    return cut.select(key, "row", F.explode(F.transform("matches", placed)).alias("found")).select(key, "row", "found.*").where(F.length("token") >= 12)
+    found = cut.select(key, "row", F.explode(F.transform("matches", placed)).alias("found")).select(key, "row", "found.*")
+    return found.where((F.length("token") >= 12) | F.col("led") & (F.length("token") >= 6)).drop("led")
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def described(found: DataFrame) -> DataFrame:
         "has_at": token.contains("@") | token.rlike(r"\.[a-z]{2,4}$"),
         "only_numbers": token.rlike(r"^[\d.+/-]+$"),
         "hexadecimal": token.rlike(r"^(?=.*[a-f])(?=.*\d)[0-9a-f]{16,}$"),
-        "key_format": token.rlike(KEY_FORMATS),
+        "key_format": token.rlike(KEY_FORMATS) | token.startswith("-----") | F.col("before").rlike(URL_USER + "$") & F.col("after").startswith("@"),
         "assigned": F.col("before").rlike(r"""[:=]\s*["']?$"""),
         "secret_word": F.col("before").rlike(SECRET_WORDS + r"""["']?\s*(?:[:=]|is)?\s*["']?$"""),
         "harmless_word": beside.rlike(HARMLESS_WORDS),
