@@ -111,10 +111,13 @@ def revenue_by_player_history(players: DataFrame, betslips: DataFrame) -> DataFr
     placed = F.col("placementdate")
     inside = (F.col("first") | (placed >= F.col("valid_from"))) & (F.col("valid_to").isNull() | (placed < F.col("valid_to")))
     zero = F.lit(0).cast("decimal(38,4)")
-    keys = ["userid", "valid_from", "valid_to", "userstatus", "userprofile"]
-    return periods.join(slips, (F.col("userid") == F.col("player")) & inside, "left").groupBy(*keys).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("slips"), as_double(F.coalesce(F.sum("stake"), zero)).alias("stake"),
-        as_double(F.coalesce(F.sum("stake") - F.sum("winnings"), zero)).alias("ggr"),
+    # An inner join, whose busiest players Spark can split over tasks; the few sums then meet their periods.
+    sums = periods.join(slips, (F.col("userid") == F.col("player")) & inside).groupBy("userid", "valid_from").agg(
+        F.sum("n").alias("n"), F.sum("stake").alias("stake"), F.sum("winnings").alias("winnings")
+    )
+    return periods.join(sums, ["userid", "valid_from"], "left").select(
+        "userid", "valid_from", "valid_to", "userstatus", "userprofile", F.coalesce("n", F.lit(0)).alias("slips"),
+        as_double(F.coalesce("stake", zero)).alias("stake"), as_double(F.coalesce(F.col("stake") - F.col("winnings"), zero)).alias("ggr"),
     )
 
 

@@ -55,3 +55,11 @@ def cash_flow_from_text(export: DataFrame) -> DataFrame:
         as_double(deposits).alias("deposits"), as_double(withdrawals).alias("withdrawals"), as_double(deposits - withdrawals).alias("net_deposits"),
         F.count("*").alias("tx_count"), F.count_if("bad_date").alias("bad_dates"), F.count_if("bad_amount").alias("bad_amounts"),
     )
+
+
+def load_text_export(export: DataFrame, out: str) -> DataFrame:
+    """Writes the daily cash flow of an export and its list of unreadable values below ``out``; returns the cash flow."""
+    unreadable_values(export).write.mode("overwrite").parquet(f"{out}/unreadable_values")
+    report = cash_flow_from_text(export)
+    report.write.mode("overwrite").parquet(f"{out}/cash_flow")
+    return export.sparkSession.read.schema(report.schema).parquet(f"{out}/cash_flow")
