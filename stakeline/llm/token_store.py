@@ -83,10 +83,31 @@ class PackedIds:
         return found
 
 
+_LETTER, _POINT = 1, 2
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(b"abcdefghijklmnopqrstuvwxyz0123456789")] = _LETTER
+_KIND[list(b".,;:!?()\"")] = _POINT
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words, cut where a plain letter or digit and a punctuation mark meet.
+
+    Other signs are never cut off: an apostrophe belongs to what follows it, and accents may join with the sign before.
+    """
+    inside = np.append(~spans.SPACE[data], False)
+    kind = np.append(_KIND[data], 0)
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (kind[1:] * kind[:-1] == _LETTER * _POINT)
+    begins[offsets] = inside[offsets]
+    return np.flatnonzero(begins[:-1]), np.flatnonzero(inside[:-1] & (~inside[1:] | begins[1:])) + 1
+
+
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` model that drops white space and never joins what it separates.
+    """Encodes texts with a ``tokenizers`` model that drops white space and case and splits words at punctuation marks.
 
-    Every distinct word is encoded once; up to ``most`` words are remembered from one batch to the next.
+    Every distinct part of a word is encoded once; up to ``most`` are remembered from one batch to the next.
     """
 
     def __init__(self, model: str, most: int = 1 << 21):
@@ -109,7 +130,10 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and the n + 1 offsets of each text's ids."""
-        starts, ends, first = spans.words(data, offsets)
+        if b"<|" not in data.tobytes():  # special tokens keep their case
+            data = _LOWER[data]
+        starts, ends = word_parts(data, offsets)
+        first = np.searchsorted(starts, offsets)
         hashes, chosen, which = np.unique(spans.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > self.most:
             self._forget()
@@ -213,8 +237,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for i in range(len(batch)):
                 start, counts = batch.column(0)[i].as_py(), batch.column(2)[i].values.to_numpy()
                 packed = PackedIds(batch.column(3)[i].as_py())
-                ends = np.cumsum(counts)
-                ids = [packed[np.arange(a, b)].astype("<u4").tobytes() for a, b in zip(ends - counts, ends)]
+                whole, ends = packed[np.arange(len(packed))].astype("<u4").tobytes(), np.cumsum(counts)
+                ids = [whole[4 * a : 4 * b] for a, b in zip((ends - counts).tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1)[i].values, pa.array(start + ends - counts), pa.array(counts), pa.array(ids, pa.binary())],
                     ["key", "start", "n_tokens", "ids"],

@@ -112,7 +112,8 @@ def test_packed_ids_give_any_place():
 
 def test_token_store_returns_every_document_in_order(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["Don't stop", None, "", " \n\t", "naïve café 東京 42", "á ́b x\u0000y \u0085z", "<|endoftext|>x", "word " * 3000, "one " * 70_000, "İI ΣΑΣ'S"]
+    texts = ["Don't stop", None, "", " \n\t", "naïve café 東京 42", "á ́b x\u0000y \u0085z", "<|endoftext|>x", "word " * 3000, "one " * 70_000,
+             "İI ΣΑΣ'S; (I'll) x.'s a,'t \"DON'T\" e\u0301.\u0301 =\u0338 3.14!?—“q”.a <b>C</b>"]
     rows = [(i * 3 % 10, t) for i, t in enumerate(texts)] + [(None, "no key"), (4, "same key"), (4, "same key")]
     docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(4).select("*", *[F.lit(1).alias(x) for x in CLASHING])
     plain = Tokenizer.from_file(str(model))
