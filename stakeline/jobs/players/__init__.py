@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.plans import churn as C
 from stakeline.plans import players as P
 from stakeline.sources.tables import Tables
 
@@ -71,3 +72,16 @@ def first_deposit_curve(spark: SparkSession, base: str) -> DataFrame:
     """Share of each monthly registration cohort that has deposited n days after registering."""
     t = Tables(spark, base)
     return P.first_deposit_curve(t.players, t.first_deposits)
+
+
+def churn_risk(spark: SparkSession, base: str, as_of: str = "2024-05-31") -> DataFrame:
+    """Probability that each active player does not play in the 30 days after ``as_of``, so that retention work starts in time."""
+    t = Tables(spark, base)
+    return C.churn_risk(t.betslips, t.casino_play, t.transfers, t.logins, as_of)
+
+
+def churn_model_quality(spark: SparkSession, base: str, as_of: str = "2024-05-31") -> DataFrame:
+    """How well the churn model, and the last play alone, rank the players of the newest period with a known outcome."""
+    t = Tables(spark, base)
+    examples, _ = C.churn_examples(t.betslips, t.casino_play, t.transfers, t.logins, as_of)
+    return spark.createDataFrame(list(C.held_out_quality(examples).items()), "signals string, area_under_curve double")
