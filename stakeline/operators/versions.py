@@ -55,6 +55,17 @@ def earliest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return dated.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def first_and_last_by_key(df: DataFrame, key: str, first: Sequence[str], last: Sequence[str]) -> DataFrame:
+    """Per key the rows that ``earliest_by_key`` by ``first`` and ``latest_by_key`` by ``last`` pick, found in one shuffle.
+
+    Both give the same over these rows as over all of ``df``.  A key without any value in the first column of ``first``
+    keeps a row too.
+    """
+    orders = [([c for c in order if c in df.columns], descending) for order, descending in ((first, False), (last, True))]
+    ranks = [F.row_number().over(Window.partitionBy(key).orderBy(*_ordering(df, [key], order, descending))) for order, descending in orders]
+    return df.withColumn(_RANK, F.least(*ranks)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
 def earliest_time(df: DataFrame, key: str, ts: str, alias: str | None = None) -> DataFrame:
     """Earliest non-null time per key, as an aggregate (combined map-side before the shuffle)."""
     return df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key).agg(

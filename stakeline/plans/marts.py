@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators.calendar import align_daily, fill_zero
+from stakeline.operators.versions import first_and_last_by_key
 from stakeline.plans import bonus, casino, payments, players, rfm, sportsbook
 from stakeline.plans.activity import rolling_daily
 from stakeline.sources.staging import staged
@@ -26,9 +27,10 @@ def daily_kpis(players_log: DataFrame, betslips: DataFrame, logins: DataFrame |
 
     The RFM snapshot is computed as of midnight of the newest mart date and
     filled in on that date only (0 on every other date).  Test users' bets are
-    kept in the sportsbook columns.  The betslip log is read once.
+    kept in the sportsbook columns.  The betslip and player logs are read once.
     """
     bets = current_slips(betslips)
+    players_log = player_versions(players_log)
     daily = kpi_calendar(players.registrations_daily(players_log), sportsbook.betslips_daily(bets, dedup=False))
     as_of = newest_day(daily)
     scored = rfm.rfm_rescore(rfm.rfm_features(players_log, bets, logins, as_of, dedup=False))
@@ -40,6 +42,16 @@ def current_slips(betslips: DataFrame) -> DataFrame:
     return staged(sportsbook.current_betslips(betslips, [c for c in sportsbook.MART_COLUMNS if c in betslips.columns]), "current-betslips")
 
 
+def player_versions(log: DataFrame) -> DataFrame:
+    """Per non-test player the earliest and the newest version, stored once with the columns that the marts read.
+
+    All marts read one of these two, so they give the same over these rows as over the whole log.
+    """
+    wanted = ["userid", "creationdate", "dateversion", "userprofileid", "userprofile", "userstatus", "detaildateversion", "lastlogin", "testuser"]
+    rows = players.without_test_users(log).select(*[c for c in wanted if c in log.columns])
+    return staged(first_and_last_by_key(rows, "userid", ["creationdate", "dateversion"], [*players.VERSION_ORDER, "testuser"]), "player-versions")
+
+
 def kpi_calendar(registrations: DataFrame, betslips_daily: DataFrame) -> DataFrame:
     """Registrations and the sportsbook mart on the union of their calendars."""
     daily = align_daily(registrations, betslips_daily)
@@ -107,8 +119,8 @@ class DailyMarts:
     def all(self) -> dict[str, DataFrame]:
         """The nine serving marts by name, for a scheduled rebuild; marts whose tables are absent are left out.
 
-        The betslip log, which four marts read, is reduced to its current state once.  The RFM scoring is shared by
-        the KPI mart and the player table.
+        The betslip and player logs, which four marts each read, are reduced to the versions that count once.  The RFM
+        scoring is shared by the KPI mart and the player table.
         """
         names = ("players", "betslips", "transfers", "casino_play", "bonus_grants", "campaigns", "first_deposits", "logins")
         have = {name: table for name in names if (table := self.t.get(name)) is not None}
@@ -117,7 +129,7 @@ class DailyMarts:
             bets = current_slips(have["betslips"])
             marts["rfm_rolling_daily"] = rolling_daily(bets, dedup=False)
         if "players" in have:
-            log = have["players"]
+            log = player_versions(have["players"])
             marts["users_segments_daily"] = players.registrations_by_profile(log)
             marts["users_segments_latest"] = players.users_by_profile(log)
             if "betslips" in have:

@@ -14,7 +14,7 @@ from stakeline.operators.calendar import day_range, regrain
 from stakeline.operators.ranking import quintile_scores
 from stakeline.operators.rolling import rolling_distinct
 from stakeline.operators.scalars import side_by_side, with_values
-from stakeline.operators.versions import current_state, earliest_by_key, latest_by_key
+from stakeline.operators.versions import current_state, earliest_by_key, first_and_last_by_key, latest_by_key
 
 T = dt.datetime
 
@@ -186,3 +186,13 @@ def test_side_by_side_keeps_each_part_value_including_nulls(spark):
     assert [tuple(r) for r in got] == [(7.0, 2, None, False)]
     with pytest.raises(ValueError):
         side_by_side(a, a)
+
+
+def test_first_and_last_versions_stand_for_the_whole_log(spark, odd):
+    log = spark.read.parquet(f"{odd}/players.parquet").select("userid", "creationdate", "dateversion", "userstatus")
+    early, late = ["creationdate", "dateversion"], ["dateversion", "creationdate"]
+    few = first_and_last_by_key(log, "userid", early, late)
+    assert few.count() < log.count()
+    for pick, order in ((earliest_by_key, early), (latest_by_key, late)):
+        whole, reduced = (sorted(map(str, pick(x, "userid", order).collect())) for x in (log, few))
+        assert whole == reduced
