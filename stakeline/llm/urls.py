@@ -1,13 +1,16 @@
 """URL filter: explicit rules first, then a tree of path templates judged by the labels of known pages.
 
-Under every host the tree follows the path's segments down to the last.  Segments that hold digits, and rare ones among
-many that hardly repeat, become wildcards.  Branches whose share of bad pages does not differ significantly from their
-parent's are merged into the wildcard as well.  Each template's share of bad pages is smoothed towards its parent's, and
-templates that are mostly bad are blocked.
+Under every host the tree follows the path's segments down to the last.  Segments with digits and few known pages, and
+rare ones among many that hardly repeat, become wildcards.  Branches whose share of bad pages does not differ
+significantly from their parent's are merged into the wildcard as well.  Each template's share of bad pages is smoothed
+towards its parent's, and templates that are mostly bad are blocked.  A stretch of segments that all paths of a branch
+share is followed in one step, so the work grows with the places where paths part and not with their length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +44,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def path_form(path: Column) -> Column:
-    """The path's segments joined by slashes, those with digits as ``*``."""
-    parts = F.filter(F.split(path, "/"), lambda x: x != "")
-    return F.array_join(F.transform(parts, lambda x: F.when(x.rlike(r"\d"), "*").otherwise(x)), "/")
+    """The path's segments joined by slashes, without empty ones."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda x: x != ""), "/")
+
+
+def _numbered(part: Column, strength: float) -> Column:
+    """Whether a segment holds digits and its branch has too few known pages to stand for itself."""
+    return part.rlike(r"\d") & (F.col("known") < strength)
 
 
 def _similar(share: Column, significance: float) -> Column:
@@ -52,18 +59,22 @@ def _similar(share: Column, significance: float) -> Column:
     return (F.col("known") == 0) | (F.abs(F.col("bad") / known - share) <= significance * F.sqrt(share * (1 - share) / known))
 
 
-def _followed(forms: DataFrame, level: int, strength: float, significance: float) -> DataFrame:
-    """Templates and shares of forms that no other known form can change: the rest of each path is followed in one go."""
-    parts = F.filter(F.split("form", "/"), lambda x: x != "")
-    rest = F.when(F.size(parts) >= level, F.concat(F.slice(parts, level + 1, F.greatest(F.size(parts), F.lit(1))), F.array(F.lit("")))).otherwise(F.array().cast("array<string>"))
+def _stretched(nodes: DataFrame, strength: float, significance: float) -> DataFrame:
+    """Follow the segments that all paths of a node have in common; ``shared`` is their number.
+
+    These are what its least and its greatest path, ``low`` and ``high``, have in common.
+    """
+    parting = F.array_position(F.zip_with("low", "high", lambda a, b: ~a.eqNullSafe(b)), True)
+    shared = F.when(F.col("known") == 0, 0).when(parting == 0, F.size("low")).otherwise(parting - 1).cast("int")
 
     def step(at: Column, part: Column) -> Column:
-        name = F.when(part == "", "").when(_similar(at["share"], significance), "/*").otherwise(F.concat(F.lit("/"), part))
+        wild = _similar(at["share"], significance) | _numbered(part, strength)
+        name = F.when(part == "", "").when(wild, "/*").otherwise(F.concat(F.lit("/"), part))
         share = (F.col("bad") + strength * at["share"]) / (F.col("known") + strength)
         return F.struct(F.concat(at["template"], name).alias("template"), share.alias("share"))
 
-    end = F.aggregate(rest, F.struct("template", "share"), step)
-    return forms.select("host", "form", end.alias("end")).select("host", "form", "end.template", F.col("end.share").alias("bad_share"))
+    nodes = nodes.withColumn("shared", shared).withColumn("end", F.aggregate(F.slice("low", 1, F.col("shared")), F.struct("template", "share"), step))
+    return nodes.withColumns({"template": F.col("end.template"), "share": F.col("end.share"), "unknown": F.col("known") == 0}).drop("end", "low", "high", "pages", "known", "bad")
 
 
 def template_shares(pages: DataFrame, strength: float = 20.0, significance: float = 3.0) -> DataFrame:
@@ -74,33 +85,46 @@ def template_shares(pages: DataFrame, strength: float = 20.0, significance: floa
     go on until every path has ended or is alone in its branch.  Where 20 or more branches with fewer known pages than
     ``strength`` hardly repeat, these are merged; branches with more known pages are judged by their share alone.
     """
+    counts = [F.sum(x).alias(x) for x in ("pages", "known", "bad")]
+    ends = [F.min("rest").alias("low"), F.max("rest").alias("high")]
+    # The empty segment marks the end of a path.
+    rest = F.concat(F.filter(F.split("form", "/"), lambda x: x != ""), F.array(F.lit("")))
     forms = staged(pages.groupBy("host", "form").agg(
         F.count("*").alias("pages"), F.count("bad").alias("known"), F.count_if("bad").alias("bad")
-    ), "path-forms")
+    ).withColumn("rest", rest), "path-forms")
     whole = forms.agg(((F.sum("bad") + 1) / (F.sum("known") + 2)).alias("share"))
-    counts = [F.sum(x).alias(x) for x in ("pages", "known", "bad")]
-    smoothed = ((F.sum("bad") + strength * F.first("share")) / (F.sum("known") + strength)).alias("share")
-
-    hosts = forms.groupBy("host").agg(*counts, F.count("*").alias("forms")).withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
-    hosts = hosts.groupBy("host").agg(smoothed, ((F.sum("forms") == 1) | (F.sum("known") == 0)).alias("last"))
-    forms = staged(forms.join(hosts, "host").withColumn("template", F.col("host")), "path-forms")
-    level, found = 0, _followed(forms.where("last"), 0, strength, significance)
-    while not (forms := forms.where("not last")).isEmpty():
-        level += 1
-        forms = forms.withColumn("name", F.coalesce(F.try_element_at(F.split("form", "/"), F.lit(level)), F.lit("")))
-        branches = staged(forms.groupBy("template", "name").agg(*counts, F.count("*").alias("forms"), F.first("share").alias("share")), "branches")
-        rare = F.col("known") < strength
-        parents = branches.groupBy("template").agg(F.count_if(rare).alias("kinds"), F.sum(F.when(rare, F.col("pages"))).alias("rare_pages"))
+
+    def smoothed(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("share", (F.col("bad") + strength * F.col("share")) / (F.col("known") + strength))
+
+    def moved(forms: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
+        """Every form at its new node, with the segments that are still to follow."""
+        at = forms.join(_stretched(nodes, strength, significance), keys)
+        return staged(at.withColumn("rest", F.slice("rest", F.col("shared") + 1, F.greatest(F.size("rest"), F.lit(1)))).drop("shared"), "path-forms")
+
+    hosts = forms.groupBy("host").agg(*counts, *ends).withColumn("share", F.coalesce(whole.scalar(), F.lit(0.5)))
+    forms = moved(forms, smoothed(hosts).withColumn("template", F.col("host")), ["host"])
+    found = []
+    while True:
+        # Without known pages nothing tells branches apart: all further segments are wildcards.
+        wildcards = F.when(F.size("rest") > 1, F.repeat(F.lit("/*"), F.size("rest") - 1)).otherwise("")
+        last = F.col("unknown") | (F.size("rest") == 0)
+        found.append(forms.where(last).select("host", "form", F.concat("template", wildcards).alias("template"), F.col("share").alias("bad_share")))
+        forms = forms.where(~last).drop("unknown")
+        if forms.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        forms = forms.withColumnsRenamed({"template": "parent"}).withColumns({"name": F.col("rest")[0], "rest": F.slice("rest", 2, F.size("rest"))})
+        branches = staged(forms.groupBy("parent", "name").agg(*counts, *ends, F.first("share").alias("share")), "branches")
+        numbered = _numbered(F.col("name"), strength)
+        rare = (F.col("known") < strength) & ~numbered
+        kinds = branches.groupBy("parent").agg(F.count_if(rare).alias("kinds"), F.sum(F.when(rare, F.col("pages"))).alias("rare_pages"))
         scattered = rare & (F.col("kinds") >= 20) & (F.col("rare_pages") < 3 * F.col("kinds"))
-        merged = F.when(F.col("name") == "", "").when(scattered | _similar(F.col("share"), significance), "/*").otherwise(F.concat(F.lit("/"), "name"))
-        branches = branches.join(parents, "template").withColumn("step", merged)
-        ended = (F.col("step") == "") | (F.sum("forms") == 1) | (F.sum("known") == 0)
-        steps = branches.groupBy("template", "step").agg(smoothed, ended.alias("last"))
-        steps = branches.select("template", "name", "step").join(steps, ["template", "step"])
-        forms = forms.drop("share", "last").join(steps, ["template", "name"])
-        forms = staged(forms.withColumn("template", F.concat("template", "step")).drop("name", "step"), "path-forms")
-        found = found.unionByName(_followed(forms.where("last"), level, strength, significance))
-    return found
+        wild = numbered | scattered | _similar(F.col("share"), significance)
+        step = F.when(F.col("name") == "", "").when(wild, "/*").otherwise(F.concat(F.lit("/"), "name"))
+        branches = branches.join(kinds, "parent").withColumn("step", step)
+        nodes = branches.groupBy("parent", "step").agg(*counts, F.min("low").alias("low"), F.max("high").alias("high"), F.first("share").alias("share"))
+        nodes = branches.select("parent", "name", "step").join(smoothed(nodes), ["parent", "step"]).withColumn("template", F.concat("parent", "step"))
+        forms = moved(forms.drop("share"), nodes.drop("step"), ["parent", "name"]).drop("parent", "name")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], known: DataFrame, key: str = "page_id", url: str = "url",
