@@ -21,6 +21,7 @@ from stakeline.llm import spans
 from stakeline.sources.staging import staged
 
 CODE = np.dtype("<u2")  # a word beside a seed; 0 is beyond the text
+SALTS = 64  # tasks that share the suffixes of a frequent seed
 
 
 def minimisers(hashes: np.ndarray, first: np.ndarray, seed_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,12 +227,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Selecting suffixes again costs less than storing them, which would take more room than the texts.
     chosen = docs.select(key, F.col(text).cast("string").alias("text")).mapInArrow(suffixes, f"seed long, around binary, id {kind}, at int")
-    frequent = staged(chosen.groupBy("seed").count().where(F.col("count") > crowded).select("seed"), "frequent-seeds")
+    # The few frequent seeds are repeated once per salt, so that the suffixes of one seed are told apart in many tasks.
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
+    frequent = staged(chosen.groupBy("seed").count().where(F.col("count") > crowded).select("seed"), "frequent-seeds").select("seed", salts)
+    salted = chosen.withColumn("salt", F.pmod(F.xxhash64("id", "at"), F.lit(SALTS)))
     found = (
-        chosen.join(frequent, "seed", "left_anti").select(chosen.columns)
+        salted.join(frequent, ["seed", "salt"], "left_anti").select(chosen.columns)
         .repartition("seed").sortWithinPartitions("seed", "around", "id")
         .mapInArrow(matches, f"id {kind}, start int, end int")
-        .union(crowded_matches(staged(chosen.join(frequent, "seed", "left_semi"), "frequent-suffixes"), seed_words, width)).distinct()
+        .union(crowded_matches(staged(salted.join(frequent, ["seed", "salt"], "left_semi").select(chosen.columns), "frequent-suffixes"), seed_words, width)).distinct()
     )
     earlier = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
