@@ -65,15 +65,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells.withColumn("rate", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")))
 
 
-def mixing_rates(documents: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET, tolerance: float = 1e-3) -> DataFrame:
+def chosen_targets(cells: DataFrame, dimension: str, shares: dict[str | None, float]) -> DataFrame:
+    """``dimension, share``: the given shares of the values that occur, scaled to one."""
+    given = cells.sparkSession.createDataFrame(list(shares.items()), "value string, wish double").where("wish > 0")
+    found = cells.where("tokens > 0").select(dimension).distinct().join(given, F.col(dimension).eqNullSafe(F.col("value")))
+    return found.select(dimension, (F.col("wish") / found.agg(F.sum("wish").alias("all")).scalar()).alias("share"))
+
+
+def mixing_rates(documents: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET, tolerance: float = 1e-3,
+                 shares: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
     """``source, lang, topic, probability`` of every combination in ``documents``, which has ``tokens`` too.
 
-    The target shares are tempered by ``powers``; the mixture has the share ``budget`` of all tokens.  Combinations
+    The target shares of a dimension are those in ``shares``; values that it does not name get none.  Dimensions that
+    are not in ``shares`` have their natural shares tempered by ``powers``.  The mixture has the share ``budget`` of all tokens.  Combinations
     too small for their part stay whole, and what they lack goes to the others, until less than ``tolerance`` of the
     budget is lacking.
     """
     cells = staged(documents.groupBy(*DIMENSIONS).agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
     targets = {x: tempered_targets(cells, x, power) for x, power in powers.items()}
+    targets |= {x: staged(chosen_targets(cells, x, wishes), "targets") for x, wishes in (shares or {}).items()}
     left = budget * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
     most, free, done = tolerance * left, cells.where("tokens > 0"), cells.where("coalesce(tokens, 0) <= 0").withColumn("wanted", F.lit(None).cast("double"))
     while True:
@@ -116,8 +126,29 @@ def with_probability(documents: DataFrame, rates: DataFrame) -> DataFrame:
     return documents.join(renamed, same).drop(*[f"_{x}" for x in DIMENSIONS])
 
 
-def sample_to_targets(docs: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET) -> DataFrame:
-    """Every document's topic, tokens and ``probability`` to stay in the mixture, and whether it does (``kept``)."""
+def sample_to_targets(docs: DataFrame, powers: dict[str, float] = POWERS, budget: float = BUDGET,
+                      shares: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
+    """Every document's topic, tokens and ``probability`` to stay in the mixture, and whether it does (``kept``).
+
+    ``shares`` sets the target weights, such as ``{"source": {"web": 0.6, "books": 0.4}}``; see ``mixing_rates``.
+    ``reached_shares`` tells how near the mixture comes to them.
+    """
     documents = staged(described(docs), "documents-described")
-    found = with_probability(documents, mixing_rates(documents, powers, budget))
+    found = with_probability(documents, mixing_rates(documents, powers, budget, shares=shares))
     return found.withColumn("kept", draw(F.col("doc_id")) < F.col("probability"))
+
+
+def reached_shares(mixture: DataFrame, shares: dict[str, dict[str | None, float]]) -> DataFrame:
+    """``dimension, value, target, share`` of every value: the share of tokens that was asked for and that is expected.
+
+    They differ where a value has too few tokens for its target, or where the targets contradict each other.
+    """
+    rows = mixture.sparkSession.createDataFrame(
+        [(name, value, share / sum(wishes.values())) for name, wishes in shares.items() for value, share in wishes.items()], "dimension string, value string, target double"
+    )
+    values = F.explode(F.array(*[F.struct(F.lit(x).alias("dimension"), F.col(x).alias("value")) for x in shares])).alias("x")
+    kept = F.col("tokens") * F.col("probability")
+    whole = mixture.agg(F.sum(kept).alias("whole"))
+    reached = mixture.select(values, kept.alias("kept")).groupBy("x.dimension", "x.value").agg(F.sum("kept").alias("kept"))
+    both = rows.unionByName(reached.select("dimension", "value", (F.col("kept") / whole.scalar()).alias("share")), allowMissingColumns=True)
+    return both.groupBy("dimension", "value").agg(*[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("target", "share")])
