@@ -114,8 +114,14 @@ def template_shares(pages: DataFrame, strength: float = 20.0, significance: floa
         if forms.isEmpty():
             return reduce(DataFrame.unionByName, found)
         forms = forms.withColumnsRenamed({"template": "parent"}).withColumns({"name": F.col("rest")[0], "rest": F.slice("rest", 2, F.size("rest"))})
+        # Numbered segments are many, and few have enough known pages to stand for themselves; all others are one branch.
+        digits = F.col("name").rlike(r"\d")
+        frequent = forms.where(digits & (F.col("known") > 0)).groupBy("parent", "name").agg(F.sum("known").alias("sum")).where(F.col("sum") >= strength)
+        frequent = staged(frequent.select("parent", "name", F.lit(True).alias("frequent")), "frequent-numbers")
+        name = F.when(digits & F.col("frequent").isNull(), "*").otherwise(F.col("name"))
+        forms = forms.join(frequent, ["parent", "name"], "left").withColumn("name", name).drop("frequent")
         branches = staged(forms.groupBy("parent", "name").agg(*counts, *ends, F.first("share").alias("share")), "branches")
-        numbered = _numbered(F.col("name"), strength)
+        numbered = F.col("name") == "*"
         rare = (F.col("known") < strength) & ~numbered
         kinds = branches.groupBy("parent").agg(F.count_if(rare).alias("kinds"), F.sum(F.when(rare, F.col("pages"))).alias("rare_pages"))
         scattered = rare & (F.col("kinds") >= 20) & (F.col("rare_pages") < 3 * F.col("kinds"))
