@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stakeline.functions.columns import CANCELLED_OUTCOME, OPEN_STATUS, SETTLED_STATUS, WINNING_OUTCOME, as_double, day, money
 from stakeline.plans import sportsbook
-from stakeline.streaming.state import StateSpec, read_changes
+from stakeline.streaming.state import StateSpec, read_changes, start_upkeep
 
 BETSLIP_VERSIONS = StateSpec(
     key=sportsbook.KEY,
@@ -96,8 +96,7 @@ def stream_betslips_daily(spark: SparkSession, log_path: str, log_schema: Struct
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume) the stream that maintains the daily mart below ``root``."""
     changes = changed_slips(read_changes(spark, log_path, log_schema, max_files_per_trigger))
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, epoch: apply_changes(batch, epoch, root)).start()
+    return start_upkeep(spark, changes, checkpoint, lambda writer: writer.foreachBatch(lambda batch, epoch: apply_changes(batch, epoch, root)))
 
 
 def read_daily_mart(spark: SparkSession, root: str) -> DataFrame:

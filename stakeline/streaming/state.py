@@ -4,8 +4,8 @@ New batches of the landed log arrive as files.  A stateful aggregation keeps the
 late older version changes nothing and a restart resumes from the checkpoint.  The table is read straight from the
 state of the last committed micro-batch.
 
-The state lies in the executors' memory by default.  For states beyond it, set
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider before the first start.
+The state lies on the executors' disks, in Spark's RocksDB provider, so it may outgrow their memory.  Another provider that
+the session names in ``spark.sql.streaming.stateStore.providerClass`` before the first start is kept.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from dataclasses import dataclass
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StateSpec:
@@ -43,6 +46,23 @@ def read_changes(spark: SparkSession, log_path: str, log_schema: StructType, max
     return reader.parquet(log_path)
 
 
+def start_upkeep(spark: SparkSession, changes: DataFrame, checkpoint: str,
+                 sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+    """Start a stream that brings everything landed so far into its state and stops.
+
+    Without ``max_files_per_trigger`` on its source that is one micro-batch, however many files have landed.  Every
+    micro-batch commits all partitions of the state, so many small ones cost far more than a few large ones.
+    """
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if spark.conf.get(PROVIDER, None):
+        return sink(writer).start()
+    spark.conf.set(PROVIDER, ON_DISK)  # a stream copies the session's settings when it starts
+    try:
+        return sink(writer).start()
+    finally:
+        spark.conf.unset(PROVIDER)
+
+
 def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructType, spec: StateSpec, checkpoint: str,
                          max_files_per_trigger: int | None = None,
                          publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
@@ -55,8 +75,7 @@ def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructT
     log = read_changes(spark, log_path, log_schema, max_files_per_trigger)
     newest = log.groupBy(spec.key).agg(F.max(spec.version()).alias("newest"))
     current = newest.select(spec.key, "newest.*").select(*spec.columns)
-    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return (writer.foreachBatch(publish) if publish else writer.format("noop")).start()
+    return start_upkeep(spark, current, checkpoint, lambda writer: writer.foreachBatch(publish) if publish else writer.format("noop"))
 
 
 def current_table(spark: SparkSession, checkpoint: str, log_schema: StructType, spec: StateSpec) -> DataFrame:

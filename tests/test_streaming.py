@@ -116,3 +116,22 @@ def test_an_unreadable_table_is_not_taken_for_a_new_one(spark):
         f.write("no parquet at all")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_present(spark, root, "v long").count()
+
+
+def test_state_lies_on_disk_unless_the_session_names_a_provider(spark):
+    schema = _log_schema(spark.createDataFrame([], SCHEMA))
+    spec = stream_state.feed_spec("betslips", schema.fieldNames()[:-1])
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for named, used in ((None, stream_state.ON_DISK), (in_memory, in_memory)):
+        root = tempfile.mkdtemp(prefix="stakeline-stream-disk-")
+        _land(spark, f"{root}/log", WAVES)
+        if named:
+            spark.conf.set(stream_state.PROVIDER, named)
+        try:
+            stream_state.stream_current_state(spark, f"{root}/log", schema, spec, f"{root}/state").awaitTermination()
+            assert spark.conf.get(stream_state.PROVIDER, None) == named
+        finally:
+            spark.conf.unset(stream_state.PROVIDER)
+        with open(f"{root}/state/offsets/0") as offsets:
+            assert used in offsets.read()
+        assert stream_state.current_table(spark, f"{root}/state", schema, spec).count() == 3
