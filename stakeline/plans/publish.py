@@ -11,9 +11,11 @@ and readers skip it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +64,29 @@ def _rule(spark: SparkSession, tables: Tables, out: str) -> tuple[str, bool]:
     return rule, stored is not None and stored["rule"] == rule
 
 
+def _for_each_mart(spark: SparkSession, work: Callable[[str, DailyMart], DataFrame | None]) -> list[DataFrame]:
+    """What ``work`` returns for every mart, in order and without None.
+
+    The marts do not depend on each other, so their jobs run side by side: the many short steps of one leave most cores to
+    the others.
+    """
+    with ThreadPoolExecutor(len(MARTS)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), name, mart) for name, mart in MARTS.items()]
+        return [found for x in started if (found := x.result()) is not None]
+
+
 def publish_marts(spark: SparkSession, root: str, out: str) -> None:
     """Build all daily marts from the logs landed below ``root`` and store them by date below ``out``."""
     tables = LandedTables(spark, root)
     rule, _ = _rule(spark, tables, out)
-    for name, mart in MARTS.items():
+
+    def publish(name: str, mart: DailyMart) -> None:
         log = tables.get(mart.feed)
         if log is not None:
             _write_days(mart.build(log, tables.get("campaigns"), rule).withColumn("gone", F.lit(False)), f"{out}/{name}")
 
+    _for_each_mart(spark, publish)
+
 
 def read_mart(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A stored daily mart."""
@@ -110,11 +126,11 @@ def refresh_marts(spark: SparkSession, root: str, out: str, batch_id: str) -> Da
     """
     tables = LandedTables(spark, root)
     rule, same_rule = _rule(spark, tables, out)
-    restated = [spark.createDataFrame([], FIGURES)]
-    for name, mart in MARTS.items():
+
+    def refresh(name: str, mart: DailyMart) -> DataFrame | None:
         log, key = tables.get(mart.feed), CHANGE_LOGS[mart.feed][0]
         if log is None:
-            continue
+            return None
         whole = name == "transactions" and not same_rule
         brought = None if whole else read_log(spark, f"{root}/{mart.feed}").where(F.col("batch_id") == batch_id).select(F.col(key).cast("long").alias(key)).distinct()
         changed = _changes(spark, mart, log, brought, lambda rows: mart.build(rows, tables.get("campaigns"), rule), f"{out}/{name}")
@@ -124,5 +140,6 @@ def refresh_marts(spark: SparkSession, root: str, out: str, batch_id: str) -> Da
             F.struct(F.lit(x).alias("metric"), *[F.coalesce(F.col(f"{side}.{x}").cast("double"), F.lit(0.0)).alias(f"{side}_value") for side in ("old", "new")])
             for x in mart.metrics
         ])
-        restated.append(changed.select("date", F.explode(figures).alias("x")).select("date", "x.*").where("old_value != new_value"))
-    return reduce(DataFrame.unionByName, restated)
+        return changed.select("date", F.explode(figures).alias("x")).select("date", "x.*").where("old_value != new_value")
+
+    return reduce(DataFrame.unionByName, _for_each_mart(spark, refresh), spark.createDataFrame([], FIGURES))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stakeline.plans import publish
 from stakeline.plans.publish import MARTS, publish_marts, read_mart, refresh_marts
 from stakeline.sources import landing
 from stakeline.sources.existing_exports import chosen_exports, load_exports
@@ -73,6 +76,23 @@ def test_a_day_that_loses_its_last_row_disappears(spark):
     assert read_mart(spark, f"{root}/marts", "bonus").count() == 0
 
 
+def test_marts_are_built_and_refreshed_side_by_side(spark, monkeypatch):
+    root, together = tempfile.mkdtemp(prefix="stakeline-together-"), threading.Barrier(2, timeout=60)
+
+    def build(log, campaigns, rule):
+        together.wait()  # fails unless the other mart is being built too
+        return MARTS["bonus"].build(log, campaigns, rule)
+
+    monkeypatch.setattr(publish, "MARTS", dict.fromkeys(("one", "other"), replace(MARTS["bonus"], build=build)))
+    schema = "bonusid long, userid long, bonusstatusid int, amount decimal(19,4), insertdate timestamp_ntz, dateversion timestamp_ntz, __cursor__ timestamp_ntz"
+    for batch, day in (("b1", T(2024, 3, 1)), ("b2", T(2024, 3, 2))):
+        landing.append_increment(spark.createDataFrame([(day.day, 7, 5, Decimal(10), day, day, day)], schema), f"{root}/bonus_grants", batch)
+        if batch == "b1":
+            publish_marts(spark, root, f"{root}/marts")
+    assert _rows(refresh_marts(spark, root, f"{root}/marts", "b2")) == [(dt.date(2024, 3, 2), "bonus_credited", 0.0, 10.0)] * 2
+    assert read_mart(spark, f"{root}/marts", "one").count() == read_mart(spark, f"{root}/marts", "other").count() == 2
+
+
 def test_audit_lands_exactly_the_missing_rows_once(spark):
     log = tempfile.mkdtemp(prefix="stakeline-audit-") + "/log"
     rows = [(1, "a", T(2024, 3, 1)), (1, "a", T(2024, 3, 1)), (1, "a", T(2024, 3, 1)), (2, None, T(2024, 3, 1)), (3, "c", T(2024, 3, 2)), (4, "d", None)]
