@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -150,9 +150,9 @@ def _land(source: DataFrame, log_path: str, cursor: str, batch_id: str, after: d
             if run_log:
                 record_run(spark, run_log, feed, batch_id, started, "empty", 0)
             return spark.createDataFrame([], batch.withColumn("batch_id", F.lit(batch_id)).schema)
-        measured = Observation()  # taken while the rows are written
-        landed = append_increment(batch.observe(measured, F.max(CURSOR).alias("c"), F.count(F.lit(1)).alias("n")), log_path, batch_id)
-        stats = measured.get
+        landed = append_increment(batch, log_path, batch_id)
+        # Read from the landed files, one column. An Observation would leave the session unable to apply fitted forests.
+        stats = landed.agg(F.max(CURSOR).alias("c"), F.count(F.lit(1)).alias("n")).first()
         if known is None:
             record_cursor(spark, log_path, stats["c"], batch_id, after, inclusive)
     except Exception:

@@ -172,3 +172,16 @@ def test_marts_are_built_from_landed_logs_and_absent_domains_are_skipped(spark,
     direct = betslips_daily(read_table(spark, sf001, "betslips")).where("settled_stake > 0").collect()
     assert got == {r.date: (r.settled_stake, r.ggr) for r in direct}
     assert daily.agg({"deposits": "sum"}).first()[0] == 0
+
+
+def test_fitted_forests_still_apply_in_a_session_that_landed_a_batch(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    day = dt.datetime(2024, 6, 1)
+    source = spark.createDataFrame([(1, day), (2, day)], "id long, changed timestamp_ntz")
+    landed = landing.ingest_incremental(source, tempfile.mkdtemp(prefix="stakeline-forest-") + "/log", "changed", "b1", "2024-07-01")
+    assert landed.count() == 2
+    points = spark.range(40).selectExpr("array(double(id)) AS x", "double(id >= 20) AS label").select(array_to_vector("x").alias("features"), "label")
+    forest = RandomForestClassifier(numTrees=3, seed=1).fit(points)
+    assert forest.transform(points).where("prediction = label").count() > 30
