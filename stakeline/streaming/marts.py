@@ -5,9 +5,11 @@ version changes, the old one is taken out of its days and the new one put into i
 to paid leaves no trace of its old state.  The signed sums are kept per day and player, because a day's distinct
 bettors are the players with a slip left on it.
 
-A micro-batch thus reads and writes only the days on which its slips were or are placed or settled.  Its changes lie
-in partitions of their own, named by day and epoch, and mart rows are always derived from them: a micro-batch that is
-replayed after a failure writes the same partitions again.
+A micro-batch thus derives and writes only the days on which its slips were or are placed or settled.  Its changes and
+its mart rows lie in partitions of their own, named by epoch, and mart rows are always derived from the changes: a
+micro-batch that is replayed after a failure writes the same partitions again.  The changes are sorted by day, so that a
+read of some days skips the rest, and a micro-batch writes few files however many days it touches.  The newest epoch of
+a day holds its valid mart row.
 """
 
 from __future__ import annotations
@@ -79,28 +81,34 @@ def days_from_sums(sums: DataFrame) -> DataFrame:
 def apply_changes(changes: DataFrame, epoch: int, root: str) -> None:
     """Store a micro-batch's signed sums below ``root`` and write the mart rows of the days it touched anew."""
     spark = changes.sparkSession
-    sums = signed_sums(changes).withColumn("epoch", F.lit(epoch).cast("long"))
+    brought_by = F.lit(epoch).cast("long")
 
-    def write(rows: DataFrame, name: str, *by: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(f"{root}/{name}")
+    def write(rows: DataFrame, name: str) -> None:
+        by_day = rows.withColumn("epoch", brought_by).sortWithinPartitions("epoch", "date")
+        by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{root}/{name}")
 
-    write(sums.repartition("date"), "changes", "date", "epoch")
-    stored = spark.read.schema(sums.schema).parquet(f"{root}/changes")
-    # Touched days are bounded by the calendar, so the list is small.
+    sums = signed_sums(changes)
+    write(sums, "changes")
+    stored = spark.read.schema(sums.withColumn("epoch", brought_by).schema).parquet(f"{root}/changes")
+    # Touched days are bounded by the calendar, so the list and the mart rows are few.
     days = [r.date for r in stored.where(F.col("epoch") == epoch).select("date").distinct().collect()]
     if days:
-        write(days_from_sums(stored.where(F.col("date").isin(days))), "mart", "date")
+        write(days_from_sums(stored.where(F.col("date").isin(days))).coalesce(1), "mart")
 
 
 def stream_betslips_daily(spark: SparkSession, log_path: str, log_schema: StructType, root: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start (or resume) the stream that maintains the daily mart below ``root``."""
+                          max_files_per_trigger: int | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Start (or resume) the stream that maintains the daily mart below ``root``.
+
+    ``partitions`` is the number of state partitions of a new stream, see ``start_upkeep``.
+    """
     changes = changed_slips(read_changes(spark, log_path, log_schema, max_files_per_trigger))
-    return start_upkeep(spark, changes, checkpoint, lambda writer: writer.foreachBatch(lambda batch, epoch: apply_changes(batch, epoch, root)))
+    return start_upkeep(spark, changes, checkpoint, lambda writer: writer.foreachBatch(lambda batch, epoch: apply_changes(batch, epoch, root)), partitions)
 
 
 def read_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     """The maintained mart without days that no longer hold any slip."""
-    mart = spark.read.parquet(f"{root}/mart")
+    versions = spark.read.parquet(f"{root}/mart")
+    mart = versions.groupBy("date").agg(F.max_by(F.struct(*sportsbook.DAILY_COLUMNS[1:]), "epoch").alias("newest")).select("date", "newest.*")
     live = (F.col("betslips_count") > 0) | (F.col("betslips_settled_count") > 0)
     return mart.where(live).select(*sportsbook.DAILY_COLUMNS)

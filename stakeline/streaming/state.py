@@ -6,11 +6,15 @@ state of the last committed micro-batch.
 
 The state lies on the executors' disks, in Spark's RocksDB provider, so it may outgrow their memory.  Another provider that
 the session names in ``spark.sql.streaming.stateStore.providerClass`` before the first start is kept.
+
+Every micro-batch opens and commits each partition of the state, however few rows it brings.  A new stream therefore gets
+one partition per core, not one per shuffle partition of the session, unless the caller asks for another number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -21,6 +25,8 @@ from pyspark.sql.types import StructType
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -46,36 +52,57 @@ def read_changes(spark: SparkSession, log_path: str, log_schema: StructType, max
     return reader.parquet(log_path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for a while and put the former ones back."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in former.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start_upkeep(spark: SparkSession, changes: DataFrame, checkpoint: str,
-                 sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+                 sink: Callable[[DataStreamWriter], DataStreamWriter], partitions: int | None = None) -> StreamingQuery:
     """Start a stream that brings everything landed so far into its state and stops.
 
     Without ``max_files_per_trigger`` on its source that is one micro-batch, however many files have landed.  Every
     micro-batch commits all partitions of the state, so many small ones cost far more than a few large ones.
+
+    The first start on a ``checkpoint`` fixes the number of ``partitions`` for good: by default the session's default
+    parallelism, which is the number of cores unless ``spark.default.parallelism`` is set.  Ask for more where the
+    cluster is to grow or has only some of its executors at the first start.
     """
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if spark.conf.get(PROVIDER, None):
-        return sink(writer).start()
-    spark.conf.set(PROVIDER, ON_DISK)  # a stream copies the session's settings when it starts
-    try:
+    settings = {
+        PROVIDER: spark.conf.get(PROVIDER, None) or ON_DISK,
+        COUNT_ROWS: spark.conf.get(COUNT_ROWS, None) or "false",  # the count costs a lookup for every row written
+        PARTITIONS: str(partitions or spark.sparkContext.defaultParallelism),
+    }
+    with session_settings(spark, settings):  # a stream copies the session's settings when it starts
         return sink(writer).start()
-    finally:
-        spark.conf.unset(PROVIDER)
 
 
 def stream_current_state(spark: SparkSession, log_path: str, log_schema: StructType, spec: StateSpec, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                         publish: Callable[[DataFrame, int], None] | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start a stream that keeps the newest version of every key of the landed log.
 
     It processes everything landed so far and stops; started again on the same ``checkpoint`` it resumes after the last
     committed micro-batch without losing or repeating one.  ``publish(rows, epoch)``, if given, receives the current
-    rows of the keys that a micro-batch brought; after a failure it can receive the same ones again.
+    rows of the keys that a micro-batch brought; after a failure it can receive the same ones again.  ``partitions`` is
+    the number of state partitions of a new stream, see ``start_upkeep``.
     """
     log = read_changes(spark, log_path, log_schema, max_files_per_trigger)
     newest = log.groupBy(spec.key).agg(F.max(spec.version()).alias("newest"))
     current = newest.select(spec.key, "newest.*").select(*spec.columns)
-    return start_upkeep(spark, current, checkpoint, lambda writer: writer.foreachBatch(publish) if publish else writer.format("noop"))
+    return start_upkeep(spark, current, checkpoint, lambda writer: writer.foreachBatch(publish) if publish else writer.format("noop"), partitions)
 
 
 def current_table(spark: SparkSession, checkpoint: str, log_schema: StructType, spec: StateSpec) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 from decimal import Decimal
 
@@ -135,3 +137,37 @@ def test_state_lies_on_disk_unless_the_session_names_a_provider(spark):
         with open(f"{root}/state/offsets/0") as offsets:
             assert used in offsets.read()
         assert stream_state.current_table(spark, f"{root}/state", schema, spec).count() == 3
+
+
+def test_a_new_state_has_one_partition_per_core_unless_told_otherwise(spark):
+    schema = _log_schema(spark.createDataFrame([], SCHEMA))
+    spec = stream_state.feed_spec("betslips", schema.fieldNames()[:-1])
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get(stream_state.PARTITIONS)
+    many = str(cores + 5)
+    spark.conf.set(stream_state.PARTITIONS, many)
+    try:
+        for asked, expected in ((None, cores), (3, 3)):
+            root = tempfile.mkdtemp(prefix="stakeline-stream-partitions-")
+            for i, wave in enumerate(WAVES):
+                _land(spark, f"{root}/log", [wave], first=i)
+                # Only the first start decides; a later one keeps the partitions that hold the state.
+                stream_state.stream_current_state(
+                    spark, f"{root}/log", schema, spec, f"{root}/state", partitions=asked if i == 0 else None
+                ).awaitTermination()
+            assert len([x for x in os.listdir(f"{root}/state/state/0") if x.isdigit()]) == expected
+            assert stream_state.current_table(spark, f"{root}/state", schema, spec).count() == 3
+            assert spark.conf.get(stream_state.PARTITIONS) == many
+    finally:
+        spark.conf.set(stream_state.PARTITIONS, before)
+
+
+def test_a_micro_batch_of_many_days_writes_few_files(spark):
+    root = tempfile.mkdtemp(prefix="stakeline-stream-files-")
+    days = [T(2024, 3, 1) + dt.timedelta(days=i) for i in range(40)]
+    slips = [_row(i, i % 7, d, d, d, 10, 4, "Paid - Closed", "Winning") for i, d in enumerate(days)]
+    _land(spark, f"{root}/log", [slips])
+    schema = _log_schema(spark.createDataFrame([], SCHEMA))
+    stream_marts.stream_betslips_daily(spark, f"{root}/log", schema, root, f"{root}/days", partitions=2).awaitTermination()
+    assert _rows(stream_marts.read_daily_mart(spark, root)) == _rows(betslips_daily(spark.createDataFrame(slips, SCHEMA)))
+    assert len(glob.glob(f"{root}/changes/**/*.parquet", recursive=True)) <= 2
+    assert len(glob.glob(f"{root}/mart/**/*.parquet", recursive=True)) == 1
